@@ -392,3 +392,73 @@ def run_file_batches(
 def read_feed(spark: SparkSession, out_path: str) -> DataFrame:
     """Rows committed by the feed's Parquet sink."""
     return spark.read.parquet(out_path).select("city", "year", "month", "convictions")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs.
+# Fields are split at commas outside double quotes; quotes around a field are removed
+# and an empty field is NULL.
+
+CRIME_LINE_FIELDS_SQL = """
+SELECT f.file_name, f.modified_at, l.file_id, l.line_no, l.line,
+       list_transform(
+         regexp_extract_all(l.line || ',', '("[^"]*"|[^,"]*),', 1),
+         lambda x: NULLIF(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                               THEN x[2:-2] ELSE x END, '')) AS fields
+FROM crime_lines l JOIN drop_files f ON l.file_id = f.file_id
+"""
+
+CRIME_RECORDS_SQL = f"""
+SELECT file_name, line_no,
+       fields[1] AS city_code, fields[2] AS city, fields[3] AS major_category,
+       fields[4] AS minor_category, fields[5] AS value, fields[6] AS year, fields[7] AS month
+FROM ({CRIME_LINE_FIELDS_SQL}) WHERE line <> ''
+"""
+
+DECIMAL_NUMBER_SQL = r"regexp_matches({v}, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')"
+VALUE_AS_DOUBLE_SQL = (
+    "CASE WHEN " + DECIMAL_NUMBER_SQL.format(v="value")
+    + r" OR regexp_matches(value, '^\s*(NaN|[+-]?Infinity)\s*$')"
+    + r" THEN CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE) END"
+)
+
+CRIME_LINES_REJECTED_SQL = f"""
+SELECT file_name, line_no, line, reason FROM (
+  SELECT file_name, line_no, line,
+         CASE WHEN line = '' THEN 'blank'
+              WHEN len(fields) < 7 THEN 'short'
+              WHEN len(fields) > 7 THEN 'long'
+              WHEN fields[5] IS NULL OR NOT {DECIMAL_NUMBER_SQL.format(v="fields[5]")} THEN 'bad_value'
+         END AS reason
+  FROM ({CRIME_LINE_FIELDS_SQL})
+) WHERE reason IS NOT NULL
+"""
+
+REPEATED_DROP_FILES_SQL = """
+WITH content AS (
+  SELECT f.file_id, f.file_name, f.modified_at,
+         count(l.line_no) AS n_lines,
+         coalesce(string_agg(l.line, chr(10) ORDER BY l.line_no), '') AS body
+  FROM drop_files f LEFT JOIN crime_lines l ON l.file_id = f.file_id
+  GROUP BY f.file_id, f.file_name, f.modified_at
+), ranked AS (
+  SELECT *, first_value(file_name) OVER (
+           PARTITION BY n_lines, body ORDER BY modified_at, file_name) AS first_file_name
+  FROM content
+)
+SELECT file_name, first_file_name FROM ranked WHERE file_name <> first_file_name
+"""
+
+CLEAN_CATEGORY_TOTALS_SQL = f"""
+WITH resent AS ({REPEATED_DROP_FILES_SQL}),
+rejected AS ({CRIME_LINES_REJECTED_SQL}),
+records AS (
+  SELECT r.* FROM ({CRIME_RECORDS_SQL}) r
+  WHERE r.file_name NOT IN (SELECT file_name FROM resent)
+    AND NOT EXISTS (SELECT 1 FROM rejected q WHERE q.file_name = r.file_name AND q.line_no = r.line_no)
+)
+SELECT major_category, sum({VALUE_AS_DOUBLE_SQL}) AS convictions
+FROM records WHERE year = '2016'
+GROUP BY major_category
+ORDER BY convictions DESC NULLS LAST, major_category ASC NULLS FIRST
+"""

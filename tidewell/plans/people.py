@@ -150,3 +150,15 @@ def latest_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     )
     wait_until_done(query)
     return read_profiles(spark, f"{work}/changes")
+
+
+# Reference SQL (DuckDB dialect): records more than a day behind their partition's
+# high mark, the greatest timestamp at a lower offset.
+LATE_PERSON_RECORDS_SQL = """
+SELECT partition, "offset", "timestamp", high_mark FROM (
+  SELECT partition, "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+  FROM person_records
+) WHERE "timestamp" < high_mark - INTERVAL 1 DAY
+"""
