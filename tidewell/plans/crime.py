@@ -110,7 +110,9 @@ def category_totals(records: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     return sort_result(totals, "convictions", tie_break=["major_category"])
 
 
-CATEGORY_ORDER = order_columns("convictions", True, ["major_category"])
+def category_order() -> list:
+    """Largest total first, NULL totals last, ties by category ascending."""
+    return order_columns("convictions", True, ["major_category"])
 
 
 def ranked_table(table: DataFrame, order: Sequence, rank: str = "rank") -> DataFrame:
@@ -363,7 +365,7 @@ def run_ranked_batches(
         f"{work_dir}/checkpoint",
         max_files_per_trigger,
         trigger="available_now",
-        transform=lambda table: ranked_table(table, CATEGORY_ORDER),
+        transform=lambda table: ranked_table(table, category_order()),
     )
     wait_until_done(query)
     return spark.read.parquet(f"{work_dir}/tables").select(
