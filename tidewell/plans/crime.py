@@ -93,11 +93,14 @@ def conviction_totals(
     return records.groupBy(*keys).agg(*aggs)
 
 
-def category_totals(records: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+def category_totals(records: DataFrame, year: str = DEFAULT_YEAR, ranked: bool = True) -> DataFrame:
     """Running convictions per major category for one year, largest first.
 
     The year filter is SQL over the named stream, with the year bound as a parameter;
-    the sum and the ranking follow as DataFrame calls.
+    the sum and the ranking follow as DataFrame calls. A sorted streaming aggregate
+    re-sorts the whole table every batch (a range shuffle and its sampling job), which
+    a display needs; a job that stores the table passes ``ranked=False`` and orders
+    when reading (``category_order``).
     """
     view = f"crime_records_{uuid.uuid4().hex[:10]}"
     of_year = sql_over_stream(
@@ -107,7 +110,7 @@ def category_totals(records: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
         {"year": year},
     )
     totals = running_sum(of_year, "major_category", to_double("value"), "convictions")
-    return sort_result(totals, "convictions", tie_break=["major_category"])
+    return sort_result(totals, "convictions", tie_break=["major_category"]) if ranked else totals
 
 
 def category_order() -> list:
@@ -124,18 +127,24 @@ def ranked_table(table: DataFrame, order: Sequence, rank: str = "rank") -> DataF
     return table.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def city_totals(records: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+def city_order() -> list:
+    return order_columns("convictions", True, ["city"])
+
+
+def minor_category_order() -> list:
+    return order_columns("convictions", True, ["major_category", "minor_category"])
+
+
+def city_totals(records: DataFrame, year: str = DEFAULT_YEAR, ranked: bool = True) -> DataFrame:
     """Running convictions per district for one year, largest first."""
-    return sort_result(conviction_totals(records, ["city"], year), "convictions", tie_break=["city"])
+    totals = conviction_totals(records, ["city"], year)
+    return totals.orderBy(*city_order()) if ranked else totals
 
 
-def minor_category_totals(records: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+def minor_category_totals(records: DataFrame, year: str = DEFAULT_YEAR, ranked: bool = True) -> DataFrame:
     """Running convictions per major and minor category for one year, largest first."""
-    return sort_result(
-        conviction_totals(records, ["major_category", "minor_category"], year),
-        "convictions",
-        tie_break=["major_category", "minor_category"],
-    )
+    totals = conviction_totals(records, ["major_category", "minor_category"], year)
+    return totals.orderBy(*minor_category_order()) if ranked else totals
 
 
 def category_year_totals(records: DataFrame) -> DataFrame:
