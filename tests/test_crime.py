@@ -65,6 +65,7 @@ def test_rejected_and_accepted_lines_partition_the_input(spark, tables_dir):
 
 
 def test_category_totals_by_batch_reproduce_the_captured_tables(spark):
+    # Made-up extract rows whose running totals give the captured per-batch tables.
     folder = drop_dir()
     for batch in range(4):
         lines = []

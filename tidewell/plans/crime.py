@@ -118,13 +118,14 @@ def category_order() -> list:
     return order_columns("convictions", True, ["major_category"])
 
 
-def ranked_table(table: DataFrame, order: Sequence, rank: str = "rank") -> DataFrame:
-    """Number the rows of a result table by ``order``, 1-based.
+def rank_per_batch(tables: DataFrame, order: Sequence, rank: str = "rank") -> DataFrame:
+    """Number the rows of each stored batch table by ``order``, 1-based.
 
-    Used on the per-year category table, whose size is the number of distinct
-    categories of one year, not the number of records.
+    The window is partitioned by ``batch_id``, so batches are ranked in parallel; each
+    batch's table is the aggregated category table of one year, whose size is the
+    number of distinct categories, not the number of records.
     """
-    return table.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    return tables.withColumn(rank, F.row_number().over(Window.partitionBy("batch_id").orderBy(*order)))
 
 
 def city_order() -> list:
@@ -245,16 +246,13 @@ def repeated_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     line_cols = lines.select("file_id", "line_no", "line")
+    # Only lines of candidate files and of their first files take part in the check.
+    first_lines = line_cols.join(
+        candidates.select(F.col("first_file_id").alias("file_id")).distinct(), on="file_id", how="left_semi"
+    ).select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
     same_lines = (
         line_cols.join(candidates.select("file_id", "first_file_id"), on="file_id")
-        .join(
-            line_cols.select(
-                F.col("file_id").alias("first_file_id"),
-                "line_no",
-                F.col("line").alias("first_line"),
-            ),
-            on=["first_file_id", "line_no"],
-        )
+        .join(first_lines, on=["first_file_id", "line_no"])
         .where(F.col("line") == F.col("first_line"))
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("same"))
@@ -374,10 +372,10 @@ def run_ranked_batches(
         f"{work_dir}/checkpoint",
         max_files_per_trigger,
         trigger="available_now",
-        transform=lambda table: ranked_table(table, category_order()),
     )
     wait_until_done(query)
-    return spark.read.parquet(f"{work_dir}/tables").select(
+    ranked = rank_per_batch(spark.read.parquet(f"{work_dir}/tables"), category_order())
+    return ranked.select(
         F.col("batch_id").cast("bigint"), "major_category", "convictions", F.col("rank").cast("int")
     )
 
