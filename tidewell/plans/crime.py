@@ -27,7 +27,15 @@ from tidewell.operators import order_columns, running_sum, sort_result, sql_over
 from tidewell.schemas import CRIME_FIELDS
 from tidewell.sources import tables
 from tidewell.sources.files import csv_stream
-from tidewell.streaming import APPEND, COMPLETE, read_snapshot, snapshots, start_stream, wait_until_done
+from tidewell.streaming import (
+    APPEND,
+    COMPLETE,
+    last_batch_id,
+    read_snapshot,
+    snapshots,
+    start_stream,
+    wait_until_done,
+)
 
 DEFAULT_YEAR = "2016"
 
@@ -318,16 +326,20 @@ def start_totals(
     trigger: str | None = None,
     console_rows: int | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    mode: str = COMPLETE,
 ):
-    """Start a running-total job in complete mode over a drop directory.
+    """Start a running-total job over a drop directory.
 
-    After every batch the whole table is written to ``out_dir/batch_id=<n>`` (or shown
-    on the console with ``console_rows`` rows, untruncated).
+    In complete mode (the default) the whole table is written to
+    ``out_dir/batch_id=<n>`` after every batch (or shown on the console with
+    ``console_rows`` rows, untruncated). With ``mode="update"`` each batch writes only
+    the keys it changed, and ``tidewell.streaming.read_latest`` rebuilds the table;
+    that keeps the per-batch cost of a large key set proportional to its changes.
     """
     table = totals(csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger))
     if console_rows is not None:
-        return start_stream(table, COMPLETE, "console", checkpoint, trigger, num_rows=console_rows, truncate=False)
-    return start_stream(table, COMPLETE, snapshots(out_dir, transform), checkpoint, trigger)
+        return start_stream(table, mode, "console", checkpoint, trigger, num_rows=console_rows, truncate=False)
+    return start_stream(table, mode, snapshots(out_dir, transform), checkpoint, trigger)
 
 
 def run_totals(
@@ -352,7 +364,7 @@ def run_totals(
         trigger="available_now",
     )
     wait_until_done(query)
-    table = read_snapshot(spark, f"{work_dir}/tables").drop("batch_id")
+    table = read_snapshot(spark, f"{work_dir}/tables", last_batch_id(query)).drop("batch_id")
     return table.orderBy(*order) if order else table
 
 

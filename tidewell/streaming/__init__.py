@@ -6,6 +6,7 @@ from tidewell.streaming.sinks import (
     UPDATE,
     console_sink,
     last_batch_id,
+    read_latest,
     read_snapshot,
     run_append,
     run_complete,
@@ -20,6 +21,7 @@ __all__ = [
     "UPDATE",
     "console_sink",
     "last_batch_id",
+    "read_latest",
     "read_snapshot",
     "run_append",
     "run_complete",

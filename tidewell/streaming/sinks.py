@@ -10,6 +10,11 @@ Sinks:
   result table of a complete-mode aggregate, or the batch's own rows in append mode.
   A replayed batch rewrites its own folder, so the output stays exact after a restart;
 * any callable ``(DataFrame, batch_id)`` is used as a ``foreachBatch`` function.
+
+A complete-mode table is rewritten whole after every batch, so its cost per batch
+grows with the number of keys. For large key sets run the aggregate in update mode
+with the same ``snapshots`` sink: each batch then writes only the keys it changed,
+and ``read_latest`` rebuilds the current table (the newest row of every key).
 """
 
 from __future__ import annotations
@@ -114,6 +119,20 @@ def last_batch_id(query: StreamingQuery) -> int | None:
     return None if progress is None else int(progress["batchId"])
 
 
+def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The current table from update-mode batch outputs: per key, its newest row.
+
+    One partial aggregate over all stored change rows; a replayed batch has rewritten
+    its own folder, so every key's newest row is exact.
+    """
+    changes = spark.read.parquet(folder)
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_tw_row")
+    )
+    return latest.select(*keys, *[F.col("_tw_row")[c].alias(c) for c in values])
+
+
 def read_snapshot(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """The table written by ``snapshots`` after ``batch_id`` (default: the last batch)."""
     if batch_id is None:
@@ -143,4 +162,4 @@ def run_complete(df: DataFrame, work_dir: str) -> DataFrame:
         df, COMPLETE, snapshots(f"{work_dir}/tables"), f"{work_dir}/checkpoint", "available_now"
     )
     wait_until_done(query)
-    return read_snapshot(df.sparkSession, f"{work_dir}/tables").drop("batch_id")
+    return read_snapshot(df.sparkSession, f"{work_dir}/tables", last_batch_id(query)).drop("batch_id")
