@@ -135,3 +135,16 @@ def test_parse_person_handles_dirty_payloads(spark):
         ("é x ", "Z", False, True),
         (None, None, False, False),
     ]
+
+
+def test_split_text_and_general_parsers(spark):
+    from tidewell.functions import parse_json, parse_timestamp, split_text
+
+    df = one_col(spark, ['{"a": "x", "b": [1, 2]}', "{bad", ""], "v string")
+    got = [tuple(r) for r in df.select(parse_json("v", "a string, b string", "bad").alias("p")).select("p.*").collect()[:2]]
+    assert got == [("x", "[1,2]", None), (None, None, "{bad")]
+    assert df.select(parse_json("v", "a string").alias("p")).collect()[2].p is None
+    assert one_col(spark, ["a-b--c"], "v string").select(split_text("v", "-")).first()[0] == ["a", "b", "", "c"]
+    ts = one_col(spark, ["2020-01-02 03:04", "junk"], "v string").select(
+        F.unix_millis(parse_timestamp("v", "yyyy-MM-dd HH:mm"))).collect()
+    assert [r[0] for r in ts] == [1577934240000, None]

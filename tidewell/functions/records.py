@@ -32,6 +32,32 @@ def csv_field_count(line: Column | str) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
+def parse_json(
+    text: Column | str, schema: str, corrupt_column: str | None = None
+) -> Column:
+    """Parse JSON text into a struct with a declared schema.
+
+    Missing keys give NULL, other keys are ignored and keys match exactly. A number,
+    boolean, object or array in a string field gives its compact JSON text. Malformed
+    text never fails the row: its fields are NULL, and ``corrupt_column`` (when given,
+    as an extra string field) holds the text, which tells it apart from a valid
+    object with missing keys. NULL or empty text gives a NULL struct.
+    """
+    if corrupt_column is None:
+        return F.from_json(_col(text), schema)
+    return F.from_json(
+        _col(text),
+        f"{schema}, {corrupt_column} string",
+        {"columnNameOfCorruptRecord": corrupt_column, "mode": "PERMISSIVE"},
+    )
+
+
+def parse_timestamp(c: Column | str, fmt: str) -> Column:
+    """Parse text to an instant with a datetime pattern; text that does not fit gives
+    NULL instead of an error, whatever the session's ANSI setting."""
+    return F.try_to_timestamp(_col(c), F.lit(fmt))
+
+
 def parse_person(value: Column | str) -> Column:
     """Parse a person payload (bytes) into a struct.
 
@@ -41,12 +67,7 @@ def parse_person(value: Column | str) -> Column:
     or array in a field gives its compact JSON text.
     """
     raw = _col(value)
-    text = raw.cast("string")
-    parsed = F.from_json(
-        text,
-        f"{PERSON_DDL}, {_CORRUPT} string",
-        {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"},
-    )
+    parsed = parse_json(raw.cast("string"), PERSON_DDL, _CORRUPT)
     is_object = F.coalesce(
         is_utf8(raw) & parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False)
     )
@@ -64,4 +85,4 @@ def parse_birth_date(c: Column | str) -> Column:
     Any other form (``Z``, ``+hh:mm``, no or six fraction digits, surrounding spaces,
     impossible dates) gives NULL instead of an error.
     """
-    return F.try_to_timestamp(_col(c), F.lit(BIRTH_DATE_FORMAT))
+    return parse_timestamp(c, BIRTH_DATE_FORMAT)

@@ -58,9 +58,21 @@ def to_double(c: Column | str) -> Column:
     return F.when(numeric, text.try_cast("double"))
 
 
+def split_text(c: Column | str, pattern: str = " ") -> Column:
+    """Split text at every match of the regular expression ``pattern``.
+
+    Empty pieces are kept (two adjacent separators give an empty token, as does a
+    leading or trailing one); NULL gives NULL.
+    """
+    return F.split(_col(c), pattern, -1)
+
+
 def split_on_space(c: Column | str) -> Column:
-    """Split text at every single space, keeping empty tokens; NULL gives NULL."""
-    return F.split(_col(c), " ", -1)
+    """Split text at every single space, keeping empty tokens; NULL gives NULL.
+
+    Tab, newline and carriage return do not split.
+    """
+    return split_text(c, " ")
 
 
 def whitespace_words(c: Column | str) -> Column:

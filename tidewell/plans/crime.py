@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidewell.functions import csv_field_count, is_decimal_number, parse_crime_line, to_double
 from tidewell.operators import order_columns, running_sum, sort_result, sql_over_stream
 from tidewell.schemas import CRIME_FIELDS
+from tidewell.session import job_folder
 from tidewell.sources import tables
 from tidewell.sources.files import csv_stream
 from tidewell.streaming import (
@@ -205,10 +206,45 @@ def rejected_lines(named_lines: DataFrame) -> DataFrame:
     )
 
 
+LINES_DDL = "file_id bigint, line_no int, line string"
+
+
+def line_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = "crime_lines.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed extract lines arriving as Parquet files under ``folder``, as a stream."""
+    reader = spark.readStream.schema(LINES_DDL)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def start_line_quarantine(
+    lines: DataFrame, files: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None
+):
+    """Append every rejected line, with its file name and reason, to a quarantine table.
+
+    ``lines`` is a stream of landed lines; ``files`` the (static) file list it joins to.
+    The checkpointed Parquet sink writes each line once across restarts.
+    """
+    rejected = rejected_lines(tables.named_lines(files, lines))
+    return start_stream(rejected, APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
+
+
 def crime_lines_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of the landed lines under ``tables_dir``."""
-    lines = tables.named_lines(tables.drop_files(spark, tables_dir), tables.crime_lines(spark, tables_dir))
-    return rejected_lines(lines)
+    """Quarantine the landed lines under ``tables_dir``; returns the quarantine table."""
+    work = job_folder(spark, "crime_lines_rejected")
+    query = start_line_quarantine(
+        line_stream(spark, tables_dir),
+        tables.drop_files(spark, tables_dir),
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
+        "available_now",
+    )
+    wait_until_done(query)
+    return spark.read.parquet(f"{work}/quarantine").select("file_name", "line_no", "line", "reason")
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ from tidewell.operators import explode_rows, project_expr, top_rows
 from tidewell.session import job_folder
 from tidewell.sources import tables
 from tidewell.sources.topics import envelope_stream
-from tidewell.streaming import APPEND, COMPLETE, run_append, run_complete, start_stream
+from tidewell.streaming import APPEND, COMPLETE, run_append, run_complete, start_stream, wait_until_done
 
 TEXT_TOPIC_FILE = "text_records.parquet"
 PERSON_TOPIC_FILE = "person_records.parquet"
@@ -118,10 +118,23 @@ def word_count_normalized(spark: SparkSession, folder: str) -> DataFrame:
     return normalized_word_counts(tables.text_records(spark, folder))
 
 
+def start_undecodable_quarantine(
+    records: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None
+):
+    """Append every record with an undecodable payload to a quarantine table."""
+    return start_stream(undecodable(records), APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
+
+
 def undecodable_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of both topics under ``folder`` whose payload is not valid UTF-8."""
-    both = tables.text_records(spark, folder).unionByName(tables.person_records(spark, folder))
-    return undecodable(both)
+    """Quarantine records of both topics under ``folder`` whose payload is not valid UTF-8.
+
+    Both topic streams are read as one (a union of streams); returns the quarantine table.
+    """
+    both = text_stream(spark, folder).unionByName(envelope_stream(spark, folder, file_glob=PERSON_TOPIC_FILE))
+    work = job_folder(spark, "undecodable_records")
+    query = start_undecodable_quarantine(both, f"{work}/quarantine", f"{work}/checkpoint", "available_now")
+    wait_until_done(query)
+    return spark.read.parquet(f"{work}/quarantine").select("topic", "partition", "offset", "byte_length")
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:

@@ -138,8 +138,20 @@ def person_feed_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicated_rows(tables.person_records(spark, folder))
 
 
+def start_reject_quarantine(records: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None):
+    """Append every person record that gives an incomplete row, with the reason, to a
+    quarantine table."""
+    return start_stream(rejected_rows(records), APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
+
+
 def person_records_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_rows(tables.person_records(spark, folder))
+    """Quarantine the person topic archived under ``folder``; returns the quarantine table."""
+    work = job_folder(spark, "person_records_rejected")
+    query = start_reject_quarantine(
+        person_stream(spark, folder), f"{work}/quarantine", f"{work}/checkpoint", "available_now"
+    )
+    wait_until_done(query)
+    return spark.read.parquet(f"{work}/quarantine").select("partition", "offset", "reason")
 
 
 def latest_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
