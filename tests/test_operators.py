@@ -124,3 +124,34 @@ def test_row_operators(spark):
     assert flatten_struct(nested, "s").columns == ["name", "year", "tags"]
     via_sql = sql_over_stream(df, "people_view", "SELECT name FROM people_view WHERE year = :y", {"y": "2016"})
     assert [r.name for r in via_sql.collect()] == ["x"]
+
+
+def test_streamed_lateness_equals_the_batch_rule(spark, tmp_path):
+    import os
+
+    from tidewell.sources.topics import envelope_stream
+    from tidewell.streaming import APPEND, start_stream, wait_until_done
+    from tidewell.operators import drop_late_in_stream
+
+    rows = make_records(n=300, parts=3, seed=11)
+    env = [(None, b"p", "people", p, o, ts, 0) for p, o, ts in rows]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    topic = str(tmp_path / "topic")
+    seen = set()
+    top = max(r[4] for r in env) + 1
+    for part in range(4):
+        # Four arrivals, each a quarter of every partition's offsets, in offset order.
+        chunk = [r for r in env if (r[4] * 4) // top == part]
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(topic)
+        for name in os.listdir(topic):
+            if name.endswith(".parquet") and name not in seen:
+                seen.add(name)
+                stamp = (1_700_000_000 + part) * 10**9
+                os.utime(os.path.join(topic, name), ns=(stamp, stamp))
+    kept_stream = drop_late_in_stream(envelope_stream(spark, topic, max_files_per_trigger=1))
+    out = str(tmp_path / "out")
+    wait_until_done(start_stream(kept_stream, APPEND, "parquet", str(tmp_path / "ck"), "available_now", path=out))
+    got = {(r.partition, r.offset) for r in spark.read.parquet(out).collect()}
+    batch = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
+    want = {(r.partition, r.offset) for r in on_time_records(batch).collect()}
+    assert got == want and len(want) < len(rows)

@@ -8,7 +8,7 @@ from tidewell.operators.aggregates import (
     top_rows,
 )
 from tidewell.operators.keyed import content_fingerprints, first_delivery, latest_by_key
-from tidewell.operators.order import late_records, on_time_records, with_high_mark
+from tidewell.operators.order import drop_late_in_stream, late_records, on_time_records, with_high_mark
 from tidewell.operators.transforms import (
     derive,
     explode_rows,
@@ -24,6 +24,7 @@ from tidewell.operators.transforms import (
 __all__ = [
     "content_fingerprints",
     "derive",
+    "drop_late_in_stream",
     "explode_rows",
     "filter_equals",
     "first_delivery",

@@ -72,3 +72,62 @@ def late_records(df: DataFrame, delay: str = "1 day", **kwargs) -> DataFrame:
 def on_time_records(df: DataFrame, delay: str = "1 day", **kwargs) -> DataFrame:
     """Rows that are not late; the first row of a partition is always kept."""
     return with_high_mark(df, **kwargs).where(~lateness(delay=delay)).drop("high_mark")
+
+
+def _on_time_in_batch(order: str, time_us: str, delay_us: int):
+    import numpy as np
+    import pandas as pd
+
+    def keep_on_time(key, frames, state):
+        batch = pd.concat(list(frames), ignore_index=True)
+        if batch.empty:
+            return
+        batch = batch.sort_values(order, kind="stable")
+        times = batch[time_us].to_numpy(dtype="int64")
+        running = np.maximum.accumulate(times)
+        before = np.empty_like(running)
+        before[1:] = running[:-1]
+        has_before = np.ones(len(times), dtype=bool)
+        has_before[0] = False
+        high = int(running[-1])
+        if state.exists:
+            carried = int(state.get[0])
+            before[0] = carried
+            has_before[0] = True
+            before = np.maximum(before, carried)
+            high = max(high, carried)
+        late = has_before & (times < before - delay_us)
+        state.update((high,))
+        yield batch.loc[~late]
+
+    return keep_on_time
+
+
+def drop_late_in_stream(
+    records: DataFrame,
+    group: str = "partition",
+    order: str = "offset",
+    time: str = "timestamp",
+    delay_seconds: int = 86_400,
+) -> DataFrame:
+    """Streaming form of ``on_time_records``: drop records that arrive more than the
+    delay behind their partition's high mark, carried from batch to batch in state.
+
+    Each topic partition's records of one micro-batch are handled together in offset
+    order, so the stream must have bounded micro-batches (``maxOffsetsPerTrigger`` on
+    Kafka, ``maxFilesPerTrigger`` on files); a topic's partitions deliver in offset
+    order across batches, which makes the result equal to ``on_time_records``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    time_us = "_tw_time_us"
+    keyed = records.withColumn(time_us, F.unix_micros(F.col(time)))
+    schema = keyed.schema
+    kept = keyed.groupBy(group).applyInPandasWithState(
+        _on_time_in_batch(order, time_us, int(delay_seconds) * 1_000_000),
+        outputStructType=schema,
+        stateStructType="high_mark_us long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return kept.drop(time_us)
