@@ -15,6 +15,8 @@ groups spread over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ DEFAULT_CHUNK_SIZE = 1 << 16
 
 def with_high_mark(
     df: DataFrame,
-    group: str = "partition",
+    group: str | Sequence[str] = "partition",
     order: str = "offset",
     time: str = "timestamp",
     alias: str = "high_mark",
@@ -31,24 +33,26 @@ def with_high_mark(
 ) -> DataFrame:
     """Add ``alias``: the greatest ``time`` of rows of the same ``group`` with a lower ``order``.
 
-    NULL for the first row of a group. ``order`` must be unique within ``group``.
+    NULL for the first row of a group. ``order`` must be unique within ``group``, which
+    is one column or several (for example topic and partition).
     """
+    groups = [group] if isinstance(group, str) else list(group)
     chunk = "_tw_chunk"
     keyed = df.withColumn(chunk, F.floor(F.col(order) / F.lit(int(chunk_size))))
 
-    per_chunk = keyed.groupBy(group, chunk).agg(F.max(time).alias("_tw_chunk_max"))
-    earlier_chunks = Window.partitionBy(group).orderBy(chunk).rowsBetween(
+    per_chunk = keyed.groupBy(*groups, chunk).agg(F.max(time).alias("_tw_chunk_max"))
+    earlier_chunks = Window.partitionBy(*groups).orderBy(chunk).rowsBetween(
         Window.unboundedPreceding, -1
     )
     before_chunk = per_chunk.select(
-        group, chunk, F.max("_tw_chunk_max").over(earlier_chunks).alias("_tw_before_chunk")
+        *groups, chunk, F.max("_tw_chunk_max").over(earlier_chunks).alias("_tw_before_chunk")
     )
 
-    within = Window.partitionBy(group, chunk).orderBy(order).rowsBetween(
+    within = Window.partitionBy(*groups, chunk).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     return (
-        keyed.join(before_chunk, on=[group, chunk], how="left")
+        keyed.join(before_chunk, on=[*groups, chunk], how="left")
         .withColumn(
             alias,
             F.greatest(F.col("_tw_before_chunk"), F.max(time).over(within)),
