@@ -252,11 +252,12 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("append").parquet(path)
 
 
-def repeated_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files whose content (lines in order) repeats a file that landed earlier.
 
-    Columns ``file_name, first_file_name``: the earliest-landed file with the same
-    content (by ``modified_at``, then ``file_name``). Candidates come from an
+    Columns ``file_id, file_name, first_file_id, first_file_name``: the first file is
+    the earliest-landed file with the same content (by ``modified_at``, then
+    ``file_name``). Candidates come from an
     order-aware fingerprint and are then confirmed line by line with a join on
     (first file, line number), so no file's lines are ever gathered in one place.
     """
@@ -304,7 +305,12 @@ def repeated_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     confirmed = candidates.join(same_lines, on="file_id", how="left").where(
         F.coalesce(F.col("same"), F.lit(0)) == F.col("n_lines")
     )
-    return confirmed.select("file_name", "first_file_name")
+    return confirmed.select("file_id", "file_name", "first_file_id", "first_file_name")
+
+
+def repeated_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_name, first_file_name`` of every re-sent file (see ``resent_files``)."""
+    return resent_files(files, lines).select("file_name", "first_file_name")
 
 
 def repeated_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,11 +319,16 @@ def repeated_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_records(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Crime records without re-sent files and without quarantined lines."""
-    resent = repeated_files(files, lines).select("file_name")
-    named = tables.named_lines(files, lines).join(resent, on="file_name", how="left_anti")
-    accepted = with_reject_reason(named).where(F.col("reason").isNull()).drop("reason")
-    return records_from_lines(accepted)
+    """Crime records (without file names) of accepted lines of files that are not re-sent.
+
+    Lines are matched to re-sent files by ``file_id``, so no line is joined to the
+    file list just to carry its name.
+    """
+    resent = resent_files(files, lines).select("file_id")
+    accepted = with_reject_reason(lines.select("file_id", "line_no", "line")).where(F.col("reason").isNull())
+    kept = accepted.join(resent, on="file_id", how="left_anti")
+    parsed = kept.select("file_id", "line_no", parse_crime_line("line").alias("_tw_record"))
+    return parsed.select("file_id", "line_no", *[F.col("_tw_record")[f].alias(f) for f in CRIME_FIELDS])
 
 
 def clean_category_totals(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import first_delivery, late_records
-from tidewell.plans.crime import repeated_files, with_reject_reason
+from tidewell.plans.crime import resent_files, with_reject_reason
 from tidewell.sources import tables
 
 REJECT_REASONS = ("blank", "short", "long", "bad_value")
@@ -28,7 +28,8 @@ def file_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     zero = F.lit(0).cast("bigint")
     report = files.select("file_id", "file_name", "modified_at").join(counts, on="file_id", how="left")
-    return report.join(repeated_files(files, lines), on="file_name", how="left").select(
+    resent = resent_files(files, lines).select("file_id", "first_file_name")
+    return report.join(resent, on="file_id", how="left").select(
         "file_name",
         "modified_at",
         *[F.coalesce(c, zero).alias(c) for c in ("lines", "records", *REJECT_REASONS)],
