@@ -148,3 +148,31 @@ def test_split_text_and_general_parsers(spark):
     ts = one_col(spark, ["2020-01-02 03:04", "junk"], "v string").select(
         F.unix_millis(parse_timestamp("v", "yyyy-MM-dd HH:mm"))).collect()
     assert [r[0] for r in ts] == [1577934240000, None]
+
+
+def test_parse_crime_line_agrees_with_a_plain_csv_reader(spark):
+    import csv
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    plain = st.text(alphabet=st.sampled_from(list("ab Z9.-'éØ")), max_size=6)
+    field = st.one_of(plain, plain.map(lambda t: f'"{t}"'), plain.map(lambda t: f'"{t}, x"'))
+    lines = st.lists(field, min_size=1, max_size=9).map(",".join).filter(lambda line: line != "")
+
+    cases = []
+
+    @settings(max_examples=150, deadline=None)
+    @given(lines)
+    def collect(line):
+        cases.append(line)
+
+    collect()
+    df = one_col(spark, cases, "line string")
+    got = [tuple(r.r) for r in df.select(parse_crime_line("line").alias("r")).collect()]
+    counts = [r[0] for r in df.select(csv_field_count("line")).collect()]
+    for line, parsed, count in zip(cases, got, counts):
+        fields = next(csv.reader([line]))
+        assert count == len(fields), line
+        want = [f if f != "" else None for f in (fields + [""] * 7)[:7]]
+        assert list(parsed) == want, line

@@ -57,18 +57,21 @@ def records_from_lines(named_lines: DataFrame) -> DataFrame:
     )
 
 
+def land_records(records: DataFrame, path: str) -> None:
+    """Write crime records to a Parquet table (replacing it)."""
+    records.write.mode("overwrite").parquet(path)
+
+
 def crime_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every dropped file parsed into the seven declared fields.
 
-    Reads the landed ``drop_files`` and ``crime_lines`` tables under ``tables_dir``.
+    Reads the landed ``drop_files`` and ``crime_lines`` tables under ``tables_dir``,
+    lands the records in a Parquet table under the checkpoint folder and returns it.
     """
     lines = tables.named_lines(tables.drop_files(spark, tables_dir), tables.crime_lines(spark, tables_dir))
-    return records_from_lines(lines)
-
-
-def land_records(records: DataFrame, path: str) -> None:
-    """Write crime records to a Parquet table (replacing it)."""
-    records.write.mode("overwrite").parquet(path)
+    path = f"{job_folder(spark, 'crime_records')}/records"
+    land_records(records_from_lines(lines), path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------

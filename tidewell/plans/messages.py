@@ -84,6 +84,7 @@ def undecodable(records: DataFrame) -> DataFrame:
 
 
 def text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The text topic archived under ``folder``, read as a stream from its first record."""
     return envelope_stream(spark, folder, file_glob=TEXT_TOPIC_FILE)
 
 

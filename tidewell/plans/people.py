@@ -102,6 +102,7 @@ def profiles_from_changes(changes: DataFrame) -> DataFrame:
 
 
 def person_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The person topic archived under ``folder``, read as a stream from its first record."""
     return envelope_stream(spark, folder, file_glob=PERSON_TOPIC_FILE)
 
 
@@ -118,6 +119,7 @@ def start_profile_merge(records: DataFrame, changes_dir: str, checkpoint: str, t
 
 
 def read_profiles(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The current profiles from the change table written by ``start_profile_merge``."""
     return profiles_from_changes(spark.read.parquet(changes_dir).drop("batch_id"))
 
 
@@ -127,14 +129,17 @@ def person_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_feed_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows of the topic under ``folder`` without records more than a day late."""
     return on_time_rows(tables.person_records(spark, folder))
 
 
 def late_person_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the person topic under ``folder`` more than a day behind their partition."""
     return late_rows(tables.person_records(spark, folder))
 
 
 def person_feed_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows of the topic under ``folder``, each set of re-sent copies kept once."""
     return deduplicated_rows(tables.person_records(spark, folder))
 
 

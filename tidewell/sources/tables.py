@@ -14,23 +14,28 @@ from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet table ``name`` under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def drop_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed file list: ``file_id, file_name, modified_at``."""
     return spark.read.parquet(table_path(folder, "drop_files"))
 
 
 def crime_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed lines: ``file_id, line_no, line``."""
     return spark.read.parquet(table_path(folder, "crime_lines"))
 
 
 def named_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with their file's name: ``file_id, file_name, modified_at, line_no, line``.
 
-    The join is left to the optimizer: the file list is small next to the lines in
-    practice, and adaptive execution turns the join into a broadcast at run time when
-    its measured size allows, without this code assuming a bound.
+    The join strategy is left to the optimizer: adaptive execution turns it into a
+    broadcast at run time when the measured file list is small enough, and keeps a
+    shuffle join on ``file_id`` otherwise; no size bound is assumed. Jobs that need only
+    line content (quarantine filters, clean totals) filter or aggregate before joining,
+    or match by ``file_id`` and skip the join.
     """
     return lines.join(
         files.select("file_id", "file_name", "modified_at"), on="file_id", how="inner"
@@ -38,10 +43,12 @@ def named_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def text_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The text topic archive (envelope columns)."""
     return spark.read.parquet(table_path(folder, "text_records"))
 
 
 def person_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The person topic archive (envelope columns)."""
     return spark.read.parquet(table_path(folder, "person_records"))
 
 
