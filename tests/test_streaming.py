@@ -145,3 +145,38 @@ def test_snapshot_reader_finds_the_last_batch(spark):
     query = crime.start_totals(spark, folder, crime.category_year_totals, f"{work}/t", f"{work}/ck", 1, "available_now")
     wait_until_done(query)
     assert read_snapshot(spark, f"{work}/t").select(F.col("convictions")).first()[0] == 6.0
+
+
+def test_jobs_over_an_empty_drop_directory_give_empty_results(spark):
+    folder = os.path.join(scratch(), "drop")
+    os.makedirs(folder)
+    totals = crime.run_totals(spark, folder, lambda r: crime.category_totals(r, "2016", ranked=False), scratch())
+    assert totals.columns == ["major_category", "convictions"] and totals.count() == 0
+    assert crime.run_ranked_batches(spark, folder, scratch()).count() == 0
+    assert crime.run_file_batches(spark, folder, scratch()).count() == 0
+    work = scratch()
+    wait_until_done(crime.start_feed(spark, folder, f"{work}/rows", f"{work}/ck", 2, "available_now"))
+    assert crime.read_feed(spark, f"{work}/rows").count() == 0
+
+
+def test_profile_merge_survives_a_restart(spark, tmp_path):
+    topic, changes, ck = str(tmp_path / "topic"), str(tmp_path / "changes"), str(tmp_path / "ck")
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    when = dt.datetime(2026, 3, 1)
+    # Made-up person records for the test.
+    first = [(b"person-1", b'{"firstName": "A", "lastName": "B"}', "p", 0, 1, when, 0),
+             (b"person-2", b'{"firstName": "C", "lastName": "D"}', "p", 0, 2, when, 0)]
+    second = [(b"person-1", None, "p", 0, 3, when, 0),
+              (b"person-2", b'{"firstName": "E", "lastName": "F"}', "p", 1, 1, when, 0),
+              (b"person-3", b'{"firstName": "G", "lastName": "H"}', "p", 0, 4, when, 0)]
+
+    def run():
+        return wait_until_done(people.start_profile_merge(envelope_stream(spark, topic), changes, ck, "available_now"))
+
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(topic)
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(topic)
+    run()
+    run()
+    got = sorted((r.key, r.partition, r.offset, r.firstName) for r in people.read_profiles(spark, changes).collect())
+    assert got == [("person-2", 1, 1, "E"), ("person-3", 0, 4, "G")]

@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from tidewell.streaming import (
     COMPLETE,
     last_batch_id,
     read_snapshot,
+    read_written,
     snapshots,
     start_stream,
     wait_until_done,
@@ -414,10 +416,15 @@ def run_totals(
         trigger="available_now",
     )
     wait_until_done(query)
-    table = read_snapshot(spark, f"{work_dir}/tables", last_batch_id(query)).drop("batch_id")
+    schema = totals(csv_stream(spark, drop_dir)).schema
+    table = read_snapshot(spark, f"{work_dir}/tables", last_batch_id(query), schema).drop("batch_id")
     return table.orderBy(*order) if order else table
 
 
+RANKED_BATCHES_DDL = "batch_id bigint, major_category string, convictions double, rank int"
+FILE_BATCHES_DDL = "file_name string, batch_id bigint, records bigint"
+
+
 def run_ranked_batches(
     spark: SparkSession,
     drop_dir: str,
@@ -436,7 +443,10 @@ def run_ranked_batches(
         trigger="available_now",
     )
     wait_until_done(query)
-    ranked = rank_per_batch(spark.read.parquet(f"{work_dir}/tables"), category_order())
+    stored = read_written(spark, f"{work_dir}/tables", None)
+    if stored is None:
+        return spark.createDataFrame([], RANKED_BATCHES_DDL)
+    ranked = rank_per_batch(stored, category_order())
     return ranked.select(
         F.col("batch_id").cast("bigint"), "major_category", "convictions", F.col("rank").cast("int")
     )
@@ -455,14 +465,23 @@ def run_file_batches(
         records, APPEND, snapshots(f"{work_dir}/batches", per_file), f"{work_dir}/checkpoint", "available_now"
     )
     wait_until_done(query)
-    return spark.read.parquet(f"{work_dir}/batches").select(
-        "file_name", F.col("batch_id").cast("bigint"), F.col("records").cast("bigint")
-    )
+    stored = read_written(spark, f"{work_dir}/batches", None)
+    if stored is None:
+        return spark.createDataFrame([], FILE_BATCHES_DDL)
+    return stored.select("file_name", F.col("batch_id").cast("bigint"), F.col("records").cast("bigint"))
+
+
+FEED_DDL = "city string, year string, month string, convictions string"
 
 
 def read_feed(spark: SparkSession, out_path: str) -> DataFrame:
-    """Rows committed by the feed's Parquet sink."""
-    return spark.read.parquet(out_path).select("city", "year", "month", "convictions")
+    """Rows committed by the feed's Parquet sink (empty before any file is read)."""
+    try:
+        return spark.read.schema(FEED_DDL).parquet(out_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FEED_DDL)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from tidewell.streaming.sinks import (
     last_batch_id,
     read_latest,
     read_snapshot,
+    read_written,
     run_append,
     run_complete,
     snapshots,
@@ -23,6 +24,7 @@ __all__ = [
     "last_batch_id",
     "read_latest",
     "read_snapshot",
+    "read_written",
     "run_append",
     "run_complete",
     "snapshots",

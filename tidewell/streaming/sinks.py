@@ -21,9 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 APPEND = "append"
 COMPLETE = "complete"
@@ -133,14 +135,36 @@ def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_tw_row")[c].alias(c) for c in values])
 
 
-def read_snapshot(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The table written by ``snapshots`` after ``batch_id`` (default: the last batch)."""
-    if batch_id is None:
-        ids = spark.read.parquet(folder).select("batch_id").distinct()
-        batch_id = ids.agg(F.max("batch_id")).first()[0]
-        if batch_id is None:
+def read_written(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
+    """Parquet data under ``path``, or ``None`` when nothing was ever written there."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_snapshot(
+    spark: SparkSession, folder: str, batch_id: int | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """The table written by ``snapshots`` after ``batch_id`` (default: the last batch).
+
+    A batch that wrote nothing (a run with no new input) falls back to the last stored
+    table; when no batch has written at all, returns an empty table of ``schema``.
+    """
+    if batch_id is not None:
+        table = read_written(spark, f"{folder}/batch_id={int(batch_id)}", None)
+        if table is not None:
+            return table
+    written = read_written(spark, folder, None)
+    last = None if written is None else written.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        if schema is None:
             raise ValueError(f"no snapshot under {folder}")
-    return spark.read.parquet(f"{folder}/batch_id={int(batch_id)}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{folder}/batch_id={int(last)}")
 
 
 def run_append(df: DataFrame, work_dir: str) -> DataFrame:
@@ -153,7 +177,8 @@ def run_append(df: DataFrame, work_dir: str) -> DataFrame:
         df, APPEND, "parquet", f"{work_dir}/checkpoint", "available_now", path=f"{work_dir}/rows"
     )
     wait_until_done(query)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{work_dir}/rows")
+    written = read_written(df.sparkSession, f"{work_dir}/rows", df.schema)
+    return written if written is not None else df.sparkSession.createDataFrame([], df.schema)
 
 
 def run_complete(df: DataFrame, work_dir: str) -> DataFrame:
@@ -162,4 +187,5 @@ def run_complete(df: DataFrame, work_dir: str) -> DataFrame:
         df, COMPLETE, snapshots(f"{work_dir}/tables"), f"{work_dir}/checkpoint", "available_now"
     )
     wait_until_done(query)
-    return read_snapshot(df.sparkSession, f"{work_dir}/tables", last_batch_id(query)).drop("batch_id")
+    table = read_snapshot(df.sparkSession, f"{work_dir}/tables", last_batch_id(query), df.schema)
+    return table.drop("batch_id")
