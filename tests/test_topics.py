@@ -154,3 +154,12 @@ def test_word_count_golden_batches_and_restart(spark, tmp_path):
     final = {r.word: r.word_count for r in read_snapshot(spark, tables, 5).collect()}
     assert final["test"] == 5 and final["hello"] == 2 and final["india"] == 2
     assert all(n == 1 for w, n in final.items() if w not in ("test", "hello", "india"))
+
+
+def test_word_count_changes_rebuild_the_full_count(spark, tables_dir, tmp_path):
+    from tidewell.streaming import read_latest, wait_until_done
+
+    changes, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
+    wait_until_done(messages.start_word_count_changes(messages.text_stream(spark, tables_dir), changes, ck, "available_now"))
+    got = {r.word: r.word_count for r in read_latest(spark, changes, ["word"]).collect()}
+    assert got == dict(brute.word_counts(brute.records(tables_dir, "text_records")))

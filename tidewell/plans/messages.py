@@ -14,7 +14,16 @@ from tidewell.operators import explode_rows, project_expr, top_rows
 from tidewell.session import job_folder
 from tidewell.sources import tables
 from tidewell.sources.topics import envelope_stream
-from tidewell.streaming import APPEND, COMPLETE, run_append, run_complete, start_stream, wait_until_done
+from tidewell.streaming import (
+    APPEND,
+    COMPLETE,
+    UPDATE,
+    run_append,
+    run_complete,
+    snapshots,
+    start_stream,
+    wait_until_done,
+)
 
 TEXT_TOPIC_FILE = "text_records.parquet"
 PERSON_TOPIC_FILE = "person_records.parquet"
@@ -98,6 +107,17 @@ def start_word_count(records: DataFrame, checkpoint: str | None = None, trigger:
     return start_stream(word_counts(records), COMPLETE, "console", checkpoint, trigger, num_rows=20)
 
 
+def start_word_count_changes(
+    records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = None
+):
+    """Keep the running word count, writing only the counts each batch changed.
+
+    For a vocabulary too large to rewrite after every batch. The current table is
+    ``tidewell.streaming.read_latest(spark, changes_dir, ["word"])``.
+    """
+    return start_stream(word_counts(records), UPDATE, snapshots(changes_dir), checkpoint, trigger)
+
+
 def message_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the text topic archived under ``folder`` from its first record."""
     values = project_expr(text_stream(spark, folder), "value")
