@@ -28,7 +28,7 @@ from tidewell.operators import order_columns, running_sum, sort_result, sql_over
 from tidewell.schemas import CRIME_FIELDS
 from tidewell.session import job_folder
 from tidewell.sources import tables
-from tidewell.sources.files import csv_stream
+from tidewell.sources.files import csv_stream, file_name_column
 from tidewell.streaming import (
     APPEND,
     COMPLETE,
@@ -452,17 +452,46 @@ def run_ranked_batches(
     )
 
 
+# The fixed schema of Spark's binary-file source.
+BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def file_admissions(
+    spark: SparkSession, drop_dir: str, max_files_per_trigger: int | None = 2
+) -> DataFrame:
+    """A stream with one row per admitted file (``records`` 0) and one per record (1).
+
+    The CSV records alone would miss a file that yields no record (only blank lines),
+    so the same directory is also read as a binary-file stream, of which only the file
+    name is selected (the file contents are never read). A file of zero bytes gives
+    no row from any file source and stays unlisted. Both sources list the same
+    files in the same order at the same rate, so each micro-batch admits the same
+    files through both.
+    """
+    records = csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger).select(
+        "file_name", F.lit(1).alias("records")
+    )
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    files = reader.load(drop_dir).select(file_name_column().alias("file_name"), F.lit(0).alias("records"))
+    return records.unionByName(files)
+
+
 def run_file_batches(
     spark: SparkSession, drop_dir: str, work_dir: str, max_files_per_trigger: int = 2
 ) -> DataFrame:
     """Which micro-batch admitted each file, and how many records the file gave."""
 
     def per_file(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+        return batch.groupBy("file_name").agg(F.sum("records").alias("records"))
 
-    records = csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger)
     query = start_stream(
-        records, APPEND, snapshots(f"{work_dir}/batches", per_file), f"{work_dir}/checkpoint", "available_now"
+        file_admissions(spark, drop_dir, max_files_per_trigger),
+        APPEND,
+        snapshots(f"{work_dir}/batches", per_file),
+        f"{work_dir}/checkpoint",
+        "available_now",
     )
     wait_until_done(query)
     stored = read_written(spark, f"{work_dir}/batches", None)
