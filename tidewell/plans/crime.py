@@ -337,10 +337,19 @@ def clean_records(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def clean_category_totals(
-    spark: SparkSession, tables_dir: str, year: str = DEFAULT_YEAR
+    spark: SparkSession,
+    tables_dir: str,
+    year: str = DEFAULT_YEAR,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Category totals for one year with re-sent files and rejected lines left out."""
+    """Category totals for one year with re-sent files and rejected lines left out.
+
+    The rejected lines are also appended to a quarantine table at ``quarantine_path``
+    (by default a new folder under the checkpoint folder).
+    """
     files, lines = tables.drop_files(spark, tables_dir), tables.crime_lines(spark, tables_dir)
+    quarantine = quarantine_path or f"{job_folder(spark, 'clean_category_totals')}/quarantine"
+    write_quarantine(rejected_lines(tables.named_lines(files, lines)), quarantine)
     totals = conviction_totals(clean_records(files, lines), ["major_category"], year)
     return sort_result(totals, "convictions", tie_break=["major_category"])
 
