@@ -27,7 +27,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+# Table folders the data tests run on; TEST_SCALES widens them (e.g. "sf0.001,odd,sf0.1").
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def tables_dir(request, data_root):
     path = os.path.join(data_root, request.param)
     if request.param == "odd" and not os.path.isdir(path):
