@@ -81,7 +81,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     p = jobs.add_parser("report", help="ingest reports over landed tables")
     p.add_argument("which", choices=["files", "partitions", "rejected-lines", "resent-files", "clean-totals"])
     p.add_argument("tables_dir", help="folder holding the landed tables")
-    p.add_argument("--out", required=True, help="output folder (Parquet, replaced)")
+    p.add_argument("--out", required=True, help="new output folder (Parquet); must not exist")
     p.add_argument("--year", default=crime.DEFAULT_YEAR)
 
     args = parser.parse_args(argv)
@@ -97,7 +97,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
             "resent-files": lambda: crime.repeated_drop_files(spark, args.tables_dir),
             "clean-totals": lambda: crime.clean_category_totals(spark, args.tables_dir, args.year),
         }[args.which]()
-        table.write.mode("overwrite").parquet(args.out)
+        table.write.mode("errorifexists").parquet(args.out)
         return None
 
     if args.job == "totals":

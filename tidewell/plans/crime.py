@@ -60,8 +60,8 @@ def records_from_lines(named_lines: DataFrame) -> DataFrame:
 
 
 def land_records(records: DataFrame, path: str) -> None:
-    """Write crime records to a Parquet table (replacing it)."""
-    records.write.mode("overwrite").parquet(path)
+    """Write crime records to a new Parquet table at ``path`` (an existing one is an error)."""
+    records.write.mode("errorifexists").parquet(path)
 
 
 def crime_records(spark: SparkSession, tables_dir: str) -> DataFrame:

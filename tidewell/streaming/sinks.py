@@ -50,7 +50,10 @@ def console_sink(
 def snapshots(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFunction:
     """``foreachBatch`` function writing each batch's output to ``folder/batch_id=<n>``.
 
-    ``transform`` (optional) reshapes the batch first, for example to rank a table.
+    ``transform`` (optional) reshapes the batch first, for example to rank a table. A
+    batch replayed after a failure replaces only the ``batch_id=<n>`` folder that the
+    same query wrote for that batch (including any uncommitted leftovers of the failed
+    attempt), so the stored output stays exact; nothing else under ``folder`` is touched.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
