@@ -122,6 +122,7 @@ def category_totals(records: DataFrame, year: str = DEFAULT_YEAR, ranked: bool =
         view,
         f"SELECT major_category, value FROM {view} WHERE year = :year",
         {"year": year},
+        keep_view=False,
     )
     totals = running_sum(of_year, "major_category", to_double("value"), "convictions")
     return sort_result(totals, "convictions", tie_break=["major_category"]) if ranked else totals
@@ -132,14 +133,14 @@ def category_order() -> list:
     return order_columns("convictions", True, ["major_category"])
 
 
-def rank_per_batch(tables: DataFrame, order: Sequence, rank: str = "rank") -> DataFrame:
+def rank_per_batch(stored: DataFrame, order: Sequence, rank: str = "rank") -> DataFrame:
     """Number the rows of each stored batch table by ``order``, 1-based.
 
     The window is partitioned by ``batch_id``, so batches are ranked in parallel; each
     batch's table is the aggregated category table of one year, whose size is the
     number of distinct categories, not the number of records.
     """
-    return tables.withColumn(rank, F.row_number().over(Window.partitionBy("batch_id").orderBy(*order)))
+    return stored.withColumn(rank, F.row_number().over(Window.partitionBy("batch_id").orderBy(*order)))
 
 
 def city_order() -> list:
