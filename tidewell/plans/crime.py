@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions import csv_field_count, is_decimal_number, parse_crime_line, to_double
-from tidewell.operators import order_columns, running_sum, sort_result, sql_over_stream
+from tidewell.operators import (
+    content_fingerprints,
+    order_columns,
+    running_sum,
+    sort_result,
+    sql_over_stream,
+)
 from tidewell.schemas import CRIME_FIELDS
 from tidewell.session import job_folder
 from tidewell.sources import tables
@@ -263,12 +269,10 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Columns ``file_id, file_name, first_file_id, first_file_name``: the first file is
     the earliest-landed file with the same content (by ``modified_at``, then
-    ``file_name``). Candidates come from an
-    order-aware fingerprint and are then confirmed line by line with a join on
-    (first file, line number), so no file's lines are ever gathered in one place.
+    ``file_name``). Candidates come from an order-aware fingerprint and are then
+    confirmed line by line with a join on (first file, line number), so no file's
+    lines are ever gathered in one place.
     """
-    from tidewell.operators import content_fingerprints
-
     zero = F.lit(0).cast("decimal(38,0)")
     prints = files.select("file_id", "file_name", "modified_at").join(
         content_fingerprints(lines), on="file_id", how="left"
