@@ -73,6 +73,7 @@ def start_stream(
     query_name: str | None = None,
     num_rows: int = 20,
     truncate: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` as a streaming query and return it (the caller waits or stops it).
 
@@ -81,6 +82,12 @@ def start_stream(
     processing-time interval such as ``"10 seconds"``. ``checkpoint`` makes progress
     and state durable; a query restarted on the same checkpoint continues its batch
     ids and reads only input it has not committed.
+
+    ``state_partitions`` sets how many partitions a stateful query's state is split
+    into (by default ``spark.sql.shuffle.partitions``). A small key domain (categories,
+    districts) needs few: the partial aggregate in the reading tasks already reduces
+    every batch to one row per key and task. The value is fixed in the checkpoint at
+    the first start; the session setting is only changed while the query starts.
     """
     if sink == "console":
         writer = console_sink(df, mode, num_rows, truncate)
@@ -106,7 +113,15 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def wait_until_done(query: StreamingQuery) -> StreamingQuery:
