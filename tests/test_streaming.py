@@ -182,14 +182,14 @@ def test_profile_merge_survives_a_restart(spark, tmp_path):
     assert got == [("person-2", 1, 1, "E"), ("person-3", 0, 4, "G")]
 
 
-def test_state_partitions_apply_to_the_query_and_leave_the_session_alone(spark):
+def test_shuffle_partitions_apply_to_the_query_and_leave_the_session_alone(spark):
     folder = os.path.join(scratch(), "drop")
     for i in range(3):
         land(folder, f"f{i}.csv", [f"K,C,Cat{i},m,{i},2016,1"], i)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     work = scratch()
     query = crime.start_totals(spark, folder, crime.category_year_totals, f"{work}/t", f"{work}/ck", 1,
-                               "available_now", state_partitions=1)
+                               "available_now", shuffle_partitions=1)
     wait_until_done(query)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state_ops = query.lastProgress["stateOperators"]

@@ -48,10 +48,11 @@ from tidewell.streaming import (
 
 DEFAULT_YEAR = "2016"
 
-# State partitions for running tables over a small key domain (the categories or
-# districts of one year): enough for parallel state commits, few enough that each
-# micro-batch does not pay for many near-empty state tasks.
-SMALL_STATE_PARTITIONS = 2
+# Shuffle (and state) partitions for running tables over a small key domain (the
+# categories or districts of one year, the files of one micro-batch): enough for
+# parallel commits, few enough that each micro-batch does not pay for many near-empty
+# tasks.
+SMALL_TABLE_PARTITIONS = 2
 
 # ---------------------------------------------------------------------------
 # Records
@@ -398,7 +399,7 @@ def start_totals(
     console_rows: int | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     mode: str = COMPLETE,
-    state_partitions: int | None = None,
+    shuffle_partitions: int | None = None,
 ):
     """Start a running-total job over a drop directory.
 
@@ -412,10 +413,10 @@ def start_totals(
     if console_rows is not None:
         return start_stream(
             table, mode, "console", checkpoint, trigger, num_rows=console_rows, truncate=False,
-            state_partitions=state_partitions,
+            shuffle_partitions=shuffle_partitions,
         )
     return start_stream(
-        table, mode, snapshots(out_dir, transform), checkpoint, trigger, state_partitions=state_partitions
+        table, mode, snapshots(out_dir, transform), checkpoint, trigger, shuffle_partitions=shuffle_partitions
     )
 
 
@@ -426,7 +427,7 @@ def run_totals(
     work_dir: str,
     max_files_per_trigger: int | None = None,
     order: Sequence | None = None,
-    state_partitions: int | None = None,
+    shuffle_partitions: int | None = None,
 ) -> DataFrame:
     """Run a running-total job over everything in ``drop_dir`` and return its last table.
 
@@ -440,7 +441,7 @@ def run_totals(
         f"{work_dir}/checkpoint",
         max_files_per_trigger,
         trigger="available_now",
-        state_partitions=state_partitions,
+        shuffle_partitions=shuffle_partitions,
     )
     wait_until_done(query)
     schema = totals(csv_stream(spark, drop_dir)).schema
@@ -468,7 +469,7 @@ def run_ranked_batches(
         f"{work_dir}/checkpoint",
         max_files_per_trigger,
         trigger="available_now",
-        state_partitions=SMALL_STATE_PARTITIONS,
+        shuffle_partitions=SMALL_TABLE_PARTITIONS,
     )
     wait_until_done(query)
     stored = read_written(spark, f"{work_dir}/tables", None)
@@ -520,6 +521,7 @@ def run_file_batches(
         snapshots(f"{work_dir}/batches", per_file),
         f"{work_dir}/checkpoint",
         "available_now",
+        shuffle_partitions=SMALL_TABLE_PARTITIONS,
     )
     wait_until_done(query)
     stored = read_written(spark, f"{work_dir}/batches", None)

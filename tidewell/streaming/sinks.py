@@ -73,7 +73,7 @@ def start_stream(
     query_name: str | None = None,
     num_rows: int = 20,
     truncate: bool = True,
-    state_partitions: int | None = None,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` as a streaming query and return it (the caller waits or stops it).
 
@@ -83,11 +83,13 @@ def start_stream(
     and state durable; a query restarted on the same checkpoint continues its batch
     ids and reads only input it has not committed.
 
-    ``state_partitions`` sets how many partitions a stateful query's state is split
-    into (by default ``spark.sql.shuffle.partitions``). A small key domain (categories,
-    districts) needs few: the partial aggregate in the reading tasks already reduces
-    every batch to one row per key and task. The value is fixed in the checkpoint at
-    the first start; the session setting is only changed while the query starts.
+    ``shuffle_partitions`` sets the shuffle partitions of this query alone (by default
+    ``spark.sql.shuffle.partitions``): the partitions a stateful query's state is split
+    into, and those of shuffles inside its ``foreachBatch`` function. A small key
+    domain (categories, districts) needs few: the partial aggregate in the reading
+    tasks already reduces every batch to one row per key and task. A stateful query
+    keeps the value in its checkpoint from the first start. The query runs on its own
+    copy of the session, so the session setting is only changed while it starts.
     """
     if sink == "console":
         writer = console_sink(df, mode, num_rows, truncate)
@@ -113,11 +115,11 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    if state_partitions is None:
+    if shuffle_partitions is None:
         return writer.start()
     conf = df.sparkSession.conf
     previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    conf.set("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
     try:
         return writer.start()
     finally:
