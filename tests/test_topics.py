@@ -163,3 +163,30 @@ def test_word_count_changes_rebuild_the_full_count(spark, tables_dir, tmp_path):
     wait_until_done(messages.start_word_count_changes(messages.text_stream(spark, tables_dir), changes, ck, "available_now"))
     got = {r.word: r.word_count for r in read_latest(spark, changes, ["word"]).collect()}
     assert got == dict(brute.word_counts(brute.records(tables_dir, "text_records")))
+
+
+TOP_WORDS_SCRIPT = """
+import sys
+from pyspark.sql import SparkSession
+from tidewell.plans import messages
+from tidewell.streaming import wait_until_done
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+spark.sparkContext.setLogLevel("ERROR")
+wait_until_done(messages.start_top_words(messages.text_stream(spark, sys.argv[1]), 3, None, "available_now"))
+spark.stop()
+"""
+
+
+def test_streamed_top_words_print_the_leaders(tables_dir):
+    import os
+    import subprocess
+    import sys
+
+    counts = brute.word_counts(brute.records(tables_dir, "text_records"))
+    leader = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0]
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run([sys.executable, "-c", TOP_WORDS_SCRIPT, tables_dir],
+                          capture_output=True, text=True, env=env, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert f"|{leader[1]}" in done.stdout.replace(" ", "")

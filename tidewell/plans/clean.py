@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions import parse_crime_line
 from tidewell.operators import content_fingerprints
@@ -142,7 +143,7 @@ def start_clean_totals(
     checkpoint: str,
     year: str = DEFAULT_YEAR,
     trigger: str | None = None,
-):
+) -> StreamingQuery:
     """Start the clean totals stream over ``lines`` (a ``landed_line_stream`` of
     ``landed_dir``); tables, quarantine and registry live under ``work_dir``."""
     return start_stream(lines, APPEND, CleanTotalsBatch(landed_dir, work_dir, year), checkpoint, trigger)

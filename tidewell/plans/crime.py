@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions import csv_field_count, is_decimal_number, parse_crime_line, to_double
 from tidewell.operators import (
@@ -241,7 +242,7 @@ def line_stream(
 
 def start_line_quarantine(
     lines: DataFrame, files: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None
-):
+) -> StreamingQuery:
     """Append every rejected line, with its file name and reason, to a quarantine table.
 
     ``lines`` is a stream of landed lines; ``files`` the (static) file list it joins to.
@@ -377,7 +378,7 @@ def start_feed(
     max_files_per_trigger: int | None = 2,
     trigger: str | None = None,
     console: bool = False,
-):
+) -> StreamingQuery:
     """Start the conviction feed: append each record once, to Parquet or the console.
 
     The console form shows 10 rows of each batch, untruncated.
@@ -400,7 +401,7 @@ def start_totals(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     mode: str = COMPLETE,
     shuffle_partitions: int | None = None,
-):
+) -> StreamingQuery:
     """Start a running-total job over a drop directory.
 
     In complete mode (the default) the whole table is written to

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions import decode_utf8, is_utf8, split_on_space, whitespace_words
 from tidewell.operators import explode_rows, project_expr, top_rows
@@ -97,19 +98,36 @@ def text_stream(spark: SparkSession, folder: str) -> DataFrame:
     return envelope_stream(spark, folder, file_glob=TEXT_TOPIC_FILE)
 
 
-def start_message_feed(records: DataFrame, checkpoint: str | None = None, trigger: str | None = None):
+def start_message_feed(
+    records: DataFrame, checkpoint: str | None = None, trigger: str | None = None
+) -> StreamingQuery:
     """Show every payload as text on the console, default rows and truncation."""
     return start_stream(message_values(records), APPEND, "console", checkpoint, trigger)
 
 
-def start_word_count(records: DataFrame, checkpoint: str | None = None, trigger: str | None = None):
+def start_word_count(
+    records: DataFrame, checkpoint: str | None = None, trigger: str | None = None
+) -> StreamingQuery:
     """Show the whole running word count on the console after every batch, 20 rows."""
     return start_stream(word_counts(records), COMPLETE, "console", checkpoint, trigger, num_rows=20)
 
 
+def start_top_words(
+    records: DataFrame, k: int = 100, checkpoint: str | None = None, trigger: str | None = None
+) -> StreamingQuery:
+    """Show the ``k`` most frequent tokens on the console after every batch.
+
+    Complete mode allows a sort and a limit after the running count; each batch the
+    reading tasks' partial counts are merged into the state and only the top ``k`` rows
+    are printed.
+    """
+    top = word_counts(records).orderBy(F.col("word_count").desc(), F.col("word").asc()).limit(int(k))
+    return start_stream(top, COMPLETE, "console", checkpoint, trigger, num_rows=int(k), truncate=False)
+
+
 def start_word_count_changes(
     records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = None
-):
+) -> StreamingQuery:
     """Keep the running word count, writing only the counts each batch changed.
 
     For a vocabulary too large to rewrite after every batch. The current table is
@@ -141,7 +159,7 @@ def word_count_normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_undecodable_quarantine(
     records: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None
-):
+) -> StreamingQuery:
     """Append every record with an undecodable payload to a quarantine table."""
     return start_stream(undecodable(records), APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
 

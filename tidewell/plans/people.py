@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions import decode_utf8, parse_person
 from tidewell.operators import first_delivery, late_records, latest_by_key, on_time_records, watermark
@@ -106,14 +107,18 @@ def person_stream(spark: SparkSession, folder: str) -> DataFrame:
     return envelope_stream(spark, folder, file_glob=PERSON_TOPIC_FILE)
 
 
-def start_person_feed(records: DataFrame, checkpoint: str | None = None, trigger: str | None = None):
+def start_person_feed(
+    records: DataFrame, checkpoint: str | None = None, trigger: str | None = None
+) -> StreamingQuery:
     """Show each batch of person rows on the console: 30 rows, untruncated."""
     return start_stream(
         person_feed_rows(records), APPEND, "console", checkpoint, trigger, num_rows=30, truncate=False
     )
 
 
-def start_profile_merge(records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = None):
+def start_profile_merge(
+    records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
     """Merge each batch's changed keys into the profile change table under ``changes_dir``."""
     return start_stream(latest_changes(records), UPDATE, snapshots(changes_dir), checkpoint, trigger)
 
@@ -143,7 +148,9 @@ def person_feed_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicated_rows(tables.person_records(spark, folder))
 
 
-def start_reject_quarantine(records: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None):
+def start_reject_quarantine(
+    records: DataFrame, quarantine_path: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
     """Append every person record that gives an incomplete row, with the reason, to a
     quarantine table."""
     return start_stream(rejected_rows(records), APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
