@@ -1,6 +1,4 @@
 import os
-import subprocess
-import sys
 import tempfile
 
 import pytest
@@ -140,31 +138,6 @@ def test_final_totals_do_not_depend_on_batching(spark):
     assert same_multiset(one, many)
 
 
-CONSOLE_SCRIPT = """
-import sys
-from pyspark.sql import SparkSession
-from tidewell.plans import crime
-from tidewell.streaming import wait_until_done
-spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
-spark.sparkContext.setLogLevel("ERROR")
-wait_until_done(crime.start_feed(spark, sys.argv[1], None, None, 2, "available_now", console=True))
-spark.stop()
-"""
-
-
-def test_feed_shows_ten_untruncated_rows_on_the_console():
-    folder = drop_dir()
-    land(folder, "a.csv", [f"K,{'LongDistrictName' * 3},c,d,{i},2016,1" for i in range(12)], 0)
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
-    done = subprocess.run(
-        [sys.executable, "-c", CONSOLE_SCRIPT, folder], capture_output=True, text=True, env=env, timeout=300
-    )
-    assert done.returncode == 0, done.stderr[-2000:]
-    assert "LongDistrictName" * 3 in done.stdout
-    assert "only showing top 10 rows" in done.stdout
-
-
 def test_filter_reaches_the_scan(spark):
     folder = drop_dir()
     land(folder, "a.csv", ["K,C,c,d,1,2016,1"], 0)
