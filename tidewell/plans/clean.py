@@ -74,19 +74,25 @@ class CleanTotalsBatch:
         return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("file_id", "file_name", "modified_at", "line_no", "line").persist()
+        # The batch's lines (with their reject reason) and file fingerprints are each
+        # used by several writes below; keep them instead of re-reading the batch.
+        lines = with_reject_reason(
+            batch.select("file_id", "file_name", "modified_at", "line_no", "line")
+        ).persist()
+        prints = content_fingerprints(lines).join(
+            lines.groupBy("file_id").agg(
+                F.max("file_name").alias("file_name"), F.max("modified_at").alias("modified_at")
+            ),
+            on="file_id",
+        ).select("file_id", "file_name", "modified_at", *CONTENT).persist()
         try:
-            self._process(lines, batch_id)
+            self._process(lines, prints, batch_id)
         finally:
+            prints.unpersist()
             lines.unpersist()
 
-    def _process(self, lines: DataFrame, batch_id: int) -> None:
+    def _process(self, lines: DataFrame, prints: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-
-        prints = content_fingerprints(lines).join(
-            lines.groupBy("file_id").agg(F.max("file_name").alias("file_name"), F.max("modified_at").alias("modified_at")),
-            on="file_id",
-        ).select("file_id", "file_name", "modified_at", *CONTENT)
         known = self._earlier(spark, self.registry, REGISTRY_DDL, batch_id).unionByName(prints)
         firsts = known.groupBy(*CONTENT).agg(F.min(F.struct("modified_at", "file_name", "file_id")).alias("first"))
         candidates = (
@@ -117,12 +123,11 @@ class CleanTotalsBatch:
                 .select("file_id")
             )
 
-        reasons = with_reject_reason(lines)
-        reasons.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
+        lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
             "overwrite"
         ).parquet(f"{self.quarantine}/batch_id={batch_id}")
 
-        accepted = reasons.where(F.col("reason").isNull()).join(resent, on="file_id", how="left_anti")
+        accepted = lines.where(F.col("reason").isNull()).join(resent, on="file_id", how="left_anti")
         parsed = accepted.select(parse_crime_line("line").alias("r")).select(
             *[F.col("r")[f].alias(f) for f in CRIME_FIELDS]
         )
