@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.plans import crime, ingest, messages, people
+from tidewell.plans import clean, crime, ingest, messages, people
 from tidewell.sources import envelope_stream, kafka_stream, tables
 from tidewell.streaming import APPEND, COMPLETE, UPDATE, snapshots, start_stream
 
@@ -71,6 +71,13 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     p.add_argument("--year", default=crime.DEFAULT_YEAR)
     p.add_argument("--update", action="store_true", help="write only changed keys per batch")
     streaming("conviction-feed", "each crime record's city, year, month and count")
+    p = jobs.add_parser("clean-totals", help="category totals without re-sent files or rejected lines")
+    p.add_argument("landed_dir", help="folder of landed line files (one Parquet file per drop file)")
+    p.add_argument("--work", required=True, help="folder for tables, quarantine and fingerprints")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder")
+    p.add_argument("--year", default=crime.DEFAULT_YEAR)
+    p.add_argument("--max-files", type=int, help="new files per micro-batch")
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
     streaming("message-feed", "text topic payloads as text", topic=True)
     p = streaming("word-count", "running word count of the text topic", topic=True)
     p.add_argument("--update", action="store_true", help="write only changed words per batch")
@@ -107,6 +114,9 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
             _trigger(args), console_rows=30 if args.console else None,
             mode=UPDATE if args.update else COMPLETE,
         )
+    elif args.job == "clean-totals":
+        stream = clean.landed_line_stream(spark, args.landed_dir, args.max_files)
+        query = clean.start_clean_totals(stream, args.landed_dir, args.work, args.checkpoint, args.year, _trigger(args))
     elif args.job == "conviction-feed":
         query = crime.start_feed(spark, args.drop_dir, args.out, args.checkpoint,
                                  args.max_files or 2, _trigger(args), console=args.console)
