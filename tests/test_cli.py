@@ -30,3 +30,18 @@ def test_report_command_writes_a_table(spark, data_root):
     root = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
     run(["report", "files", os.path.join(data_root, "sf0.001"), "--out", f"{root}/files"], spark)
     assert spark.read.parquet(f"{root}/files").count() > 0
+
+
+def test_clean_totals_command(spark, tmp_path):
+    from test_clean import FILES, batch_result
+    from test_clean import land as land_lines
+    from tidewell.plans import clean
+
+    landed = str(tmp_path / "landed")
+    os.makedirs(landed)
+    for file_id, name, lines in FILES:
+        land_lines(landed, file_id, name, lines)
+    work = str(tmp_path / "work")
+    run(["clean-totals", landed, "--work", work, "--checkpoint", str(tmp_path / "ck"), "--once"], spark)
+    got = [tuple(r) for r in clean.read_clean_totals(spark, work).collect()]
+    assert got == batch_result(spark) == [(None, 5.0), ("Dog", 5.0), ("Cat", 2.0)]
