@@ -190,3 +190,20 @@ def test_streamed_top_words_print_the_leaders(tables_dir):
                           capture_output=True, text=True, env=env, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert f"|{leader[1]}" in done.stdout.replace(" ", "")
+
+
+def test_normalized_words_use_the_unicode_default_case_mapping(spark):
+    import datetime as dt
+
+    # Made-up messages for the test.
+    texts = ["ΣΑΣ Σ", "İstanbul ISTANBUL", "STRASSE Straße", "Café CAFÉ café", "\tTab\x0bVT\x0cFF\r\nEnd "]
+    rows_in = [(None, t.encode(), "notes", 0, i, dt.datetime(2026, 3, 1), 0) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(
+        rows_in, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    got = {r.word: r.word_count for r in messages.normalized_word_counts(df).collect()}
+    assert got == dict(brute.normalized_word_counts(rows_in_dicts(rows_in)))
+
+
+def rows_in_dicts(rows_in):
+    return [{"value": r[1]} for r in rows_in]
