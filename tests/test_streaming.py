@@ -195,3 +195,30 @@ def test_shuffle_partitions_apply_to_the_query_and_leave_the_session_alone(spark
     state_ops = query.lastProgress["stateOperators"]
     assert state_ops and state_ops[0]["numShufflePartitions"] == 1
     assert read_snapshot(spark, f"{work}/t").count() == 3
+
+
+def test_a_failed_batch_is_replayed_exactly_after_restart(spark):
+    folder, work = os.path.join(scratch(), "drop"), scratch()
+    for i in range(4):
+        land(folder, f"f{i}.csv", [f"K,C,Cat{i % 2},m,{i + 1},2016,1"], i)
+    failed = {"done": False}
+
+    def fail_once(table):
+        # Made-up failure for the test: the second batch's write fails the first time.
+        if table.agg(F.sum("convictions")).first()[0] == 10.0 and not failed["done"]:
+            failed["done"] = True
+            raise RuntimeError("lost the batch write")
+        return table
+
+    def run(transform=None):
+        query = crime.start_totals(spark, folder, lambda r: crime.category_totals(r, "2016", ranked=False),
+                                   f"{work}/t", f"{work}/ck", 2, "available_now", transform=transform)
+        return wait_until_done(query)
+
+    with pytest.raises(Exception):
+        run(fail_once)
+    assert failed["done"]
+    second = run()
+    assert second.recentProgress[0]["batchId"] == 1
+    final = read_snapshot(spark, f"{work}/t", 1).orderBy(*crime.category_order())
+    assert [tuple(r) for r in final.drop("batch_id").collect()] == [("Cat1", 6.0), ("Cat0", 4.0)]
