@@ -106,6 +106,13 @@ def test_word_count_normalized_matches_brute_force(spark, tables_dir):
     assert all(w == w.lower() and w for w in got)
 
 
+def test_undecodable_records_match_reference_sql(spark, tables_dir):
+    from helpers import duck, rows, same_multiset, sql_rows
+
+    got = rows(messages.undecodable_records(spark, tables_dir))
+    assert same_multiset(got, sql_rows(duck(tables_dir), messages.UNDECODABLE_RECORDS_SQL))
+
+
 def test_undecodable_records_lists_invalid_payloads(spark, tables_dir):
     want = set()
     for table in ("text_records", "person_records"):

@@ -179,3 +179,12 @@ def undecodable_records(spark: SparkSession, folder: str) -> DataFrame:
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Append listed records to a quarantine table."""
     rows.write.mode("append").parquet(path)
+
+
+# Reference SQL (DuckDB dialect): records of both topics whose payload is present but is
+# not well-formed UTF-8 (DuckDB's decode validates strictly, so TRY gives NULL for them).
+UNDECODABLE_RECORDS_SQL = """
+SELECT topic, partition, "offset", CAST(octet_length(value) AS INTEGER) AS byte_length
+FROM (SELECT * FROM text_records UNION ALL SELECT * FROM person_records)
+WHERE value IS NOT NULL AND TRY(decode(value)) IS NULL
+"""
