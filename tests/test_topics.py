@@ -1,6 +1,8 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 import brute
 from helpers import norm
 from tidewell.plans import messages, people
@@ -214,3 +216,20 @@ def test_normalized_words_use_the_unicode_default_case_mapping(spark):
 
 def rows_in_dicts(rows_in):
     return [{"value": r[1]} for r in rows_in]
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (people.person_feed, people.PERSON_FEED_SQL),
+        (people.person_feed_on_time, people.PERSON_FEED_ON_TIME_SQL),
+        (people.person_feed_deduplicated, people.PERSON_FEED_DEDUPLICATED_SQL),
+        (people.person_records_rejected, people.PERSON_RECORDS_REJECTED_SQL),
+        (people.latest_person_profiles, people.LATEST_PERSON_PROFILES_SQL),
+        (people.late_person_records, people.LATE_PERSON_RECORDS_SQL),
+    ],
+)
+def test_person_jobs_match_reference_sql(spark, tables_dir, job, sql):
+    from helpers import duck, rows, same_multiset, sql_rows
+
+    assert same_multiset(rows(job(spark, tables_dir)), sql_rows(duck(tables_dir), sql))

@@ -186,3 +186,63 @@ SELECT partition, "offset", "timestamp", high_mark FROM (
   FROM person_records
 ) WHERE "timestamp" < high_mark - INTERVAL 1 DAY
 """
+
+# Reference SQL (DuckDB dialect) for the person rows: strict UTF-8, one JSON object,
+# string fields as text and other values as compact JSON text, and the birth instant only
+# for the exact form yyyy-MM-ddTHH:mm:ss.SSS plus a +hhmm offset.
+_PERSON_FIELD_SQL = """CASE WHEN is_object THEN
+  CASE json_type(j, '$.{f}')
+    WHEN 'VARCHAR' THEN json_extract_string(j, '$.{f}')
+    WHEN 'NULL' THEN NULL
+    ELSE json_extract(j, '$.{f}')::VARCHAR END END"""
+
+PERSON_ROWS_SQL = f"""
+WITH decoded AS (
+  SELECT r.*, TRY(decode(value)) AS text FROM person_records r
+), parsed AS (
+  SELECT *, TRY(text::JSON) AS j FROM decoded
+), objects AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM parsed
+), fields AS (
+  SELECT *, {_PERSON_FIELD_SQL.format(f='firstName')} AS firstName,
+         {_PERSON_FIELD_SQL.format(f='lastName')} AS lastName,
+         {_PERSON_FIELD_SQL.format(f='birthDate')} AS birth_text
+  FROM objects
+)
+SELECT *, CASE WHEN regexp_full_match(birth_text, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}[+-]\\d{{4}}')
+               THEN TRY(strptime(birth_text, '%Y-%m-%dT%H:%M:%S.%g%z')) END AS birthDate
+FROM fields
+"""
+
+PERSON_FEED_SQL = f"SELECT firstName, lastName, birthDate FROM ({PERSON_ROWS_SQL})"
+
+PERSON_FEED_ON_TIME_SQL = f"""
+SELECT partition, "offset", firstName, lastName, birthDate FROM (
+  SELECT *, max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+  FROM ({PERSON_ROWS_SQL})
+) WHERE high_mark IS NULL OR NOT ("timestamp" < high_mark - INTERVAL 1 DAY)
+"""
+
+PERSON_FEED_DEDUPLICATED_SQL = f"""
+SELECT partition, "offset", firstName, lastName, birthDate FROM ({PERSON_ROWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY partition, key, value, "timestamp" ORDER BY "offset") = 1
+"""
+
+PERSON_RECORDS_REJECTED_SQL = f"""
+SELECT partition, "offset", reason FROM (
+  SELECT partition, "offset",
+         CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'no_payload'
+              WHEN NOT is_object THEN 'not_object'
+              WHEN firstName IS NULL OR lastName IS NULL THEN 'missing_name'
+              WHEN birthDate IS NULL THEN 'bad_birth_date' END AS reason
+  FROM ({PERSON_ROWS_SQL})
+) WHERE reason IS NOT NULL
+"""
+
+LATEST_PERSON_PROFILES_SQL = f"""
+SELECT decode(key) AS key, partition, "offset", firstName, lastName, birthDate FROM (
+  SELECT * FROM ({PERSON_ROWS_SQL}) WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY partition DESC, "offset" DESC) = 1
+) WHERE value IS NOT NULL
+"""
