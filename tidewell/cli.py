@@ -79,6 +79,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     p.add_argument("--max-files", type=int, help="new files per micro-batch")
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
     streaming("message-feed", "text topic payloads as text", topic=True)
+    streaming("message-archive", "text topic records with envelope ids, landed once each", topic=True)
     p = streaming("word-count", "running word count of the text topic", topic=True)
     p.add_argument("--update", action="store_true", help="write only changed words per batch")
     streaming("person-feed", "typed person rows from the person topic", topic=True)
@@ -122,6 +123,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
                                  args.max_files or 2, _trigger(args), console=args.console)
     elif args.job == "message-feed":
         query = _output(messages.message_values(_topic(spark, args)), args, APPEND)
+    elif args.job == "message-archive":
+        query = _output(messages.archive_rows(_topic(spark, args)), args, APPEND)
     elif args.job == "word-count":
         mode = UPDATE if args.update else COMPLETE
         query = _output(messages.word_counts(_topic(spark, args)), args, mode)

@@ -125,6 +125,17 @@ def start_top_words(
     return start_stream(top, COMPLETE, "console", checkpoint, trigger, num_rows=int(k), truncate=False)
 
 
+def start_message_archive(
+    records: DataFrame, path: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Land every record with its envelope ids and decoded key and payload in a table.
+
+    The checkpointed Parquet sink commits each micro-batch once, so after any number of
+    restarts the table holds each (topic, partition, offset) exactly once.
+    """
+    return start_stream(archive_rows(records), APPEND, "parquet", checkpoint, trigger, path=path)
+
+
 def start_word_count_changes(
     records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
