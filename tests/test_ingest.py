@@ -31,9 +31,10 @@ def test_partition_report_on_made_up_records(spark):
         (b"k", b"a", "t", 0, 3, base, 0),                      # re-sent copy, after a gap
         (None, b"", "t", 0, 4, base - dt.timedelta(days=2), 0),  # late, empty payload
         (None, None, "t", 1, 7, base, 0),
+        (None, b"\xff", "t", 1, 8, base, 0),                    # undecodable payload
     ]
     df = spark.createDataFrame(
         rows_in, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
     )
     got = sorted(tuple(r) for r in ingest.partition_report(df).collect())
-    assert got == [("t", 0, 3, 0, 4, 2, 1, 1, 1, 1), ("t", 1, 1, 7, 7, 0, 0, 0, 1, 1)]
+    assert got == [("t", 0, 3, 0, 4, 2, 1, 1, 1, 1, 0), ("t", 1, 2, 7, 8, 0, 0, 0, 2, 1, 1)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions import is_utf8
 from tidewell.operators import first_delivery, late_records
 from tidewell.plans.crime import resent_files, with_reject_reason
 from tidewell.sources import tables
@@ -44,8 +45,8 @@ def drop_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_report(records: DataFrame, delay: str = "1 day") -> DataFrame:
     """Per topic partition: record count, offset range and gaps, late records (more
-    than ``delay`` behind the partition's high mark), re-sent copies, NULL keys and
-    NULL or empty payloads."""
+    than ``delay`` behind the partition's high mark), re-sent copies, NULL keys, NULL or
+    empty payloads and payloads that are not valid UTF-8."""
     keys = ["topic", "partition"]
     base = records.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
@@ -53,6 +54,7 @@ def partition_report(records: DataFrame, delay: str = "1 day") -> DataFrame:
         F.max("offset").alias("last_offset"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
         F.count(F.when(F.col("value").isNull() | (F.octet_length("value") == 0), 1)).alias("empty_values"),
+        F.count(F.when(F.col("value").isNotNull() & ~is_utf8("value"), 1)).alias("undecodable_values"),
     )
     late = (
         late_records(records.select(*keys, "offset", "timestamp"), delay, group=keys)
@@ -78,6 +80,7 @@ def partition_report(records: DataFrame, delay: str = "1 day") -> DataFrame:
             (F.col("records") - F.col("_tw_firsts")).alias("resent_copies"),
             "null_keys",
             "empty_values",
+            "undecodable_values",
         )
     )
 
@@ -148,7 +151,8 @@ SELECT r.topic, r.partition, count(*) AS records, min("offset") AS first_offset,
        any_value(l.late_records) AS late_records,
        count(*) - any_value(f.n) AS resent_copies,
        count(*) FILTER (WHERE key IS NULL) AS null_keys,
-       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND TRY(decode(value)) IS NULL) AS undecodable_values
 FROM records r JOIN late l USING (topic, partition) JOIN firsts f USING (topic, partition)
 GROUP BY r.topic, r.partition
 """
