@@ -222,3 +222,16 @@ def test_a_failed_batch_is_replayed_exactly_after_restart(spark):
     assert second.recentProgress[0]["batchId"] == 1
     final = read_snapshot(spark, f"{work}/t", 1).orderBy(*crime.category_order())
     assert [tuple(r) for r in final.drop("batch_id").collect()] == [("Cat1", 6.0), ("Cat0", 4.0)]
+
+
+def test_progress_summary_reports_batches_rows_and_state(spark):
+    from tidewell.streaming import progress_summary
+
+    folder = os.path.join(scratch(), "drop")
+    for i in range(3):
+        land(folder, f"f{i}.csv", [f"K,C{j},Cat,m,1,2016,1" for j in range(i + 2)], i)
+    work = scratch()
+    query = wait_until_done(crime.start_totals(spark, folder, lambda r: crime.city_totals(r, "2016", ranked=False),
+                                               f"{work}/t", f"{work}/ck", 1, "available_now"))
+    summary = progress_summary(query)
+    assert summary["batches"] == 3 and summary["input_rows"] == 9 and summary["state_rows"] == 4

@@ -6,6 +6,7 @@ from tidewell.streaming.sinks import (
     UPDATE,
     console_sink,
     last_batch_id,
+    progress_summary,
     read_latest,
     read_snapshot,
     read_written,
@@ -22,6 +23,7 @@ __all__ = [
     "UPDATE",
     "console_sink",
     "last_batch_id",
+    "progress_summary",
     "read_latest",
     "read_snapshot",
     "read_written",

@@ -209,3 +209,24 @@ def run_complete(df: DataFrame, work_dir: str) -> DataFrame:
     wait_until_done(query)
     table = read_snapshot(df.sparkSession, f"{work_dir}/tables", last_batch_id(query), df.schema)
     return table.drop("batch_id")
+
+
+def progress_summary(query: StreamingQuery) -> dict:
+    """What a finished run did, from its recent progress reports.
+
+    Micro-batches run, input rows (as the source reports them: after any filter pushed
+    into the scan), total trigger time, input rows per second over that time, and the
+    state rows held after the last batch.
+    """
+    reports = list(query.recentProgress)
+    rows = sum(int(p.get("numInputRows", 0)) for p in reports)
+    millis = sum(int(p["durationMs"].get("triggerExecution", 0)) for p in reports)
+    last = query.lastProgress or {}
+    state_rows = sum(int(op.get("numRowsTotal", 0)) for op in last.get("stateOperators", []))
+    return {
+        "batches": len({int(p["batchId"]) for p in reports}),
+        "input_rows": rows,
+        "trigger_ms": millis,
+        "rows_per_sec": round(rows * 1000.0 / millis, 1) if millis else None,
+        "state_rows": state_rows,
+    }
