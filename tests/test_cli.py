@@ -45,3 +45,32 @@ def test_clean_totals_command(spark, tmp_path):
     run(["clean-totals", landed, "--work", work, "--checkpoint", str(tmp_path / "ck"), "--once"], spark)
     got = [tuple(r) for r in clean.read_clean_totals(spark, work).collect()]
     assert got == batch_result(spark) == [(None, 5.0), ("Dog", 5.0), ("Cat", 2.0)]
+
+
+def test_topic_commands_over_an_archive(spark, data_root, tmp_path):
+    from collections import Counter
+
+    from tidewell.plans import messages, people
+    from tidewell.sources import tables
+
+    source = os.path.join(data_root, "sf0.001")
+    text_archive, person_archive = str(tmp_path / "notes"), str(tmp_path / "people")
+    tables.text_records(spark, source).write.parquet(text_archive)
+    tables.person_records(spark, source).write.parquet(person_archive)
+    texts, persons = tables.text_records(spark, source), tables.person_records(spark, source)
+
+    def go(job, archive, *extra):
+        out, ck = str(tmp_path / job / "out"), str(tmp_path / job / "ck")
+        run([job, "--archive", archive, "--checkpoint", ck, "--out", out, "--once", *extra], spark)
+        return out
+
+    assert spark.read.parquet(go("message-feed", text_archive)).count() == texts.count()
+    assert spark.read.parquet(go("message-archive", text_archive)).count() == texts.count()
+    got = {r.word: r.word_count for r in read_latest(spark, go("word-count", text_archive, "--update"), ["word"]).collect()}
+    assert got == {r.word: r.word_count for r in messages.word_counts(texts).collect()}
+    assert spark.read.parquet(go("undecodable", text_archive)).count() == messages.undecodable(texts).count()
+    assert spark.read.parquet(go("person-feed", person_archive)).count() == persons.count()
+    rejects = spark.read.parquet(go("person-quarantine", person_archive)).collect()
+    assert Counter(r.reason for r in rejects) == Counter(r.reason for r in people.rejected_rows(persons).collect())
+    profiles = people.read_profiles(spark, go("profiles", person_archive))
+    assert profiles.count() == people.profiles_from_changes(people.latest_changes(persons)).count()
