@@ -99,9 +99,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
         table = {
             "files": lambda: ingest.drop_file_report(spark, args.tables_dir),
             "partitions": lambda: ingest.topic_partition_report(spark, args.tables_dir),
-            "rejected-lines": lambda: crime.rejected_lines(
-                tables.named_lines(tables.drop_files(spark, args.tables_dir),
-                                   tables.crime_lines(spark, args.tables_dir))),
+            "rejected-lines": lambda: crime.rejected_lines_of(
+                tables.drop_files(spark, args.tables_dir), tables.crime_lines(spark, args.tables_dir)),
             "resent-files": lambda: crime.repeated_drop_files(spark, args.tables_dir),
             "clean-totals": lambda: crime.clean_category_totals(spark, args.tables_dir, args.year),
         }[args.which]()

@@ -19,6 +19,7 @@ from tidewell.operators.transforms import (
     rename,
     sql_over_stream,
     watermark,
+    where_present,
 )
 
 __all__ = [
@@ -42,5 +43,6 @@ __all__ = [
     "sql_over_stream",
     "top_rows",
     "watermark",
+    "where_present",
     "with_high_mark",
 ]

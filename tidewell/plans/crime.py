@@ -31,6 +31,7 @@ from tidewell.operators import (
     running_sum,
     sort_result,
     sql_over_stream,
+    where_present,
 )
 from tidewell.schemas import CRIME_FIELDS
 from tidewell.session import job_folder
@@ -207,20 +208,41 @@ def with_reject_reason(named_lines: DataFrame) -> DataFrame:
     seven, even if the extra ones are empty), ``bad_value`` (value NULL or not a
     decimal or exponent number). Fields are counted outside double quotes.
     """
-    fields = csv_field_count("line")
-    value = parse_crime_line("line")["value"]
-    reason = (
+    columns = named_lines.columns
+    return _measured(named_lines).select(*columns, _reason().alias("reason"))
+
+
+def _measured(lines: DataFrame) -> DataFrame:
+    # Count and parse once in their own projection; the rules then read the results.
+    return lines.select(
+        *lines.columns,
+        csv_field_count("line").alias("_tw_fields"),
+        parse_crime_line("line")["value"].alias("_tw_value"),
+    )
+
+
+def _reason():
+    fields = F.col("_tw_fields")
+    return (
         F.when(F.col("line") == F.lit(""), F.lit("blank"))
         .when(fields < 7, F.lit("short"))
         .when(fields > 7, F.lit("long"))
-        .when(~is_decimal_number(value), F.lit("bad_value"))
+        .when(~is_decimal_number(F.col("_tw_value")), F.lit("bad_value"))
     )
-    return named_lines.withColumn("reason", reason)
 
 
 def rejected_lines(named_lines: DataFrame) -> DataFrame:
-    """Lines that do not make a usable record, with the reason."""
-    return with_reject_reason(named_lines).where(F.col("reason").isNotNull()).select(
+    """Lines (already carrying ``file_name``) that do not make a usable record, with the reason."""
+    return where_present(_measured(named_lines), _reason(), "reason", "file_name", "line_no", "line")
+
+
+def rejected_lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rejected_lines`` for landed lines: the rules run on the lines first, and only the
+    rejected ones are joined to the file list for their names."""
+    rejected = where_present(
+        _measured(lines.select("file_id", "line_no", "line")), _reason(), "reason", "file_id", "line_no", "line"
+    )
+    return rejected.join(files.select("file_id", "file_name"), on="file_id").select(
         "file_name", "line_no", "line", "reason"
     )
 
@@ -248,8 +270,7 @@ def start_line_quarantine(
     ``lines`` is a stream of landed lines; ``files`` the (static) file list it joins to.
     The checkpointed Parquet sink writes each line once across restarts.
     """
-    rejected = rejected_lines(tables.named_lines(files, lines))
-    return start_stream(rejected, APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
+    return start_stream(rejected_lines_of(files, lines), APPEND, "parquet", checkpoint, trigger, path=quarantine_path)
 
 
 def crime_lines_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,7 +382,7 @@ def clean_category_totals(
     """
     files, lines = tables.drop_files(spark, tables_dir), tables.crime_lines(spark, tables_dir)
     quarantine = quarantine_path or f"{job_folder(spark, 'clean_category_totals')}/quarantine"
-    write_quarantine(rejected_lines(tables.named_lines(files, lines)), quarantine)
+    write_quarantine(rejected_lines_of(files, lines), quarantine)
     totals = conviction_totals(clean_records(files, lines), ["major_category"], year)
     return sort_result(totals, "convictions", tie_break=["major_category"])
 

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions import decode_utf8, parse_person
-from tidewell.operators import first_delivery, late_records, latest_by_key, on_time_records, watermark
+from tidewell.operators import (
+    first_delivery,
+    late_records,
+    latest_by_key,
+    on_time_records,
+    watermark,
+    where_present,
+)
 from tidewell.session import job_folder
 from tidewell.sources import tables
 from tidewell.sources.topics import envelope_stream
@@ -63,17 +70,16 @@ def rejected_rows(records: DataFrame) -> DataFrame:
     ``no_payload`` (value NULL or empty), ``not_object`` (not UTF-8 text of one JSON
     object), ``missing_name`` (first or last name NULL), ``bad_birth_date``.
     """
-    p = parse_person("value")
+    # Parse once in its own projection; the reason rules then read its fields.
+    parsed = records.select("partition", "offset", "value", parse_person("value").alias("_tw_person"))
+    p = F.col("_tw_person")
     reason = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("no_payload"))
         .when(~p["is_object"], F.lit("not_object"))
         .when(p["firstName"].isNull() | p["lastName"].isNull(), F.lit("missing_name"))
         .when(p["birthDate"].isNull(), F.lit("bad_birth_date"))
     )
-    return (
-        records.select("partition", "offset", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return where_present(parsed, reason, "reason", "partition", "offset")
 
 
 def latest_changes(records: DataFrame) -> DataFrame:
