@@ -155,3 +155,12 @@ def test_streamed_lateness_equals_the_batch_rule(spark, tmp_path):
     batch = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
     want = {(r.partition, r.offset) for r in on_time_records(batch).collect()}
     assert got == want and len(want) < len(rows)
+
+
+def test_decode_payload_replaces_the_column_in_place(spark):
+    from tidewell.operators import decode_payload
+
+    df = spark.createDataFrame([(1, b"a\xff"), (2, None)], "k int, value binary")
+    out = decode_payload(df)
+    assert out.columns == ["k", "value"]
+    assert [r.value for r in out.orderBy("k").collect()] == ["a\ufffd", None]

@@ -10,6 +10,7 @@ from tidewell.operators.aggregates import (
 from tidewell.operators.keyed import content_fingerprints, first_delivery, latest_by_key
 from tidewell.operators.order import drop_late_in_stream, late_records, on_time_records, with_high_mark
 from tidewell.operators.transforms import (
+    decode_payload,
     derive,
     explode_rows,
     filter_equals,
@@ -24,6 +25,7 @@ from tidewell.operators.transforms import (
 
 __all__ = [
     "content_fingerprints",
+    "decode_payload",
     "derive",
     "drop_late_in_stream",
     "explode_rows",
