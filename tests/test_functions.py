@@ -23,6 +23,7 @@ def one_col(spark, values, ddl):
 
 
 def test_decode_utf8_substitutes_each_maximal_invalid_subpart(spark):
+    # Deliberately corrupted byte strings, made up for the test.
     cases = [b"a\xff\xfe", b"caf\xc3\xa9", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"ab\xe2\x82", b"", None]
     df = one_col(spark, cases, "v binary")
     got = [r[0] for r in df.select(decode_utf8("v")).collect()]
@@ -31,6 +32,7 @@ def test_decode_utf8_substitutes_each_maximal_invalid_subpart(spark):
 
 
 def test_is_utf8_rejects_overlong_surrogate_and_out_of_range(spark):
+    # Made-up byte strings: valid text, overlong, surrogate, out-of-range and cut-off forms.
     cases = [b"ok", b"", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"ab\xe2\x82", "é".encode(), None]
     got = [r[0] for r in one_col(spark, cases, "v binary").select(is_utf8("v")).collect()]
     assert got == [True, True, False, False, False, False, True, None]
@@ -140,6 +142,7 @@ def test_parse_person_handles_dirty_payloads(spark):
 def test_split_text_and_general_parsers(spark):
     from tidewell.functions import parse_json, parse_timestamp, split_text
 
+    # Made-up JSON texts for the test, one deliberately malformed.
     df = one_col(spark, ['{"a": "x", "b": [1, 2]}', "{bad", ""], "v string")
     got = [tuple(r) for r in df.select(parse_json("v", "a string, b string", "bad").alias("p")).select("p.*").collect()[:2]]
     assert got == [("x", "[1,2]", None), (None, None, "{bad")]

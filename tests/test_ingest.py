@@ -31,7 +31,7 @@ def test_partition_report_on_made_up_records(spark):
         (b"k", b"a", "t", 0, 3, base, 0),                      # re-sent copy, after a gap
         (None, b"", "t", 0, 4, base - dt.timedelta(days=2), 0),  # late, empty payload
         (None, None, "t", 1, 7, base, 0),
-        (None, b"\xff", "t", 1, 8, base, 0),                    # undecodable payload
+        (None, b"\xff", "t", 1, 8, base, 0),                    # deliberately undecodable
     ]
     df = spark.createDataFrame(
         rows_in, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"

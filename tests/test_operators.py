@@ -160,6 +160,7 @@ def test_streamed_lateness_equals_the_batch_rule(spark, tmp_path):
 def test_decode_payload_replaces_the_column_in_place(spark):
     from tidewell.operators import decode_payload
 
+    # A made-up payload with a deliberately invalid byte.
     df = spark.createDataFrame([(1, b"a\xff"), (2, None)], "k int, value binary")
     out = decode_payload(df)
     assert out.columns == ["k", "value"]

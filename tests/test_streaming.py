@@ -100,6 +100,7 @@ def test_update_mode_changes_rebuild_the_complete_table(spark):
 
 def test_totals_do_not_depend_on_ansi_mode(spark):
     folder = os.path.join(scratch(), "drop")
+    # Made-up extract lines with deliberately malformed counts.
     land(folder, "a.csv", ["K,C,Cat,m,x,2016,1", "K,C,Cat,m, 3,2016,1", "K,C,Dog,m,n/a,2016,1", "K,C,Cat,m,1e1,2016,1"], 0)
     results = []
     for ansi in ("true", "false"):
