@@ -49,12 +49,12 @@ def test_high_mark_matches_brute_force_across_chunks(spark):
     rows = make_records()
     df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
     want = brute_high_marks(rows)
-    for chunk in (1, 7, 64, 1 << 16):
+    for chunk, block in ((1, 1), (1, 3), (7, 2), (7, 1024), (64, 4), (1 << 16, 1 << 10)):
         got = {
             (r.partition, r.offset): r.high_mark
-            for r in with_high_mark(df, chunk_size=chunk).collect()
+            for r in with_high_mark(df, chunk_size=chunk, block_size=block).collect()
         }
-        assert got == {k: v for k, v in want.items()}, chunk
+        assert got == want, (chunk, block)
 
 
 def test_late_and_on_time_split_the_records(spark):

@@ -8,9 +8,9 @@ maximum in offset order.
 One topic partition can hold a large share of all records, so the running maximum is
 never computed over a whole partition in one task. Offsets are cut into fixed-width
 chunks; because (partition, offset) is unique, a chunk holds at most ``chunk_size``
-records. The maximum of every earlier chunk comes from a small per-chunk summary, and
-only the within-chunk running maximum needs the records themselves, in bounded
-groups spread over all tasks.
+records. The maximum of every earlier chunk comes from small per-chunk and per-block
+summaries, and only the within-chunk running maximum needs the records themselves, in
+bounded groups spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_SIZE = 1 << 16
+DEFAULT_BLOCK_SIZE = 1 << 10
 
 
 def with_high_mark(
@@ -30,22 +31,40 @@ def with_high_mark(
     time: str = "timestamp",
     alias: str = "high_mark",
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``alias``: the greatest ``time`` of rows of the same ``group`` with a lower ``order``.
 
     NULL for the first row of a group. ``order`` must be unique within ``group``, which
     is one column or several (for example topic and partition).
+
+    Three levels keep every window group small: records within a chunk of
+    ``chunk_size`` offsets, chunk maxima within a block of ``block_size`` chunks, and
+    block maxima within a group (one row per ``chunk_size * block_size`` offsets).
     """
     groups = [group] if isinstance(group, str) else list(group)
-    chunk = "_tw_chunk"
+    chunk, block = "_tw_chunk", "_tw_block"
     keyed = df.withColumn(chunk, F.floor(F.col(order) / F.lit(int(chunk_size))))
 
-    per_chunk = keyed.groupBy(*groups, chunk).agg(F.max(time).alias("_tw_chunk_max"))
-    earlier_chunks = Window.partitionBy(*groups).orderBy(chunk).rowsBetween(
+    per_chunk = (
+        keyed.groupBy(*groups, chunk)
+        .agg(F.max(time).alias("_tw_chunk_max"))
+        .withColumn(block, F.floor(F.col(chunk) / F.lit(int(block_size))))
+    )
+    per_block = per_chunk.groupBy(*groups, block).agg(F.max("_tw_chunk_max").alias("_tw_block_max"))
+    earlier_blocks = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    before_block = per_block.select(
+        *groups, block, F.max("_tw_block_max").over(earlier_blocks).alias("_tw_before_block")
+    )
+    earlier_chunks = Window.partitionBy(*groups, block).orderBy(chunk).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    before_chunk = per_chunk.select(
-        *groups, chunk, F.max("_tw_chunk_max").over(earlier_chunks).alias("_tw_before_chunk")
+    before_chunk = per_chunk.join(before_block, on=[*groups, block], how="left").select(
+        *groups,
+        chunk,
+        F.greatest(
+            F.col("_tw_before_block"), F.max("_tw_chunk_max").over(earlier_chunks)
+        ).alias("_tw_before_chunk"),
     )
 
     within = Window.partitionBy(*groups, chunk).orderBy(order).rowsBetween(
