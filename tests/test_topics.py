@@ -233,3 +233,20 @@ def test_person_jobs_match_reference_sql(spark, tables_dir, job, sql):
     from helpers import duck, rows, same_multiset, sql_rows
 
     assert same_multiset(rows(job(spark, tables_dir)), sql_rows(duck(tables_dir), sql))
+
+
+def test_person_jobs_do_not_depend_on_ansi_mode(spark, tables_dir):
+    from helpers import rows
+
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append((
+                Counter(rows(people.person_records_rejected(spark, tables_dir))),
+                Counter(rows(people.person_feed_on_time(spark, tables_dir))),
+                Counter(rows(people.late_person_records(spark, tables_dir))),
+            ))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]
