@@ -6,8 +6,10 @@ line_no, line`` in which every drop file's lines sit in one landed file, so a
 micro-batch always holds whole drop files. Each batch, run through ``foreachBatch``:
 
 1. fingerprints its files (``content_fingerprints``) and compares them with the
-   fingerprint registry of all earlier batches; a file whose content first landed
-   elsewhere (earlier ``modified_at``, then smaller ``file_name``) is a candidate copy;
+   fingerprint registry of all earlier batches (a cumulative snapshot written every
+   ``compact_every`` batches plus the per-batch registries since); a file whose content
+   first landed elsewhere (earlier ``modified_at``, then smaller ``file_name``) is a
+   candidate copy;
 2. confirms candidates line by line against the first file's lines, read from the
    landed folder for just those file ids (at most one per file of the batch);
 3. appends its rejected lines to the quarantine table;
@@ -37,6 +39,10 @@ REGISTRY_DDL = (
 TOTALS_DDL = "major_category string, convictions double"
 CONTENT = ["n_lines", "n_bytes", "fp1", "fp2"]
 
+# Batches between cumulative registry snapshots: a batch reads one snapshot and fewer
+# than this many per-batch registries.
+DEFAULT_COMPACT_EVERY = 50
+
 
 def landed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed line files under ``folder`` as a stream, oldest file first."""
@@ -60,18 +66,44 @@ def _add_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
 class CleanTotalsBatch:
     """The ``foreachBatch`` step of the clean totals stream (see the module notes)."""
 
-    def __init__(self, landed_dir: str, work_dir: str, year: str = DEFAULT_YEAR):
+    def __init__(
+        self, landed_dir: str, work_dir: str, year: str = DEFAULT_YEAR, compact_every: int = DEFAULT_COMPACT_EVERY
+    ):
         self.landed_dir = landed_dir
         self.registry = f"{work_dir}/registry"
+        self.registry_base = f"{work_dir}/registry_base"
         self.quarantine = f"{work_dir}/quarantine"
         self.tables = f"{work_dir}/tables"
         self.year = year
-
-    def _earlier(self, spark: SparkSession, folder: str, ddl: str, batch_id: int) -> DataFrame:
-        stored = read_written(spark, folder, None)
-        if stored is None:
-            return spark.createDataFrame([], ddl)
-        return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+        self.compact_every = max(1, int(compact_every))
+
+    def _deltas(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        paths = [f"{self.registry}/batch_id={i}" for i in range(first, last + 1)]
+        if not paths:
+            return spark.createDataFrame([], REGISTRY_DDL)
+        return spark.read.schema(REGISTRY_DDL).parquet(*paths)
+
+    def _base_before(self, batch_id: int) -> int | None:
+        """The last batch id below ``batch_id`` after which a cumulative registry was written."""
+        if batch_id < self.compact_every:
+            return None
+        return (batch_id // self.compact_every) * self.compact_every - 1
+
+    def _known(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Fingerprints of every file of earlier batches: the last cumulative registry plus
+        the few per-batch registries written since, each read by its own path."""
+        base = self._base_before(batch_id)
+        if base is None:
+            return self._deltas(spark, 0, batch_id - 1)
+        stored = spark.read.schema(REGISTRY_DDL).parquet(f"{self.registry_base}/upto={base}")
+        return stored.unionByName(self._deltas(spark, base + 1, batch_id - 1))
+
+    def _compact(self, spark: SparkSession, prints: DataFrame, batch_id: int) -> None:
+        """After every ``compact_every`` batches, write the cumulative registry through this one."""
+        if (batch_id + 1) % self.compact_every:
+            return
+        cumulative = self._known(spark, batch_id).unionByName(prints)
+        cumulative.write.mode("overwrite").parquet(f"{self.registry_base}/upto={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's lines (with their reject reason) and file fingerprints are each
@@ -93,7 +125,7 @@ class CleanTotalsBatch:
 
     def _process(self, lines: DataFrame, prints: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        known = self._earlier(spark, self.registry, REGISTRY_DDL, batch_id).unionByName(prints)
+        known = self._known(spark, batch_id).unionByName(prints)
         firsts = known.groupBy(*CONTENT).agg(F.min(F.struct("modified_at", "file_name", "file_id")).alias("first"))
         candidates = (
             prints.join(firsts, on=CONTENT)
@@ -139,6 +171,7 @@ class CleanTotalsBatch:
         )
         _add_totals(previous, added).write.mode("overwrite").parquet(f"{self.tables}/batch_id={batch_id}")
         prints.write.mode("overwrite").parquet(f"{self.registry}/batch_id={batch_id}")
+        self._compact(spark, prints, batch_id)
 
 
 def start_clean_totals(
@@ -148,10 +181,12 @@ def start_clean_totals(
     checkpoint: str,
     year: str = DEFAULT_YEAR,
     trigger: str | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the clean totals stream over ``lines`` (a ``landed_line_stream`` of
     ``landed_dir``); tables, quarantine and registry live under ``work_dir``."""
-    return start_stream(lines, APPEND, CleanTotalsBatch(landed_dir, work_dir, year), checkpoint, trigger)
+    step = CleanTotalsBatch(landed_dir, work_dir, year, compact_every)
+    return start_stream(lines, APPEND, step, checkpoint, trigger)
 
 
 def read_clean_totals(spark: SparkSession, work_dir: str, batch_id: int | None = None) -> DataFrame:
