@@ -45,6 +45,11 @@ def _output(df: DataFrame, args, mode: str, console_rows: int = 20, truncate: bo
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
+    """Parse ``argv`` and run the job it names; streaming jobs block until they stop.
+
+    Returns the started query (``None`` for reports). ``spark`` defaults to the active
+    or a new session.
+    """
     parser = argparse.ArgumentParser(prog="tidewell", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
 
@@ -140,4 +145,5 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
 
 
 def main() -> None:
+    """Entry point of ``python -m tidewell`` and the ``tidewell`` command."""
     run()

@@ -158,10 +158,12 @@ def rank_per_batch(stored: DataFrame, order: Sequence, rank: str = "rank") -> Da
 
 
 def city_order() -> list:
+    """Largest total first, NULL totals last, ties by district ascending."""
     return order_columns("convictions", True, ["city"])
 
 
 def minor_category_order() -> list:
+    """Largest total first, NULL totals last, ties by major then minor category."""
     return order_columns("convictions", True, ["major_category", "minor_category"])
 
 
