@@ -2,7 +2,7 @@ import os
 import tempfile
 
 from tidewell.cli import run
-from tidewell.streaming import read_latest, read_snapshot
+from tidewell.streaming import read_changes, read_snapshot
 
 
 def land(folder, name, lines, second):
@@ -23,7 +23,7 @@ def test_totals_command_runs_a_job_to_the_end(spark):
     got = sorted(tuple(r) for r in read_snapshot(spark, f"{root}/out").drop("batch_id").collect())
     assert got == [("Cat0", 4.0), ("Cat1", 2.0)]
     run(["totals", drop, "--by", "area", "--checkpoint", f"{root}/ck2", "--out", f"{root}/out2", "--update", "--once"], spark)
-    assert [tuple(r) for r in read_latest(spark, f"{root}/out2", ["city_code"]).collect()] == [("K", 6.0, 3)]
+    assert [tuple(r) for r in read_changes(spark, f"{root}/out2", ["city_code"]).collect()] == [("K", 6.0, 3)]
 
 
 def test_report_command_writes_a_table(spark, data_root):
@@ -66,7 +66,7 @@ def test_topic_commands_over_an_archive(spark, data_root, tmp_path):
 
     assert spark.read.parquet(go("message-feed", text_archive)).count() == texts.count()
     assert spark.read.parquet(go("message-archive", text_archive)).count() == texts.count()
-    got = {r.word: r.word_count for r in read_latest(spark, go("word-count", text_archive, "--update"), ["word"]).collect()}
+    got = {r.word: r.word_count for r in read_changes(spark, go("word-count", text_archive, "--update"), ["word"]).collect()}
     assert got == {r.word: r.word_count for r in messages.word_counts(texts).collect()}
     assert spark.read.parquet(go("undecodable", text_archive)).count() == messages.undecodable(texts).count()
     assert spark.read.parquet(go("person-feed", person_archive)).count() == persons.count()

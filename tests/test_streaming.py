@@ -14,7 +14,8 @@ from tidewell.streaming import (
     APPEND,
     COMPLETE,
     UPDATE,
-    read_latest,
+    last_batch_id,
+    read_changes,
     read_snapshot,
     snapshots,
     start_stream,
@@ -92,9 +93,10 @@ def test_update_mode_changes_rebuild_the_complete_table(spark):
         spark, folder, crime.city_category_year, f"{work}/changes", f"{work}/ck", 2, "available_now", mode=UPDATE
     )
     wait_until_done(query)
-    changed = rows(read_latest(spark, f"{work}/changes", ["city", "major_category", "year"]))
+    changed = rows(read_changes(spark, f"{work}/changes", ["city", "major_category", "year"], last_batch_id(query)))
     assert same_multiset(changed, complete)
-    per_batch = spark.read.parquet(f"{work}/changes").groupBy("batch_id").count().collect()
+    assert same_multiset(rows(read_changes(spark, f"{work}/changes", ["city", "major_category", "year"])), complete)
+    per_batch = spark.read.parquet(f"{work}/changes/changes").groupBy("batch_id").count().collect()
     assert len(per_batch) == 3
 
 
@@ -236,3 +238,19 @@ def test_progress_summary_reports_batches_rows_and_state(spark):
                                                f"{work}/t", f"{work}/ck", 1, "available_now"))
     summary = progress_summary(query)
     assert summary["batches"] == 3 and summary["input_rows"] == 9 and summary["state_rows"] == 4
+
+
+@pytest.mark.parametrize("every", [1, 2, 3])
+def test_change_log_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path, every):
+    from tidewell.streaming import change_log
+
+    folder = str(tmp_path / "log")
+    write = change_log(folder, ["k"], compact_every=every)
+    # Made-up change batches for the test: a key changes, another appears, one changes back.
+    batches = [[("a", 1.0), ("b", None)], [("a", 2.0)], [("c", 5.0), ("b", 3.0)], [], [("a", 1.0)]]
+    for batch_id, rows_in in enumerate(batches):
+        write(spark.createDataFrame(rows_in, "k string, v double"), batch_id)
+    want = {("a", 1.0), ("b", 3.0), ("c", 5.0)}
+    assert {tuple(r) for r in read_changes(spark, folder, ["k"], 4, compact_every=every).collect()} == want
+    assert {tuple(r) for r in read_changes(spark, folder, ["k"], compact_every=every).collect()} == want
+    assert {tuple(r) for r in read_changes(spark, folder, ["k"], 1, compact_every=every).collect()} == {("a", 2.0), ("b", None)}

@@ -166,11 +166,13 @@ def test_word_count_golden_batches_and_restart(spark, tmp_path):
 
 
 def test_word_count_changes_rebuild_the_full_count(spark, tables_dir, tmp_path):
-    from tidewell.streaming import read_latest, wait_until_done
+    from tidewell.streaming import last_batch_id, read_changes, wait_until_done
 
     changes, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
-    wait_until_done(messages.start_word_count_changes(messages.text_stream(spark, tables_dir), changes, ck, "available_now"))
-    got = {r.word: r.word_count for r in read_latest(spark, changes, ["word"]).collect()}
+    query = wait_until_done(
+        messages.start_word_count_changes(messages.text_stream(spark, tables_dir), changes, ck, "available_now")
+    )
+    got = {r.word: r.word_count for r in read_changes(spark, changes, ["word"], last_batch_id(query)).collect()}
     assert got == dict(brute.word_counts(brute.records(tables_dir, "text_records")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans import clean, crime, ingest, messages, people
 from tidewell.sources import envelope_stream, kafka_stream, tables
-from tidewell.streaming import APPEND, COMPLETE, UPDATE, snapshots, start_stream
+from tidewell.streaming import APPEND, COMPLETE, UPDATE, change_log, snapshots, start_stream
 
 TOTALS = {
     "category": lambda year: (lambda r: crime.category_totals(r, year, ranked=False)),
@@ -36,11 +36,13 @@ def _trigger(args):
     return "available_now" if args.once else None
 
 
-def _output(df: DataFrame, args, mode: str, console_rows: int = 20, truncate: bool = True):
+def _output(df: DataFrame, args, mode: str, console_rows: int = 20, truncate: bool = True, keys=None):
     if args.console:
         return start_stream(df, mode, "console", args.checkpoint, _trigger(args), num_rows=console_rows, truncate=truncate)
     if mode == APPEND:
         return start_stream(df, mode, "parquet", args.checkpoint, _trigger(args), path=args.out)
+    if mode == UPDATE:
+        return start_stream(df, mode, change_log(args.out, keys), args.checkpoint, _trigger(args))
     return start_stream(df, mode, snapshots(args.out), args.checkpoint, _trigger(args))
 
 
@@ -131,11 +133,11 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
         query = _output(messages.archive_rows(_topic(spark, args)), args, APPEND)
     elif args.job == "word-count":
         mode = UPDATE if args.update else COMPLETE
-        query = _output(messages.word_counts(_topic(spark, args)), args, mode)
+        query = _output(messages.word_counts(_topic(spark, args)), args, mode, keys=["word"])
     elif args.job == "person-feed":
         query = _output(people.person_feed_rows(_topic(spark, args), "partition", "offset"), args, APPEND, 30, False)
     elif args.job == "profiles":
-        query = _output(people.latest_changes(_topic(spark, args)), args, UPDATE)
+        query = _output(people.latest_changes(_topic(spark, args)), args, UPDATE, keys=["key"])
     elif args.job == "person-quarantine":
         query = _output(people.rejected_rows(_topic(spark, args)), args, APPEND)
     else:

@@ -40,6 +40,8 @@ from tidewell.sources.files import csv_stream, file_name_column
 from tidewell.streaming import (
     APPEND,
     COMPLETE,
+    UPDATE,
+    change_log,
     last_batch_id,
     read_snapshot,
     read_written,
@@ -50,6 +52,9 @@ from tidewell.streaming import (
 
 DEFAULT_YEAR = "2016"
 
+# Value columns of the running totals; every other column of a totals table is a key.
+TOTAL_COLUMNS = ("convictions", "records")
+
 # Shuffle (and state) partitions for running tables over a small key domain (the
 # categories or districts of one year, the files of one micro-batch): enough for
 # parallel commits, few enough that each micro-batch does not pay for many near-empty
@@ -430,8 +435,9 @@ def start_totals(
     In complete mode (the default) the whole table is written to
     ``out_dir/batch_id=<n>`` after every batch (or shown on the console with
     ``console_rows`` rows, untruncated). With ``mode="update"`` each batch writes only
-    the keys it changed, and ``tidewell.streaming.read_latest`` rebuilds the table;
-    that keeps the per-batch cost of a large key set proportional to its changes.
+    the keys it changed to a change log under ``out_dir``, and
+    ``tidewell.streaming.read_changes`` rebuilds the table; that keeps the per-batch cost
+    of a large key set proportional to its changes.
     """
     table = totals(csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger))
     if console_rows is not None:
@@ -439,9 +445,12 @@ def start_totals(
             table, mode, "console", checkpoint, trigger, num_rows=console_rows, truncate=False,
             shuffle_partitions=shuffle_partitions,
         )
-    return start_stream(
-        table, mode, snapshots(out_dir, transform), checkpoint, trigger, shuffle_partitions=shuffle_partitions
-    )
+    if mode == UPDATE:
+        keys = [c for c in table.columns if c not in TOTAL_COLUMNS]
+        sink = change_log(out_dir, keys)
+    else:
+        sink = snapshots(out_dir, transform)
+    return start_stream(table, mode, sink, checkpoint, trigger, shuffle_partitions=shuffle_partitions)
 
 
 def run_totals(

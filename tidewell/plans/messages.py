@@ -19,6 +19,7 @@ from tidewell.streaming import (
     APPEND,
     COMPLETE,
     UPDATE,
+    change_log,
     run_append,
     run_complete,
     snapshots,
@@ -142,9 +143,9 @@ def start_word_count_changes(
     """Keep the running word count, writing only the counts each batch changed.
 
     For a vocabulary too large to rewrite after every batch. The current table is
-    ``tidewell.streaming.read_latest(spark, changes_dir, ["word"])``.
+    ``tidewell.streaming.read_changes(spark, changes_dir, ["word"])``.
     """
-    return start_stream(word_counts(records), UPDATE, snapshots(changes_dir), checkpoint, trigger)
+    return start_stream(word_counts(records), UPDATE, change_log(changes_dir, ["word"]), checkpoint, trigger)
 
 
 def message_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,16 @@ from tidewell.operators import (
 from tidewell.session import job_folder
 from tidewell.sources import tables
 from tidewell.sources.topics import envelope_stream
-from tidewell.streaming import APPEND, UPDATE, run_append, snapshots, start_stream, wait_until_done
+from tidewell.streaming import (
+    APPEND,
+    UPDATE,
+    change_log,
+    last_batch_id,
+    read_changes,
+    run_append,
+    start_stream,
+    wait_until_done,
+)
 
 PERSON_TOPIC_FILE = "person_records.parquet"
 PERSON_COLUMNS = ("firstName", "lastName", "birthDate")
@@ -125,13 +134,13 @@ def start_person_feed(
 def start_profile_merge(
     records: DataFrame, changes_dir: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch's changed keys into the profile change table under ``changes_dir``."""
-    return start_stream(latest_changes(records), UPDATE, snapshots(changes_dir), checkpoint, trigger)
+    """Merge each batch's changed keys into the profile change log under ``changes_dir``."""
+    return start_stream(latest_changes(records), UPDATE, change_log(changes_dir, ["key"]), checkpoint, trigger)
 
 
-def read_profiles(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current profiles from the change table written by ``start_profile_merge``."""
-    return profiles_from_changes(spark.read.parquet(changes_dir).drop("batch_id"))
+def read_profiles(spark: SparkSession, changes_dir: str, last_batch_id: int | None = None) -> DataFrame:
+    """The current profiles from the change log written by ``start_profile_merge``."""
+    return profiles_from_changes(read_changes(spark, changes_dir, ["key"], last_batch_id))
 
 
 def person_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +188,7 @@ def latest_person_profiles(spark: SparkSession, folder: str) -> DataFrame:
         person_stream(spark, folder), f"{work}/changes", f"{work}/checkpoint", "available_now"
     )
     wait_until_done(query)
-    return read_profiles(spark, f"{work}/changes")
+    return read_profiles(spark, f"{work}/changes", last_batch_id(query))
 
 
 # Reference SQL (DuckDB dialect): records more than a day behind their partition's

@@ -4,9 +4,11 @@ from tidewell.streaming.sinks import (
     APPEND,
     COMPLETE,
     UPDATE,
+    change_log,
     console_sink,
     last_batch_id,
     progress_summary,
+    read_changes,
     read_latest,
     read_snapshot,
     read_written,
@@ -21,9 +23,11 @@ __all__ = [
     "APPEND",
     "COMPLETE",
     "UPDATE",
+    "change_log",
     "console_sink",
     "last_batch_id",
     "progress_summary",
+    "read_changes",
     "read_latest",
     "read_snapshot",
     "read_written",

@@ -13,8 +13,9 @@ Sinks:
 
 A complete-mode table is rewritten whole after every batch, so its cost per batch
 grows with the number of keys. For large key sets run the aggregate in update mode
-with the same ``snapshots`` sink: each batch then writes only the keys it changed,
-and ``read_latest`` rebuilds the current table (the newest row of every key).
+with a ``change_log``: each batch writes only the keys it changed, a compacted base is
+written every so many batches, and ``read_changes`` rebuilds the current table (the
+newest row of every key) from one base and the few change folders since.
 """
 
 from __future__ import annotations
@@ -230,3 +231,87 @@ def progress_summary(query: StreamingQuery) -> dict:
         "rows_per_sec": round(rows * 1000.0 / millis, 1) if millis else None,
         "state_rows": state_rows,
     }
+
+
+DEFAULT_COMPACT_EVERY = 50
+_BATCH = "_tw_batch"
+
+
+def _base_at_or_before(batch_id: int, every: int) -> int | None:
+    """The last batch id <= ``batch_id`` after which a cumulative table is written."""
+    base = ((batch_id + 1) // every) * every - 1
+    return base if base >= 0 else None
+
+
+def _latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != _BATCH]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, _BATCH), F.col(_BATCH)).alias("_tw_row")
+    )
+    return latest.select(*keys, *[F.col("_tw_row")[c].alias(c) for c in [*values, _BATCH]])
+
+
+def _through(spark: SparkSession, folder: str, keys: list[str], base: int | None, batch_id: int,
+             schema: StructType) -> DataFrame:
+    """Newest row of every key over batches 0..``batch_id`` (with its batch in ``_tw_batch``),
+    from the cumulative table written after batch ``base`` and the changes since."""
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{folder}/base/upto={base}"))
+    first = 0 if base is None else base + 1
+    paths = [f"{folder}/changes/batch_id={i}" for i in range(first, batch_id + 1)]
+    if paths:
+        parts.append(spark.read.schema(schema).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return _latest_rows(rows, keys)
+
+
+def change_log(folder: str, keys: list[str], compact_every: int = DEFAULT_COMPACT_EVERY) -> BatchFunction:
+    """``foreachBatch`` function for update-mode aggregates: a change log with compaction.
+
+    Each batch's changed rows go to ``folder/changes/batch_id=<n>`` tagged with their
+    batch; after every ``compact_every`` batches the newest row of every key is written
+    to ``folder/base/upto=<n>``. ``read_changes`` then reads one base and fewer than
+    ``compact_every`` change folders, however long the stream has run. Replayed batches
+    rewrite their own folders.
+    """
+    every = max(1, int(compact_every))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn(_BATCH, F.lit(int(batch_id)).cast("bigint"))
+        tagged.write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % every == 0:
+            base = _base_at_or_before(batch_id - 1, every) if batch_id > 0 else None
+            current = _through(batch.sparkSession, folder, list(keys), base, batch_id, tagged.schema)
+            current.write.mode("overwrite").parquet(f"{folder}/base/upto={batch_id}")
+
+    return write
+
+
+def read_changes(
+    spark: SparkSession,
+    folder: str,
+    keys: list[str],
+    last_batch_id: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+) -> DataFrame:
+    """The current table from a ``change_log``: the newest row of every key.
+
+    With the query's ``last_batch_id`` only the last base and the changes since are
+    read, by path; without it the change folders are listed to find the last batch.
+    """
+    if last_batch_id is None:
+        listed = read_written(spark, f"{folder}/changes", None)
+        if listed is None:
+            raise ValueError(f"no changes under {folder}")
+        last_batch_id = listed.agg(F.max(_BATCH)).first()[0]
+        schema = listed.drop("batch_id").schema
+    else:
+        schema = spark.read.parquet(f"{folder}/changes/batch_id={int(last_batch_id)}").schema
+    last = int(last_batch_id)
+    base = _base_at_or_before(last, max(1, int(compact_every)))
+    return _through(spark, folder, list(keys), base, last, schema).drop(_BATCH)
