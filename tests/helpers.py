@@ -42,3 +42,14 @@ def sql_rows(con, sql):
 
 def same_multiset(got, want):
     return Counter(got) == Counter(want)
+
+
+def plan_text(df, mode="extended"):
+    """The text ``DataFrame.explain`` prints for ``df``."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()

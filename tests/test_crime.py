@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from helpers import duck, rows, same_multiset, sql_rows
+from helpers import duck, plan_text, rows, same_multiset, sql_rows
 from tidewell.plans import crime
 from tidewell.sources import tables
 from tidewell.sources.files import csv_stream, csv_table
@@ -142,7 +142,7 @@ def test_filter_reaches_the_scan(spark):
     folder = drop_dir()
     land(folder, "a.csv", ["K,C,c,d,1,2016,1"], 0)
     plan = crime.conviction_totals(csv_stream(spark, folder), ["city"], "2016")
-    text = plan._jdf.queryExecution().toString()
+    text = plan_text(plan)
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     static = crime.conviction_totals(csv_table(spark, folder), ["city"], "2016")
-    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2016)]" in static._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2016)]" in plan_text(static)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from helpers import plan_text
+
 from tidewell.plans import crime, ingest, messages, people
 from tidewell.sources import tables
 
@@ -34,13 +36,13 @@ def plans(spark, folder):
 
 def test_no_job_runs_python(spark, data_root):
     for name, df in plans(spark, f"{data_root}/sf0.001").items():
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(df)
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
 @pytest.mark.parametrize("column", ["key", "value"])
 def test_scans_read_only_the_columns_they_need(spark, data_root, column):
     persons = tables.person_records(spark, f"{data_root}/sf0.001")
-    plan = people.late_rows(persons)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(people.late_rows(persons))
     assert "ReadSchema: struct<partition:int,offset:bigint,timestamp:timestamp>" in plan
     assert f"{column}:binary" not in plan
