@@ -254,3 +254,20 @@ def test_change_log_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path
     assert {tuple(r) for r in read_changes(spark, folder, ["k"], 4, compact_every=every).collect()} == want
     assert {tuple(r) for r in read_changes(spark, folder, ["k"], compact_every=every).collect()} == want
     assert {tuple(r) for r in read_changes(spark, folder, ["k"], 1, compact_every=every).collect()} == {("a", 2.0), ("b", None)}
+
+
+def test_an_idle_restart_reports_no_batch_and_reads_still_work(spark, tmp_path):
+    topic, changes, ck = str(tmp_path / "topic"), str(tmp_path / "changes"), str(tmp_path / "ck")
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    # A made-up person record for the test.
+    row = (b"person-1", b'{"firstName": "A", "lastName": "B"}', "p", 0, 1, dt.datetime(2026, 3, 1), 0)
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(topic)
+
+    def run():
+        return wait_until_done(people.start_profile_merge(envelope_stream(spark, topic), changes, ck, "available_now"))
+
+    assert last_batch_id(run()) == 0
+    idle = run()
+    assert last_batch_id(idle) is None
+    assert [r.key for r in people.read_profiles(spark, changes, last_batch_id(idle)).collect()] == ["person-1"]
+    assert [r.key for r in people.read_profiles(spark, changes, 1).collect()] == ["person-1"]

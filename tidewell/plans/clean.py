@@ -10,13 +10,17 @@ micro-batch always holds whole drop files. Each batch, run through ``foreachBatc
    ``compact_every`` batches plus the per-batch registries since); a file whose content
    first landed elsewhere (earlier ``modified_at``, then smaller ``file_name``) is a
    candidate copy;
-2. confirms candidates line by line against the first file's lines, read from the
-   landed folder for just those file ids (at most one per file of the batch);
+2. confirms candidates line by line against the first file's lines, read again from
+   the first files' own landed files (their paths are in the registry; a semi-join with
+   the whole landed folder when there are very many);
 3. appends its rejected lines to the quarantine table;
 4. adds the totals of its accepted lines of new files to the previous batch's table.
 
 Every output is written under ``batch_id=<n>`` and reads only earlier batches, so a
-batch replayed after a failure rewrites exactly what it wrote before.
+batch replayed after a failure rewrites exactly what it wrote before. Files must land
+in drop order (a file's landed file no older than those of files dropped before it), as
+a drop directory does: a copy is recognised when its original landed in the same or an
+earlier micro-batch.
 """
 
 from __future__ import annotations
@@ -33,9 +37,13 @@ from tidewell.streaming import APPEND, read_written, start_stream, wait_until_do
 
 LANDED_LINES_DDL = "file_id bigint, file_name string, modified_at timestamp, line_no int, line string"
 REGISTRY_DDL = (
-    "file_id bigint, file_name string, modified_at timestamp, n_lines bigint, n_bytes bigint, "
-    "fp1 decimal(38,0), fp2 decimal(38,0)"
+    "file_id bigint, file_name string, modified_at timestamp, landed_path string, n_lines bigint, "
+    "n_bytes bigint, fp1 decimal(38,0), fp2 decimal(38,0)"
 )
+
+# Up to this many first files are confirmed by reading their own landed files; beyond it,
+# by a semi-join with the whole landed folder.
+CONFIRM_BY_PATH_LIMIT = 1000
 TOTALS_DDL = "major_category string, convictions double"
 CONTENT = ["n_lines", "n_bytes", "fp1", "fp2"]
 
@@ -45,11 +53,16 @@ DEFAULT_COMPACT_EVERY = 50
 
 
 def landed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed line files under ``folder`` as a stream, oldest file first."""
+    """Landed line files under ``folder`` as a stream, oldest file first.
+
+    Rows carry ``landed_path``, the landed file they came from, so a later batch can
+    read one drop file's lines again without scanning the folder.
+    """
     reader = spark.readStream.schema(LANDED_LINES_DDL)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    frame = reader.parquet(folder)
+    return frame.select(*[F.col(c) for c in frame.columns], F.col("_metadata.file_path").alias("landed_path"))
 
 
 def _add_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -109,14 +122,16 @@ class CleanTotalsBatch:
         # The batch's lines (with their reject reason) and file fingerprints are each
         # used by several writes below; keep them instead of re-reading the batch.
         lines = with_reject_reason(
-            batch.select("file_id", "file_name", "modified_at", "line_no", "line")
+            batch.select("file_id", "file_name", "modified_at", "line_no", "line", "landed_path")
         ).persist()
         prints = content_fingerprints(lines).join(
             lines.groupBy("file_id").agg(
-                F.max("file_name").alias("file_name"), F.max("modified_at").alias("modified_at")
+                F.max("file_name").alias("file_name"),
+                F.max("modified_at").alias("modified_at"),
+                F.max("landed_path").alias("landed_path"),
             ),
             on="file_id",
-        ).select("file_id", "file_name", "modified_at", *CONTENT).persist()
+        ).select("file_id", "file_name", "modified_at", "landed_path", *CONTENT).persist()
         try:
             self._process(lines, prints, batch_id)
         finally:
@@ -126,22 +141,31 @@ class CleanTotalsBatch:
     def _process(self, lines: DataFrame, prints: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         known = self._known(spark, batch_id).unionByName(prints)
-        firsts = known.groupBy(*CONTENT).agg(F.min(F.struct("modified_at", "file_name", "file_id")).alias("first"))
+        firsts = known.groupBy(*CONTENT).agg(
+            F.min(F.struct("modified_at", "file_name", "file_id", "landed_path")).alias("first")
+        )
         candidates = (
             prints.join(firsts, on=CONTENT)
             .where(F.col("file_id") != F.col("first.file_id"))
-            .select("file_id", "n_lines", F.col("first.file_id").alias("first_file_id"))
+            .select(
+                "file_id",
+                "n_lines",
+                F.col("first.file_id").alias("first_file_id"),
+                F.col("first.landed_path").alias("first_path"),
+            )
+            .persist()
         )
-        # At most one first file per file of this batch: a bounded list of ids.
-        first_ids = [r[0] for r in candidates.select("first_file_id").distinct().collect()]
+        # The landed files of the first files, when few: only those are read again.
+        paths = [r[0] for r in candidates.select("first_path").distinct().limit(CONFIRM_BY_PATH_LIMIT + 1).collect()]
         resent = spark.createDataFrame([], "file_id bigint")
-        if first_ids:
-            first_lines = (
-                spark.read.schema(LANDED_LINES_DDL)
-                .parquet(self.landed_dir)
-                .where(F.col("file_id").isin(first_ids))
-                .select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
-            )
+        if paths:
+            if len(paths) <= CONFIRM_BY_PATH_LIMIT:
+                landed = spark.read.schema(LANDED_LINES_DDL).parquet(*paths)
+            else:
+                landed = spark.read.schema(LANDED_LINES_DDL).parquet(self.landed_dir)
+            first_lines = landed.join(
+                candidates.select(F.col("first_file_id").alias("file_id")).distinct(), on="file_id", how="left_semi"
+            ).select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
             same = (
                 lines.join(candidates.select("file_id", "first_file_id"), on="file_id")
                 .join(first_lines, on=["first_file_id", "line_no"])
@@ -172,6 +196,7 @@ class CleanTotalsBatch:
         _add_totals(previous, added).write.mode("overwrite").parquet(f"{self.tables}/batch_id={batch_id}")
         prints.write.mode("overwrite").parquet(f"{self.registry}/batch_id={batch_id}")
         self._compact(spark, prints, batch_id)
+        candidates.unpersist()
 
 
 def start_clean_totals(

@@ -526,9 +526,11 @@ def file_admissions(
     The CSV records alone would miss a file that yields no record (only blank lines),
     so the same directory is also read as a binary-file stream, of which only the file
     name is selected (the file contents are never read). A file of zero bytes gives
-    no row from any file source and stays unlisted. Both sources list the same
-    files in the same order at the same rate, so each micro-batch admits the same
-    files through both.
+    no row from any file source and stays unlisted. The two sources list the folder
+    independently, in the same order and at the same rate: when the files are present
+    before a run starts (or land between runs), each micro-batch admits the same files
+    through both. A file landing during a run, between the two listings of one batch,
+    can be admitted one batch apart by the two sources, which then report it in both.
     """
     records = csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger).select(
         "file_name", F.lit(1).alias("records")

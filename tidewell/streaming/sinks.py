@@ -137,9 +137,15 @@ def wait_until_done(query: StreamingQuery) -> StreamingQuery:
 
 
 def last_batch_id(query: StreamingQuery) -> int | None:
-    """Id of the last micro-batch the query ran in this start, or ``None``."""
-    progress = query.lastProgress
-    return None if progress is None else int(progress["batchId"])
+    """Id of the last micro-batch the query ran in this start, or ``None``.
+
+    Only reports of batches that ran count: a restart that finds no new input reports
+    the next batch id without running it.
+    """
+    for progress in reversed(query.recentProgress):
+        if "addBatch" in progress.get("durationMs", {}):
+            return int(progress["batchId"])
+    return None
 
 
 def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
@@ -302,16 +308,20 @@ def read_changes(
     """The current table from a ``change_log``: the newest row of every key.
 
     With the query's ``last_batch_id`` only the last base and the changes since are
-    read, by path; without it the change folders are listed to find the last batch.
+    read, by path; without it (or if that batch wrote nothing) the change folders are
+    listed to find the last batch.
     """
-    if last_batch_id is None:
+    last = None if last_batch_id is None else read_written(
+        spark, f"{folder}/changes/batch_id={int(last_batch_id)}", None
+    )
+    if last is None:
         listed = read_written(spark, f"{folder}/changes", None)
         if listed is None:
             raise ValueError(f"no changes under {folder}")
         last_batch_id = listed.agg(F.max(_BATCH)).first()[0]
         schema = listed.drop("batch_id").schema
     else:
-        schema = spark.read.parquet(f"{folder}/changes/batch_id={int(last_batch_id)}").schema
+        schema = last.schema
     last = int(last_batch_id)
     base = _base_at_or_before(last, max(1, int(compact_every)))
     return _through(spark, folder, list(keys), base, last, schema).drop(_BATCH)
