@@ -22,7 +22,6 @@ from tidewell.streaming import (
     change_log,
     run_append,
     run_complete,
-    snapshots,
     start_stream,
     wait_until_done,
 )
