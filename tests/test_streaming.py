@@ -39,10 +39,24 @@ def land(folder, name, lines, second):
 def test_storage_uri_builds_object_store_paths():
     assert storage_uri("bucket", "drop/in/") == "s3a://bucket/drop/in"
     assert storage_uri("bucket", "", scheme="gs") == "gs://bucket"
+    assert storage_uri("", "/tmp/drop", scheme="file") == "file:///tmp/drop"
     with pytest.raises(ValueError):
         storage_uri("", "x")
 
 
+def test_object_store_source_reads_a_prefix(spark):
+    from tidewell.sources import object_store_csv_stream
+
+    folder = os.path.join(scratch(), "drop")
+    land(folder, "a.csv", ["K,C,Cat,m,4,2016,1", "K,C,Cat,m,1,2016,1"], 0)
+    work = scratch()
+    stream = object_store_csv_stream(spark, "", folder, scheme="file", max_files_per_trigger=1)
+    query = start_stream(crime.category_year_totals(stream), COMPLETE, snapshots(f"{work}/t"), f"{work}/ck",
+                         "available_now")
+    wait_until_done(query)
+    assert [tuple(r) for r in read_snapshot(spark, f"{work}/t").drop("batch_id").collect()] == [("2016", "Cat", 5.0)]
+
+
 def test_csv_stream_reads_a_uri(spark):
     folder = os.path.join(scratch(), "drop")
     land(folder, "a.csv", ["K,C,Cat,m,4,2016,1"], 0)
