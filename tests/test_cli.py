@@ -74,3 +74,13 @@ def test_topic_commands_over_an_archive(spark, data_root, tmp_path):
     assert Counter(r.reason for r in rejects) == Counter(r.reason for r in people.rejected_rows(persons).collect())
     profiles = people.read_profiles(spark, go("profiles", person_archive))
     assert profiles.count() == people.profiles_from_changes(people.latest_changes(persons)).count()
+
+
+def test_archive_glob_picks_one_topic_from_a_shared_folder(spark, data_root, tmp_path):
+    from tidewell.sources import tables
+
+    folder = os.path.join(data_root, "sf0.001")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run(["message-feed", "--archive", folder, "--glob", "text_records.parquet",
+         "--checkpoint", ck, "--out", out, "--once"], spark)
+    assert spark.read.parquet(out).count() == tables.text_records(spark, folder).count()

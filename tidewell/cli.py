@@ -28,7 +28,7 @@ CONSOLE_TOTALS = {"category": lambda year: (lambda r: crime.category_totals(r, y
 
 def _topic(spark: SparkSession, args) -> DataFrame:
     if args.archive:
-        return envelope_stream(spark, args.archive, max_files_per_trigger=args.max_files)
+        return envelope_stream(spark, args.archive, file_glob=args.glob, max_files_per_trigger=args.max_files)
     return kafka_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_offsets)
 
 
@@ -61,6 +61,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
             src = p.add_mutually_exclusive_group(required=True)
             src.add_argument("--archive", help="folder of Parquet files in the topic envelope")
             src.add_argument("--brokers", help="Kafka bootstrap servers, host:port[,host:port]")
+            p.add_argument("--glob", help="with --archive: only files whose name matches, e.g. notes-*.parquet")
             p.add_argument("--topic", help="Kafka topic name")
             p.add_argument("--max-offsets", type=int, help="records per micro-batch (Kafka)")
         else:
