@@ -4,8 +4,8 @@ A document is the set of its word shingles (see ``tidewell.llm.shingles``). The
 values is cut into buckets, and each bucket's smallest hash is kept as a short register: its
 leading-zero count and the mantissa bits after the leading one. An empty bucket borrows the
 register of another bucket, in an order that is the same for all documents. Registers are packed
-five to a 64-bit word, and each word is one band: documents that share a band are candidates.
-The share of equal registers, corrected for chance collisions, estimates the similarity and
+five to a 64-bit word, and each of the first words is a band: documents that share one are
+candidates. The share of equal registers, corrected for chance collisions, estimates the similarity and
 discards far pairs; what is left is confirmed on the full shingle sets.
 
 Documents with equal sets are one class and are compared once. A band's documents are first
@@ -28,15 +28,15 @@ from tidewell.llm.shingles import WordHasher, mix, shingle_set, words_of
 from tidewell.llm.storage import documents, sized, stored
 from tidewell.session import job_folder
 
-BANDS, PER_BAND, REGISTER_BITS, MANTISSA_BITS = 32, 5, 12, 6
-REGISTERS = BANDS * PER_BAND
+WORDS, BANDS, PER_WORD, REGISTER_BITS, MANTISSA_BITS = 100, 32, 5, 12, 6
+REGISTERS = WORDS * PER_WORD
 #: Chance that two unrelated registers agree: equal leading zeros (about 1/3), equal mantissas.
 COLLISION = 1 / 3 / 2**MANTISSA_BITS
-#: An estimate may fall this far below the threshold (six standard deviations) and still count.
-SLACK = 0.2
+#: An estimate may fall this far below the threshold (over four standard deviations) and count.
+SLACK = 0.07
 
 _EDGES = np.array([i * 2**64 // REGISTERS for i in range(REGISTERS)], dtype=np.uint64)
-_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, registers array<long>"
 
 
 def _borrow(values: np.ndarray, empty: np.ndarray) -> np.ndarray:
@@ -53,7 +53,7 @@ def _borrow(values: np.ndarray, empty: np.ndarray) -> np.ndarray:
 
 
 def pack_registers(sets: list[np.ndarray]) -> np.ndarray:
-    """The bands of non-empty sorted shingle sets: one row of packed registers per set."""
+    """The packed registers of non-empty sorted shingle sets, one row per set."""
     values = np.zeros((len(sets), REGISTERS), dtype=np.uint64)
     empty = np.zeros((len(sets), REGISTERS), dtype=bool)
     for i, s in enumerate(sets):
@@ -66,9 +66,9 @@ def pack_registers(sets: list[np.ndarray]) -> np.ndarray:
     zeros = np.uint64(1023 + 63) - (bits >> np.uint64(52))
     mantissa = (bits >> np.uint64(52 - MANTISSA_BITS)) & np.uint64(2**MANTISSA_BITS - 1)
     registers = (np.minimum(zeros, 63) << np.uint64(MANTISSA_BITS)) | mantissa
-    packed = np.zeros((len(sets), BANDS), dtype=np.uint64)
-    for i in range(PER_BAND):
-        packed = (packed << np.uint64(REGISTER_BITS)) | registers[:, i::PER_BAND]
+    packed = np.zeros((len(sets), WORDS), dtype=np.uint64)
+    for i in range(PER_WORD):
+        packed = (packed << np.uint64(REGISTER_BITS)) | registers[:, i::PER_WORD]
     return packed.view(np.int64)
 
 
@@ -83,7 +83,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per document its set size, a 128-bit mark of the set, and its bands (none if empty)."""
+    """Per document its set size, a 128-bit mark of the set, and its registers (none if empty)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -104,14 +104,14 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 if sum(sizes[-len(some) :]) > 1 << 20 or len(some) > 500:
                     flush()
             flush()
-            bands = iter(packed)
+            registers = iter(packed)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()),
                     _long([a for a, _ in marks]), _long([b for _, b in marks]),
-                    pa.array([next(bands) if n else [] for n in sizes], pa.list_(pa.int64())),
+                    pa.array([next(registers) if n else [] for n in sizes], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "registers"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(read, _SIGNATURE)
@@ -134,15 +134,13 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def estimated_similarity(a: str, b: str) -> Column:
-    """Similarity from the equal registers of two band columns, corrected for collisions."""
-    lane = (1 << REGISTER_BITS) - 1
-    equal = " + ".join(
-        f"if((x & {lane << i * REGISTER_BITS}L) = 0, 1, 0)" for i in range(PER_BAND)
-    )
-    count = F.expr(
-        f"aggregate(zip_with({a}, {b}, (p, q) -> p ^ q), 0, (n, x) -> n + {equal})"
-    )
-    return (count / REGISTERS - COLLISION) / (1 - COLLISION)
+    """Similarity from the equal registers of two columns, corrected for chance collisions."""
+    top = sum(1 << (REGISTER_BITS * (i + 1) - 1) for i in range(PER_WORD))
+    rest = (1 << REGISTER_BITS * PER_WORD) - 1 - top
+    # Adding all ones but the top one to a register carries into its top bit unless it is zero.
+    differ = f"bit_count((((p ^ q) & {rest}L) + {rest}L | (p ^ q)) & {top}L)"
+    count = F.expr(f"aggregate(zip_with({a}, {b}, (p, q) -> {differ}), 0, (n, x) -> n + x)")
+    return (1 - count / REGISTERS - COLLISION) / (1 - COLLISION)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,15 +171,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     marks = stored(signatures(docs, shingle), folder, "signatures")
     some, mark = marks.where("n_shingles > 0"), ["set_a", "set_b", "n_shingles"]
     classes = stored(
-        some.groupBy(*mark).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-        .select(*mark, F.col("first.doc_id").alias("class_id"), "first.bands"),
+        some.groupBy(*mark).agg(F.min(F.struct("doc_id", "registers")).alias("first"))
+        .select(*mark, F.col("first.doc_id").alias("class_id"), "first.registers"),
         folder, "classes",
     )
 
     # Every band that at least two classes share, with its smallest document.
     bands = classes.select(
-        F.col("class_id").alias("b"), F.posexplode("bands").alias("place", "band")
-    ).select("b", F.xxhash64("place", "band").alias("band"))
+        F.col("class_id").alias("b"), F.posexplode(F.slice("registers", 1, BANDS)).alias("place", "band")
+    ).select("b", "place", F.xxhash64("place", "band").alias("band"))
     centres = bands.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last"))
     shared = stored(
         bands.join(centres.where("a < last").select("band", "a"), "band"), folder, "shared"
@@ -193,12 +191,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         shingle_sets(docs.select("doc_id", "text").join(sized(involved), "doc_id"), shingle),
         folder, "sets",
     )
-    registers = classes.select("class_id", "bands").join(
+    registers = classes.select("class_id", "registers").join(
         involved.withColumnRenamed("doc_id", "class_id"), "class_id"
     )
-    near = estimated_similarity("bands_of_a", "bands_of_b") >= percent / 100 - SLACK
-    of_a = registers.select(F.col("class_id").alias("a"), F.col("bands").alias("bands_of_a"))
-    of_b = registers.select(F.col("class_id").alias("b"), F.col("bands").alias("bands_of_b"))
+    near = estimated_similarity("of_a", "of_b") >= percent / 100 - SLACK
+    of_a = registers.select(F.col("class_id").alias("a"), F.col("registers").alias("of_a"))
+    of_b = registers.select(F.col("class_id").alias("b"), F.col("registers").alias("of_b"))
 
     stars = shared.where("a < b").select("a", "b").distinct()
     links = stored(
@@ -211,27 +209,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     group_of = lambda c: F.coalesce(F.col("component"), F.col(c)).alias(f"group_of_{c}")
     members = (
         shared.join(groups.withColumnRenamed("node", "b"), "b", "left")
-        .select("band", "a", "b", group_of("b"))
+        .select("band", "place", "a", "b", group_of("b"))
         .join(groups.withColumnRenamed("node", "a"), "a", "left")
-        .select("band", "a", "b", "group_of_b", group_of("a"))
+        .select("band", "place", "a", "b", "group_of_b", group_of("a"))
     )
     outside = members.where("group_of_a <> group_of_b")
     open_bands = outside.select("band").distinct()
     inside = members.join(open_bands, "band", "left_semi").join(of_b, "b").select(
-        "band", F.col("b").alias("b"), "bands_of_b", F.col("group_of_b"),
+        "band", F.col("b").alias("b"), "of_b", F.col("group_of_b"),
         (F.col("group_of_a") != F.col("group_of_b")).alias("also_outside"),
     )
     outside = outside.join(of_a.withColumnRenamed("a", "b"), "b").select(
-        "band", F.col("a").alias("centre"), F.col("b").alias("a"), "bands_of_a", "group_of_b"
+        "band", "place", F.col("a").alias("centre"), F.col("b").alias("a"), "of_a", "group_of_b"
     ).withColumnRenamed("group_of_b", "group_of_a")
+    # A pair that shares several bands is met in the first of them.
+    first_shared = F.expr(f"""array_position(zip_with(
+        slice(of_a, 1, {BANDS}), slice(of_b, 1, {BANDS}), (p, q) -> p = q), true) = place + 1""")
     rest = outside.join(
         inside,
         (outside.band == inside.band)
         & (outside.group_of_a != inside.group_of_b)
         & (inside.b != outside.centre)
         & (~inside.also_outside | (outside.a < inside.b))
+        & first_shared
         & near,
-    ).select("a", "b").distinct()
+    ).select("a", "b")
     more = stored(_confirmed(rest, sets, percent), folder, "more-links")
     if not more.isEmpty():
         groups = components(links.union(more), folder, "all-components")
