@@ -31,21 +31,19 @@ def with_repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in three-word windows that the text holds twice or more.
 
     Needs ``words``. Each window becomes one number, its hash above and its position below, so
-    that a plain sort brings equal windows together.
+    that a plain sort brings equal windows together. Steps are bound as lambda arguments over
+    one-element arrays: a later filter on the result then can't make Spark repeat them per word.
     """
-    windows = """if(size(words) < 3, array(), transform(sequence(0, size(words) - 3),
-        i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), place_bits) | i))"""
+    windows = """if(size(t.words) < 3, array(), transform(sequence(0, size(t.words) - 3), i ->
+        shiftleft(xxhash64(t.words[i], t.words[i + 1], t.words[i + 2]), t.bits) | i))"""
     repeated = """filter(windows, (x, i) ->
-        shiftrightunsigned(x, place_bits) = shiftrightunsigned(get(windows, i - 1), place_bits)
-        or shiftrightunsigned(x, place_bits) = shiftrightunsigned(get(windows, i + 1), place_bits))"""
-    places = "sort_array(transform(repeated, x -> x & (shiftleft(1L, place_bits) - 1)))"
+        shiftrightunsigned(x, t.bits) = shiftrightunsigned(get(windows, i - 1), t.bits)
+        or shiftrightunsigned(x, t.bits) = shiftrightunsigned(get(windows, i + 1), t.bits))"""
+    places = f"sort_array(transform({repeated}, x -> x & (shiftleft(1L, t.bits) - 1)))"
     covered = """aggregate(transform(places, (p, i) ->
         least(3L, coalesce(get(places, i + 1) - p, 3L))), 0L, (n, x) -> n + x)"""
-    return (
-        docs.withColumn("place_bits", F.length(F.bin(F.size("words").cast("long"))))
-        .withColumn("windows", F.sort_array(F.expr(windows).cast("array<long>")))
-        .withColumn("repeated", F.expr(repeated))
-        .withColumn("places", F.expr(places))
-        .withColumn("n_repeat_words", F.expr(covered))
-        .drop("place_bits", "windows", "repeated", "places")
-    )
+    return docs.withColumn("n_repeat_words", F.expr(f"""
+        transform(array(words), all_words ->
+        transform(array(struct(all_words AS words, length(bin(size(all_words))) AS bits)), t ->
+        transform(array(sort_array(cast({windows} AS array<bigint>))), windows ->
+        transform(array({places}), places -> {covered})[0])[0])[0])[0]"""))
