@@ -179,3 +179,35 @@ def test_parse_crime_line_agrees_with_a_plain_csv_reader(spark):
         assert count == len(fields), line
         want = [f if f != "" else None for f in (fields + [""] * 7)[:7]]
         assert list(parsed) == want, line
+
+
+def test_backslashes_in_extracts_are_plain_text(spark, tmp_path):
+    from tidewell.functions import parse_crime_line
+    from tidewell.sources.files import csv_table
+
+    lines = ['K,"A\\",Cat,m,1,2016,1', 'K,"A\\\\B",Cat,m,1,2016,1']
+    want = [("A\\", "Cat", "1"), ("A\\\\B", "Cat", "1")]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").select(parse_crime_line("line").alias("r"))
+    assert [tuple(r) for r in df.select("r.city", "r.major_category", "r.month").collect()] == want
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    table = csv_table(spark, str(tmp_path)).select("city", "major_category", "month")
+    assert sorted(tuple(r) for r in table.collect()) == sorted(want)
+
+
+def test_only_one_whole_json_object_is_a_person(spark):
+    from tidewell.functions import parse_person
+
+    # Payloads made up for this test; all but the first two are malformed.
+    good = ['{"firstName":"A"}', ' {"firstName":"A", "x":[1,"~"]} ']
+    bad = ['{"firstName":"A"} trailing', '{"firstName":"A"}{"firstName":"B"}', '{"firstName":"A"},"~"',
+           "{'firstName':'A'}", '{"firstName":NaN}', '{"firstName":"A"}]', '[{"firstName":"A"}]', "null"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "i int, v string")
+    got = df.select("i", parse_person(df.v.cast("binary")).alias("p")).orderBy("i").select("p.firstName", "p.is_object")
+    assert [tuple(r) for r in got.collect()] == [("A", True)] * 2 + [(None, False)] * len(bad)
+
+
+def test_birth_dates_have_one_form(spark):
+    from tidewell.functions.records import parse_birth_date
+
+    df = spark.createDataFrame([("2001-02-03T04:05:06.789+0000",), ("+12001-02-03T04:05:06.789+0000",)], "v string")
+    assert [r[0] is None for r in df.select(parse_birth_date("v")).collect()] == [False, True]

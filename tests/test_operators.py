@@ -6,15 +6,11 @@ from pyspark.sql import functions as F
 from tidewell.operators import (
     content_fingerprints,
     explode_rows,
-    filter_equals,
     first_delivery,
-    flatten_struct,
     late_records,
     latest_by_key,
     on_time_records,
     project_expr,
-    rename,
-    running_count,
     running_sum,
     sort_result,
     sql_over_stream,
@@ -103,8 +99,6 @@ def test_running_aggregates_and_sort(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", None), ("c", 3.0), ("c", 2.0)], "k string, v double")
     summed = sort_result(running_sum(df, "k", F.col("v"), "total"), "total", tie_break=["k"])
     assert [tuple(r) for r in summed.collect()] == [("c", 5.0), ("a", 1.0), ("b", None)]
-    counted = running_count(df, ["k"], "v", "n")
-    assert sorted(tuple(r) for r in counted.collect()) == [("a", 1), ("b", 0), ("c", 2)]
 
 
 def test_top_rows_ranks_with_tie_break(spark):
@@ -116,12 +110,8 @@ def test_top_rows_ranks_with_tie_break(spark):
 def test_row_operators(spark):
     df = spark.createDataFrame([("x", "2016", ["a", "b"]), ("y", " 2016", []), ("z", None, None)],
                                "name string, year string, tags array<string>")
-    assert [r.name for r in filter_equals(df, "year", "2016").collect()] == ["x"]
-    assert rename(df, {"name": "who"}).columns == ["who", "year", "tags"]
     assert project_expr(df, "upper(name) AS n").columns == ["n"]
     assert [(r.name, r.tags) for r in explode_rows(df, "tags").collect()] == [("x", "a"), ("x", "b")]
-    nested = df.select(F.struct("name", "year").alias("s"), "tags")
-    assert flatten_struct(nested, "s").columns == ["name", "year", "tags"]
     via_sql = sql_over_stream(df, "people_view", "SELECT name FROM people_view WHERE year = :y", {"y": "2016"})
     assert [r.name for r in via_sql.collect()] == ["x"]
 
@@ -157,11 +147,14 @@ def test_streamed_lateness_equals_the_batch_rule(spark, tmp_path):
     assert got == want and len(want) < len(rows)
 
 
-def test_decode_payload_replaces_the_column_in_place(spark):
-    from tidewell.operators import decode_payload
-
-    # A made-up payload with a deliberately invalid byte.
-    df = spark.createDataFrame([(1, b"a\xff"), (2, None)], "k int, value binary")
-    out = decode_payload(df)
-    assert out.columns == ["k", "value"]
-    assert [r.value for r in out.orderBy("k").collect()] == ["a\ufffd", None]
+def test_a_day_is_86400_seconds_across_a_clock_change(spark):
+    # New York skips an hour on 8 March 2026; the second record is 23.5 hours behind the first.
+    rows = [(0, 1, 1773014400 + 3600), (0, 2, 1773014400 + 3600 - 84600), (0, 3, 1773014400 + 3600 - 86401)]
+    df = spark.createDataFrame(rows, "partition int, offset long, s long").withColumn("timestamp", F.timestamp_seconds("s"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r.offset for r in late_records(df).collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -6,13 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import _col, is_utf8
-from tidewell.schemas import BIRTH_DATE_FORMAT, CRIME_DDL, PERSON_DDL
+from tidewell.schemas import BIRTH_DATE_FORMAT, CRIME_DDL, CSV_OPTIONS, PERSON_DDL
 
 # A double-quoted CSV field; quotes never occur inside a field's text.
 QUOTED_FIELD_PATTERN = '"[^"]*"'
 
 _CORRUPT = "_corrupt_record"
 
+# Only standard JSON is well-formed: no single quotes, no NaN.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The one accepted form of a birth date, as written.
+BIRTH_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}$"
+
 
 def parse_crime_line(line: Column | str) -> Column:
     """Parse one extract line into the seven declared string fields.
@@ -23,7 +29,7 @@ def parse_crime_line(line: Column | str) -> Column:
     NULL, missing trailing fields are NULL and fields after the seventh are dropped.
     Nothing is trimmed.
     """
-    return F.from_csv(_col(line), CRIME_DDL)
+    return F.from_csv(_col(line), CRIME_DDL, CSV_OPTIONS)
 
 
 def csv_field_count(line: Column | str) -> Column:
@@ -44,14 +50,24 @@ def parse_json(
     object with missing keys. NULL or empty text gives a NULL struct.
     """
     if corrupt_column is None:
-        return F.from_json(_col(text), schema)
+        return F.from_json(_col(text), schema, _STRICT_JSON)
     return F.from_json(
         _col(text),
         f"{schema}, {corrupt_column} string",
-        {"columnNameOfCorruptRecord": corrupt_column, "mode": "PERMISSIVE"},
+        {"columnNameOfCorruptRecord": corrupt_column, "mode": "PERMISSIVE"} | _STRICT_JSON,
     )
 
 
+def is_one_json_value(text: Column | str) -> Column:
+    """True when the text is a single well-formed JSON value with nothing after it.
+
+    The parser stops after the first value, so the text is read as the first of two
+    array elements: anything more than one value breaks the array or adds an element.
+    """
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"~"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "~"), F.lit(False))
+
+
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
     """Parse text to an instant with a datetime pattern; text that does not fit gives
     NULL instead of an error, whatever the session's ANSI setting."""
@@ -69,7 +85,8 @@ def parse_person(value: Column | str) -> Column:
     raw = _col(value)
     parsed = parse_json(raw.cast("string"), PERSON_DDL, _CORRUPT)
     is_object = F.coalesce(
-        is_utf8(raw) & parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False)
+        is_utf8(raw) & parsed.isNotNull() & parsed[_CORRUPT].isNull() & is_one_json_value(raw.cast("string")),
+        F.lit(False),
     )
     return F.struct(
         F.when(is_object, parsed["firstName"]).alias("firstName"),
@@ -85,4 +102,5 @@ def parse_birth_date(c: Column | str) -> Column:
     Any other form (``Z``, ``+hh:mm``, no or six fraction digits, surrounding spaces,
     impossible dates) gives NULL instead of an error.
     """
-    return parse_timestamp(c, BIRTH_DATE_FORMAT)
+    text = _col(c)
+    return parse_timestamp(F.when(text.rlike(BIRTH_DATE_PATTERN), text), BIRTH_DATE_FORMAT)

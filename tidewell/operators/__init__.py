@@ -2,7 +2,6 @@
 
 from tidewell.operators.aggregates import (
     order_columns,
-    running_count,
     running_sum,
     sort_result,
     top_rows,
@@ -10,14 +9,8 @@ from tidewell.operators.aggregates import (
 from tidewell.operators.keyed import content_fingerprints, first_delivery, latest_by_key
 from tidewell.operators.order import drop_late_in_stream, late_records, on_time_records, with_high_mark
 from tidewell.operators.transforms import (
-    decode_payload,
-    derive,
     explode_rows,
-    filter_equals,
-    flatten_struct,
-    project,
     project_expr,
-    rename,
     sql_over_stream,
     watermark,
     where_present,
@@ -25,21 +18,14 @@ from tidewell.operators.transforms import (
 
 __all__ = [
     "content_fingerprints",
-    "decode_payload",
-    "derive",
     "drop_late_in_stream",
     "explode_rows",
-    "filter_equals",
     "first_delivery",
-    "flatten_struct",
     "late_records",
     "latest_by_key",
     "on_time_records",
     "order_columns",
-    "project",
     "project_expr",
-    "rename",
-    "running_count",
     "running_sum",
     "sort_result",
     "sql_over_stream",

@@ -80,21 +80,24 @@ def with_high_mark(
     )
 
 
-def lateness(high_mark: str = "high_mark", time: str = "timestamp", delay: str = "1 day"):
-    """True when ``time`` is more than ``delay`` earlier than ``high_mark``."""
-    return F.coalesce(
-        F.col(time) < F.col(high_mark) - F.expr(f"INTERVAL {delay}"), F.lit(False)
-    )
+def lateness(high_mark: str = "high_mark", time: str = "timestamp", delay_seconds: int = 86_400):
+    """True when ``time`` is more than the delay earlier than ``high_mark``.
+
+    The difference is taken between instants, so a clock change in the session's time
+    zone makes no day longer or shorter.
+    """
+    behind = F.unix_micros(F.col(high_mark)) - F.unix_micros(F.col(time))
+    return F.coalesce(behind > delay_seconds * 1_000_000, F.lit(False))
 
 
-def late_records(df: DataFrame, delay: str = "1 day", **kwargs) -> DataFrame:
-    """Rows that arrive more than ``delay`` behind their partition's high mark."""
-    return with_high_mark(df, **kwargs).where(lateness(delay=delay))
+def late_records(df: DataFrame, delay_seconds: int = 86_400, **kwargs) -> DataFrame:
+    """Rows that arrive more than the delay behind their partition's high mark."""
+    return with_high_mark(df, **kwargs).where(lateness(delay_seconds=delay_seconds))
 
 
-def on_time_records(df: DataFrame, delay: str = "1 day", **kwargs) -> DataFrame:
+def on_time_records(df: DataFrame, delay_seconds: int = 86_400, **kwargs) -> DataFrame:
     """Rows that are not late; the first row of a partition is always kept."""
-    return with_high_mark(df, **kwargs).where(~lateness(delay=delay)).drop("high_mark")
+    return with_high_mark(df, **kwargs).where(~lateness(delay_seconds=delay_seconds)).drop("high_mark")
 
 
 def _on_time_in_batch(order: str, time_us: str, delay_us: int):

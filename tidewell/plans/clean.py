@@ -37,13 +37,10 @@ from tidewell.streaming import APPEND, read_written, start_stream, wait_until_do
 
 LANDED_LINES_DDL = "file_id bigint, file_name string, modified_at timestamp, line_no int, line string"
 REGISTRY_DDL = (
-    "file_id bigint, file_name string, modified_at timestamp, landed_path string, n_lines bigint, "
+    "file_id bigint, file_name string, modified_at timestamp, n_lines bigint, "
     "n_bytes bigint, fp1 decimal(38,0), fp2 decimal(38,0)"
 )
 
-# Up to this many first files are confirmed by reading their own landed files; beyond it,
-# by a semi-join with the whole landed folder.
-CONFIRM_BY_PATH_LIMIT = 1000
 TOTALS_DDL = "major_category string, convictions double"
 CONTENT = ["n_lines", "n_bytes", "fp1", "fp2"]
 
@@ -53,16 +50,11 @@ DEFAULT_COMPACT_EVERY = 50
 
 
 def landed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed line files under ``folder`` as a stream, oldest file first.
-
-    Rows carry ``landed_path``, the landed file they came from, so a later batch can
-    read one drop file's lines again without scanning the folder.
-    """
+    """Landed line files under ``folder`` as a stream, oldest file first."""
     reader = spark.readStream.schema(LANDED_LINES_DDL)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    frame = reader.parquet(folder)
-    return frame.select(*[F.col(c) for c in frame.columns], F.col("_metadata.file_path").alias("landed_path"))
+    return reader.parquet(folder)
 
 
 def _add_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -119,30 +111,26 @@ class CleanTotalsBatch:
         cumulative.write.mode("overwrite").parquet(f"{self.registry_base}/upto={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch's lines (with their reject reason) and file fingerprints are each
-        # used by several writes below; keep them instead of re-reading the batch.
-        lines = with_reject_reason(
-            batch.select("file_id", "file_name", "modified_at", "line_no", "line", "landed_path")
-        ).persist()
+        # The file fingerprints are used several times below and are few; the batch's lines
+        # are read again from the landed files instead of being kept.
+        lines = with_reject_reason(batch.select("file_id", "file_name", "modified_at", "line_no", "line"))
         prints = content_fingerprints(lines).join(
             lines.groupBy("file_id").agg(
                 F.max("file_name").alias("file_name"),
                 F.max("modified_at").alias("modified_at"),
-                F.max("landed_path").alias("landed_path"),
             ),
             on="file_id",
-        ).select("file_id", "file_name", "modified_at", "landed_path", *CONTENT).persist()
+        ).select("file_id", "file_name", "modified_at", *CONTENT).persist()
         try:
             self._process(lines, prints, batch_id)
         finally:
             prints.unpersist()
-            lines.unpersist()
 
     def _process(self, lines: DataFrame, prints: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         known = self._known(spark, batch_id).unionByName(prints)
         firsts = known.groupBy(*CONTENT).agg(
-            F.min(F.struct("modified_at", "file_name", "file_id", "landed_path")).alias("first")
+            F.min(F.struct("modified_at", "file_name", "file_id")).alias("first")
         )
         candidates = (
             prints.join(firsts, on=CONTENT)
@@ -151,33 +139,26 @@ class CleanTotalsBatch:
                 "file_id",
                 "n_lines",
                 F.col("first.file_id").alias("first_file_id"),
-                F.col("first.landed_path").alias("first_path"),
             )
             .persist()
         )
-        # The landed files of the first files, when few: only those are read again.
-        paths = [r[0] for r in candidates.select("first_path").distinct().limit(CONFIRM_BY_PATH_LIMIT + 1).collect()]
-        resent = spark.createDataFrame([], "file_id bigint")
-        if paths:
-            if len(paths) <= CONFIRM_BY_PATH_LIMIT:
-                landed = spark.read.schema(LANDED_LINES_DDL).parquet(*paths)
-            else:
-                landed = spark.read.schema(LANDED_LINES_DDL).parquet(self.landed_dir)
-            first_lines = landed.join(
-                candidates.select(F.col("first_file_id").alias("file_id")).distinct(), on="file_id", how="left_semi"
-            ).select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
-            same = (
-                lines.join(candidates.select("file_id", "first_file_id"), on="file_id")
-                .join(first_lines, on=["first_file_id", "line_no"])
-                .where(F.col("line") == F.col("first_line"))
-                .groupBy("file_id")
-                .agg(F.count(F.lit(1)).alias("same"))
-            )
-            resent = (
-                candidates.join(same, on="file_id", how="left")
-                .where(F.coalesce("same", F.lit(0)) == F.col("n_lines"))
-                .select("file_id")
-            )
+        # Copies are confirmed line by line against the landed lines of their first files.
+        landed = spark.read.schema(LANDED_LINES_DDL).parquet(self.landed_dir)
+        first_lines = landed.join(
+            candidates.select(F.col("first_file_id").alias("file_id")).distinct(), on="file_id", how="left_semi"
+        ).select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
+        same = (
+            lines.join(candidates.select("file_id", "first_file_id"), on="file_id")
+            .join(first_lines, on=["first_file_id", "line_no"])
+            .where(F.col("line") == F.col("first_line"))
+            .groupBy("file_id")
+            .agg(F.count(F.lit(1)).alias("same"))
+        )
+        resent = (
+            candidates.join(same, on="file_id", how="left")
+            .where(F.coalesce("same", F.lit(0)) == F.col("n_lines"))
+            .select("file_id")
+        )
 
         lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
             "overwrite"

@@ -59,6 +59,23 @@ def word_counts(records: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.col("word")).alias("word_count"))
 
 
+def word_counts_by_batch(records: DataFrame, batches: int = 6) -> DataFrame:
+    """The running word count as it stands after each of ``batches`` equal cuts of the topic.
+
+    A partition's offsets are cut into equal ranges, and range ``k`` of every partition
+    arrives in batch ``k``. Each batch counts its own words once; a word's count is then
+    added to that batch and all later ones.
+    """
+    span = records.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    batch = F.expr(f"{int(batches)} * (offset - first) div (last - first + 1)")
+    tokens = records.join(span, "partition").select(
+        batch.alias("batch"), split_on_space(decode_utf8("value")).alias("word")
+    )
+    counts = explode_rows(tokens, "word").groupBy("batch", "word").agg(F.count("word").alias("n"))
+    later = F.explode(F.sequence("batch", F.lit(int(batches) - 1).cast("bigint"))).alias("batch_id")
+    return counts.select(later, "word", "n").groupBy("batch_id", "word").agg(F.sum("n").alias("word_count"))
+
+
 def normalized_word_counts(records: DataFrame) -> DataFrame:
     """Word counts with case folded and white-space runs as separators.
 
@@ -158,6 +175,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return run_complete(word_counts(text_stream(spark, folder)), job_folder(spark, "word_count"))
 
 
+def word_count_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The running word count after each of six cuts of the text topic."""
+    return word_counts_by_batch(spark.read.parquet(f"{folder}/{TEXT_TOPIC_FILE}"))
+
+
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens of the text topic under ``folder``."""
     return ranked_words(tables.text_records(spark, folder), k)

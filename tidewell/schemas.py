@@ -36,3 +36,6 @@ PERSON_DDL = ", ".join(f"{name} string" for name in PERSON_FIELDS)
 
 # How a birth instant is written: milliseconds and a +hhmm / -hhmm offset.
 BIRTH_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
+
+# How extracts are written: a backslash is an ordinary character, also inside quotes.
+CSV_OPTIONS = {"escape": '"'}
