@@ -53,11 +53,20 @@ def _shingles(words: str) -> Column:
     return F.expr(f"transform(sequence(0, greatest(size({words}) - {SHINGLE}, 0)), i -> xxhash64({windows}))")
 
 
-def weighted_similarity(a: str, b: str) -> Column:
-    """Shared weight over total weight of two lists of shingles; a shingle weighs its count."""
-    shared = F.expr(f"""aggregate(array_distinct({a}), 0, (n, s) ->
-        n + least(size(filter({a}, x -> x = s)), size(filter({b}, x -> x = s))))""")
-    return shared / (F.size(a) + F.size(b) - shared)
+def weighted_similarity(a: Column, b: Column) -> Column:
+    """Shared weight over total weight of two lists of shingles; a shingle weighs its count.
+
+    The lists are bound as a lambda argument, so that they are made once for each pair even when
+    Spark moves a filter on the result below their projection.
+    """
+    def similarity(t: Column) -> Column:
+        count = lambda side, s: F.size(F.filter(t[side], lambda x: x == s))
+        shared = F.aggregate(
+            F.array_distinct(t["a"]), F.lit(0), lambda n, s: n + F.least(count("a", s), count("b", s))
+        )
+        return F.transform(F.array(shared), lambda n: n / (F.size(t["a"]) + F.size(t["b"]) - n))[0]
+
+    return F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), similarity)[0]
 
 
 def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -115,8 +124,8 @@ def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
         windows.select("*", blocks)
         .join(F.broadcast(index), ["n_words", "block", "value"])
         .where((F.bit_count(differ) <= RADIUS) & ~met_before)
-        .select("doc_id", "item_id", "start", _shingles("window").alias("a"), _shingles("item_words").alias("b"))
-        .select("doc_id", "item_id", "start", weighted_similarity("a", "b").alias("similarity"))
+        .select("doc_id", "item_id", "start",
+                weighted_similarity(_shingles("window"), _shingles("item_words")).alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
