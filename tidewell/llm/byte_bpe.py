@@ -49,7 +49,7 @@ class ByteBpe:
         self._matches = regex.compile(PATTERN).findall
         self._words = WordEncoder(lambda words: [self._id_bytes(w) for w in words])
         self._stays = functools.lru_cache(50_000)(self._stays)
-        self._match_ids = functools.lru_cache(150_000)(self._match_ids)
+        self._match_ids = functools.lru_cache(300_000)(self._match_ids)
 
     def _merge(self, run: bytes) -> list[int]:
         """Join the neighbouring pair of lowest rank, leftmost first, until none is a token."""

@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterator
 
 #: Longest stretch of text that is split at once, in characters.
 STRETCH = 1 << 20
-#: Distinct words kept per worker process (about 60 MB) before starting afresh.
-REMEMBERED = 300_000
+#: Distinct words kept per worker process (about 120 MB). Frequent words come early and stay.
+REMEMBERED = 600_000
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
@@ -70,13 +70,14 @@ class WordEncoder:
         yield from self._group(group)
 
     def _group(self, group: list[list[tuple[str, list[str]]]]) -> Iterator[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
         known = self._known
         new = list(set().union(*(words for text in group for _, words in text)) - known.keys())
         first = [word for text in group for word, _ in text]
         found = self._encode([" " + w for w in new] + first)
         known.update(zip(new, found))
         heads = iter(found[len(new) :])
-        for text in group:
-            yield b"".join(next(heads) + b"".join(map(known.__getitem__, w)) for _, w in text)
+        out = [b"".join(next(heads) + b"".join(map(known.__getitem__, w)) for _, w in text) for text in group]
+        if len(known) > REMEMBERED:
+            for word in new:
+                del known[word]
+        yield from out

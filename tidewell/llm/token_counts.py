@@ -71,12 +71,14 @@ class LongestMatch:
         for stretch in stretches(text):
             found = stretch.split()
             known = self._known
-            for word in set(found) - known.keys():
+            new = set(found) - known.keys()
+            for word in new:
                 known[word] = self.count(b" " + word.encode())
             words += len(found)
             tokens += sum(map(known.__getitem__, found))
             if len(known) > REMEMBERED:
-                known.clear()
+                for word in new:
+                    del known[word]
         return words, tokens
 
 
