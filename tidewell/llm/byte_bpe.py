@@ -55,15 +55,17 @@ class ByteBpe:
         """Join the neighbouring pair of lowest rank, leftmost first, until none is a token."""
         if len(run) > 4 * LEAF:
             return self._merge_long(run)
-        ranks = self.ranks
+        ranks, none = self.ranks, 1 << 31
         parts = [run[i : i + 1] for i in range(len(run))]
-        while len(parts) > 1:
-            pairs = [ranks.get(a + b, 1 << 31) for a, b in zip(parts, parts[1:])]
-            best = min(pairs)
-            if best == 1 << 31:
-                break
+        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := min(pairs)) != none:
             at = pairs.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+            if at < len(pairs):
+                pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
         return [ranks[p] for p in parts]
 
     def _merge_long(self, run: bytes) -> list[int]:
