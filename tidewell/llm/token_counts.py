@@ -98,7 +98,7 @@ def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _matcher(shared.value)
         for batch in batches:
-            counts = [matcher.count_text(str(t)) if t else (0, 0) for t in batch.column("text")]
+            counts = [matcher.count_text(t or "") for t in batch.column("text").to_pylist()]
             words, tokens = zip(*counts) if counts else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
