@@ -40,7 +40,7 @@ def birth_ms(text):
 
 def person(value):
     """(firstName, lastName, birth instant in ms, is_object)."""
-    text = None if value is None else utf8(value)
+    text = None if value is None else value.decode("utf-8", "replace")
     try:
         obj = json.loads(text) if text else None
     except ValueError:

@@ -87,9 +87,10 @@ def test_files_are_admitted_two_per_batch_oldest_first(spark):
     names = ["e.csv", "d (1).csv", "c+x.csv", "b.csv", "a.csv"]
     for i, name in enumerate(names):
         land(folder, name, [f"K{i},C,M,m,{i},2016,1", ""], i)
-    land(folder, "g.csv", ["", ""], 5)
+    land(folder, "g.csv", ["", " \t"], 5)
+    land(folder, "empty.csv", [], 6)
     got = {r.file_name: (r.batch_id, r.records) for r in crime.run_file_batches(spark, folder, work_dir(), 2).collect()}
-    assert got == {**{name: (i // 2, 1) for i, name in enumerate(names)}, "g.csv": (2, 0)}
+    assert got == {**{name: (i // 2, 1) for i, name in enumerate(names)}, "g.csv": (2, 0), "empty.csv": (3, 0)}
 
 
 def test_totals_survive_a_restart_and_batch_ids_continue(spark):

@@ -135,7 +135,7 @@ def test_parse_person_handles_dirty_payloads(spark):
         (None, None, False, False),
         (None, None, False, False),
         ("é x ", "Z", False, True),
-        (None, None, False, False),
+        ("caf\ufffd", "Z", False, True),
     ]
 
 

@@ -53,7 +53,7 @@ def test_person_records_rejected_lists_exactly_the_incomplete_rows(spark, tables
         first, last, birth, is_object = brute.person(r["value"])
         if r["value"] is None or len(r["value"]) == 0:
             reason = "no_payload"
-        elif not is_object:
+        elif not is_object or (brute.utf8(r["value"]) is None and None in (first, last, birth)):
             reason = "not_object"
         elif first is None or last is None:
             reason = "missing_name"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewell.functions.text import _col, is_utf8
+from tidewell.functions.text import _col, decode_utf8
 from tidewell.schemas import BIRTH_DATE_FORMAT, CRIME_DDL, CSV_OPTIONS, PERSON_DDL
 
 # A double-quoted CSV field; quotes never occur inside a field's text.
@@ -78,14 +78,15 @@ def parse_person(value: Column | str) -> Column:
     """Parse a person payload (bytes) into a struct.
 
     Fields: ``firstName``, ``lastName``, ``birthDate`` (an instant) and ``is_object``,
-    which is true only for valid UTF-8 text holding one well-formed JSON object. When
-    it is false the three person fields are NULL. Keys match exactly; a number, object
-    or array in a field gives its compact JSON text.
+    which is true only for text holding one well-formed JSON object. When it is false
+    the three person fields are NULL. Invalid bytes are read as U+FFFD and alone make no
+    field NULL. Keys match exactly; a number, object or array in a field gives its
+    compact JSON text.
     """
-    raw = _col(value)
-    parsed = parse_json(raw.cast("string"), PERSON_DDL, _CORRUPT)
+    text = decode_utf8(value)
+    parsed = parse_json(text, PERSON_DDL, _CORRUPT)
     is_object = F.coalesce(
-        is_utf8(raw) & parsed.isNotNull() & parsed[_CORRUPT].isNull() & is_one_json_value(raw.cast("string")),
+        parsed.isNotNull() & parsed[_CORRUPT].isNull() & is_one_json_value(text),
         F.lit(False),
     )
     return F.struct(

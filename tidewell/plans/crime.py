@@ -36,7 +36,7 @@ from tidewell.operators import (
 from tidewell.schemas import CRIME_FIELDS
 from tidewell.session import job_folder
 from tidewell.sources import tables
-from tidewell.sources.files import csv_stream, file_name_column
+from tidewell.sources.files import csv_stream
 from tidewell.streaming import (
     APPEND,
     COMPLETE,
@@ -66,7 +66,7 @@ SMALL_TABLE_PARTITIONS = 2
 
 
 def records_from_lines(named_lines: DataFrame) -> DataFrame:
-    """Crime records from landed lines: one per non-empty line.
+    """Crime records from landed lines: one per line that is not blank.
 
     Columns: ``file_name, line_no`` and the seven declared string fields.
     """
@@ -514,44 +514,36 @@ def run_ranked_batches(
     )
 
 
-# The fixed schema of Spark's binary-file source.
-BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+def admitted_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``file_name, batch_id`` of every file that a one-source file stream has admitted.
 
-
-def file_admissions(
-    spark: SparkSession, drop_dir: str, max_files_per_trigger: int | None = 2
-) -> DataFrame:
-    """A stream with one row per admitted file (``records`` 0) and one per record (1).
-
-    The CSV records alone would miss a file that yields no record (only blank lines),
-    so the same directory is also read as a binary-file stream, of which only the file
-    name is selected (the file contents are never read). A file of zero bytes gives
-    no row from any file source and stays unlisted. The two sources list the folder
-    independently, in the same order and at the same rate: when the files are present
-    before a run starts (or land between runs), each micro-batch admits the same files
-    through both. A file landing during a run, between the two listings of one batch,
-    can be admitted one batch apart by the two sources, which then report it in both.
+    Read from the file source's own log in the query's checkpoint, which also lists files
+    that gave no row. Compacted log files repeat earlier entries; each is returned once.
     """
-    records = csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger).select(
-        "file_name", F.lit(1).alias("records")
+    entries = spark.read.text(f"{checkpoint}/sources/0").select(
+        F.from_json("value", "path string, batchId bigint").alias("entry")
+    )
+    encoded = F.replace(F.element_at(F.split("entry.path", "/"), -1), F.lit("+"), F.lit("%2B"))
+    return (
+        entries.where("entry.path is not null")
+        .select(F.url_decode(encoded).alias("file_name"), F.col("entry.batchId").alias("batch_id"))
+        .distinct()
     )
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(drop_dir).select(file_name_column().alias("file_name"), F.lit(0).alias("records"))
-    return records.unionByName(files)
 
 
 def run_file_batches(
     spark: SparkSession, drop_dir: str, work_dir: str, max_files_per_trigger: int = 2
 ) -> DataFrame:
-    """Which micro-batch admitted each file, and how many records the file gave."""
+    """Which micro-batch admitted each file, and how many records the file gave.
+
+    Files without a record, empty ones among them, are listed with 0 records.
+    """
 
     def per_file(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("file_name").agg(F.sum("records").alias("records"))
+        return batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
 
     query = start_stream(
-        file_admissions(spark, drop_dir, max_files_per_trigger),
+        csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger),
         APPEND,
         snapshots(f"{work_dir}/batches", per_file),
         f"{work_dir}/checkpoint",
@@ -562,7 +554,10 @@ def run_file_batches(
     stored = read_written(spark, f"{work_dir}/batches", None)
     if stored is None:
         return spark.createDataFrame([], FILE_BATCHES_DDL)
-    return stored.select("file_name", F.col("batch_id").cast("bigint"), F.col("records").cast("bigint"))
+    counts = stored.select("file_name", F.col("batch_id").cast("bigint"), "records")
+    return admitted_files(spark, f"{work_dir}/checkpoint").join(counts, ["file_name", "batch_id"], "left").select(
+        "file_name", "batch_id", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
+    )
 
 
 FEED_DDL = "city string, year string, month string, convictions string"
@@ -596,7 +591,7 @@ CRIME_RECORDS_SQL = f"""
 SELECT file_name, line_no,
        fields[1] AS city_code, fields[2] AS city, fields[3] AS major_category,
        fields[4] AS minor_category, fields[5] AS value, fields[6] AS year, fields[7] AS month
-FROM ({CRIME_LINE_FIELDS_SQL}) WHERE line <> ''
+FROM ({CRIME_LINE_FIELDS_SQL}) WHERE regexp_matches(line, '[^\\x00-\\x20]')
 """
 
 DECIMAL_NUMBER_SQL = r"regexp_matches({v}, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')"

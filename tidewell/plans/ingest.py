@@ -43,9 +43,9 @@ def drop_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_report(tables.drop_files(spark, tables_dir), tables.crime_lines(spark, tables_dir))
 
 
-def partition_report(records: DataFrame, delay: str = "1 day") -> DataFrame:
+def partition_report(records: DataFrame, delay_seconds: int = 86_400) -> DataFrame:
     """Per topic partition: record count, offset range and gaps, late records (more
-    than ``delay`` behind the partition's high mark), re-sent copies, NULL keys, NULL or
+    than ``delay_seconds`` behind the partition's high mark), re-sent copies, NULL keys, NULL or
     empty payloads and payloads that are not valid UTF-8."""
     keys = ["topic", "partition"]
     base = records.groupBy(*keys).agg(
@@ -57,7 +57,7 @@ def partition_report(records: DataFrame, delay: str = "1 day") -> DataFrame:
         F.count(F.when(F.col("value").isNotNull() & ~is_utf8("value"), 1)).alias("undecodable_values"),
     )
     late = (
-        late_records(records.select(*keys, "offset", "timestamp"), delay, group=keys)
+        late_records(records.select(*keys, "offset", "timestamp"), delay_seconds, group=keys)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("late_records"))
     )

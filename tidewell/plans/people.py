@@ -3,8 +3,8 @@ current profile per key.
 
 A payload is one JSON object with string fields ``firstName``, ``lastName`` and
 ``birthDate``; ``birthDate`` becomes an instant when written as
-``yyyy-MM-dd'T'HH:mm:ss.SSS`` plus a ``+hhmm`` offset. Anything that is not valid UTF-8
-text of one well-formed JSON object gives three NULLs, never an error.
+``yyyy-MM-dd'T'HH:mm:ss.SSS`` plus a ``+hhmm`` offset. Invalid bytes are read as U+FFFD.
+Anything that is not one well-formed JSON object gives three NULLs, never an error.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.functions import decode_utf8, parse_person
+from tidewell.functions import decode_utf8, is_utf8, parse_person
 from tidewell.operators import (
     first_delivery,
     late_records,
@@ -38,7 +38,7 @@ from tidewell.streaming import (
 
 PERSON_TOPIC_FILE = "person_records.parquet"
 PERSON_COLUMNS = ("firstName", "lastName", "birthDate")
-LATE_DELAY = "1 day"
+LATE_SECONDS = 86_400
 
 
 def person_rows(records: DataFrame, *keep: str) -> DataFrame:
@@ -52,18 +52,18 @@ def person_feed_rows(records: DataFrame, *keep: str) -> DataFrame:
 
     No stateful operator follows the watermark, so late records are still emitted.
     """
-    return person_rows(watermark(records, "timestamp", LATE_DELAY), *keep)
+    return person_rows(watermark(records, "timestamp", f"{LATE_SECONDS} seconds"), *keep)
 
 
 def on_time_rows(records: DataFrame) -> DataFrame:
     """Person rows of records that are not more than a day behind their partition."""
-    kept = on_time_records(records.select("partition", "offset", "timestamp", "value"), LATE_DELAY)
+    kept = on_time_records(records.select("partition", "offset", "timestamp", "value"), LATE_SECONDS)
     return person_rows(kept, "partition", "offset")
 
 
 def late_rows(records: DataFrame) -> DataFrame:
     """Records more than a day behind the high mark of their partition."""
-    late = late_records(records.select("partition", "offset", "timestamp"), LATE_DELAY)
+    late = late_records(records.select("partition", "offset", "timestamp"), LATE_SECONDS)
     return late.select("partition", "offset", "timestamp", "high_mark")
 
 
@@ -77,14 +77,16 @@ def rejected_rows(records: DataFrame) -> DataFrame:
     """Records whose feed row has a NULL field, with the first reason that applies.
 
     ``no_payload`` (value NULL or empty), ``not_object`` (not UTF-8 text of one JSON
-    object), ``missing_name`` (first or last name NULL), ``bad_birth_date``.
+    object), ``missing_name`` (first or last name NULL), ``bad_birth_date``. Invalid bytes
+    alone reject nothing.
     """
     # Parse once in its own projection; the reason rules then read its fields.
     parsed = records.select("partition", "offset", "value", parse_person("value").alias("_tw_person"))
     p = F.col("_tw_person")
+    incomplete = p["firstName"].isNull() | p["lastName"].isNull() | p["birthDate"].isNull()
     reason = (
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("no_payload"))
-        .when(~p["is_object"], F.lit("not_object"))
+        .when(~p["is_object"] | (incomplete & ~is_utf8("value")), F.lit("not_object"))
         .when(p["firstName"].isNull() | p["lastName"].isNull(), F.lit("missing_name"))
         .when(p["birthDate"].isNull(), F.lit("bad_birth_date"))
     )
@@ -202,7 +204,26 @@ SELECT partition, "offset", "timestamp", high_mark FROM (
 ) WHERE "timestamp" < high_mark - INTERVAL 1 DAY
 """
 
-# Reference SQL (DuckDB dialect) for the person rows: strict UTF-8, one JSON object,
+# Reference SQL (DuckDB dialect) for reading bytes as text. Bytes print as characters or as
+# \xHH, so valid sequences and the longest invalid ones can be told apart by a pattern; the
+# invalid ones become U+FFFD.
+_NEXT = r"\\x[89AB][0-9A-F]"
+_INVALID = "|".join((
+    rf"\\xE0\\x[AB][0-9A-F]", rf"\\xE[1-9A-CEF]{_NEXT}", rf"\\xED\\x[89][0-9A-F]",
+    rf"\\xF0\\x[9AB][0-9A-F](?:{_NEXT})?", rf"\\xF[1-3]{_NEXT}(?:{_NEXT})?",
+    rf"\\xF4\\x8[0-9A-F](?:{_NEXT})?", r"\\x[89A-F][0-9A-F]",
+))
+_VALID = "|".join((
+    r"[^\\]+", r"\\x[0-7][0-9A-F]", rf"\\x(?:C[2-9A-F]|D[0-9A-F]){_NEXT}",
+    rf"\\xE0\\x[AB][0-9A-F]{_NEXT}", rf"\\xE[1-9A-CEF]{_NEXT}{_NEXT}", rf"\\xED\\x[89][0-9A-F]{_NEXT}",
+    rf"\\xF0\\x[9AB][0-9A-F]{_NEXT}{_NEXT}", rf"\\xF[1-3]{_NEXT}{_NEXT}{_NEXT}",
+    rf"\\xF4\\x8[0-9A-F]{_NEXT}{_NEXT}",
+))
+SUBSTITUTED_TEXT_SQL = f"""decode(array_to_string(list_transform(
+    regexp_extract_all(value::VARCHAR, '{_VALID}|{_INVALID}'),
+    lambda x: CASE WHEN regexp_full_match(x, '{_VALID}') THEN x ELSE '\\xEF\\xBF\\xBD' END), '')::BLOB)"""
+
+# Reference SQL (DuckDB dialect) for the person rows: one JSON object,
 # string fields as text and other values as compact JSON text, and the birth instant only
 # for the exact form yyyy-MM-ddTHH:mm:ss.SSS plus a +hhmm offset.
 _PERSON_FIELD_SQL = """CASE WHEN is_object THEN
@@ -213,7 +234,9 @@ _PERSON_FIELD_SQL = """CASE WHEN is_object THEN
 
 PERSON_ROWS_SQL = f"""
 WITH decoded AS (
-  SELECT r.*, TRY(decode(value)) AS text FROM person_records r
+  SELECT r.*, TRY(decode(value)) IS NOT NULL AS is_utf8,
+         coalesce(TRY(decode(value)), {SUBSTITUTED_TEXT_SQL}) AS text
+  FROM person_records r
 ), parsed AS (
   SELECT *, TRY(text::JSON) AS j FROM decoded
 ), objects AS (
@@ -248,7 +271,8 @@ PERSON_RECORDS_REJECTED_SQL = f"""
 SELECT partition, "offset", reason FROM (
   SELECT partition, "offset",
          CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'no_payload'
-              WHEN NOT is_object THEN 'not_object'
+              WHEN NOT is_object OR NOT is_utf8 AND (firstName IS NULL OR lastName IS NULL OR birthDate IS NULL)
+                THEN 'not_object'
               WHEN firstName IS NULL OR lastName IS NULL THEN 'missing_name'
               WHEN birthDate IS NULL THEN 'bad_birth_date' END AS reason
   FROM ({PERSON_ROWS_SQL})

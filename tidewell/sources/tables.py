@@ -53,5 +53,5 @@ def person_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def non_empty(lines: DataFrame) -> DataFrame:
-    """Lines that yield a record: every line but the empty one."""
-    return lines.where(F.col("line") != F.lit(""))
+    """Lines that yield a record: all but blank ones (nothing beyond characters up to U+0020)."""
+    return lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
