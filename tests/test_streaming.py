@@ -127,14 +127,33 @@ def test_totals_do_not_depend_on_ansi_mode(spark):
     assert results[0] == results[1] == [("Cat", 13.0), ("Dog", None)]
 
 
-def test_kafka_stream_builds_a_subscription(spark):
-    try:
-        df = kafka_stream(spark, ["broker-1:9092", "broker-2:9092"], "notes.lines", max_offsets_per_trigger=1000)
-    except Exception as error:
-        # Without the Kafka connector on the class path the source cannot be found.
-        assert "kafka" in str(error).lower()
-    else:
-        assert df.isStreaming and "value" in df.columns
+class RecordingReader:
+    """Stands in for a session and its stream reader; keeps the options it is given."""
+
+    def __init__(self):
+        self.readStream, self.options = self, {}
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, name, value):
+        self.options[name] = value
+        return self
+
+    def load(self):
+        return self.options
+
+
+def test_kafka_stream_sets_the_subscription_options():
+    # Made-up broker and topic names for the test.
+    plain = {"format": "kafka", "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092", "subscribe": "notes.lines",
+             "startingOffsets": "earliest"}
+    servers = ["broker-1:9092", "broker-2:9092"]
+    assert kafka_stream(RecordingReader(), servers, "notes.lines") == plain
+    got = kafka_stream(RecordingReader(), ",".join(servers), "notes.lines", "latest", 1000, 16, failOnDataLoss="false")
+    assert got == plain | {"startingOffsets": "latest", "maxOffsetsPerTrigger": 1000, "minPartitions": 16,
+                           "failOnDataLoss": "false"}
 
 
 def test_restarted_feed_reads_each_file_once(spark):
