@@ -36,6 +36,19 @@ def test_quality_limits_follow_the_group(spark):
     assert judge_quality(df.limit(0)).collect() == []
 
 
+def test_upper_quality_limit_follows_a_source_with_many_tables(spark):
+    plain = " ".join(f"word{i}" for i in range(80))
+    table = plain.replace("0 ", "0 | ").replace("5 ", "5 | ").replace("7 ", "7 | ")
+    junk = " ".join(f"word{i}###" for i in range(80))
+    texts = [plain] * 200 + [table] * 100 + [junk] * 10
+    rows = [(i, text, "en", source) for source in ("shop", "prose") for i, text in enumerate(texts)
+            if source == "shop" or text != table or i % 10 == 0]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = judge_quality(df).where("kept").select("document.*").collect()
+    found = Counter((r.source, r.text) for r in kept)
+    assert found == {("shop", plain): 200, ("shop", table): 100, ("prose", plain): 200}
+
+
 def test_quality_keeps_good_documents(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     rows = quality_verdicts(spark, tables_dir).where("not base_failed").join(labels, "doc_id").collect()

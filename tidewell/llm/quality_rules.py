@@ -2,9 +2,10 @@
 
 Every measure of a text is summarised in a KLL quantile sketch per language and source. Sketches
 merge, so a small source takes the limits of its language, and a small language those of all
-documents. A limit lies a number of spreads from the median, where the spread is the distance to
-the lower quartile: up to half of a group can be junk without moving it. The limits, one row per
-language and source, are then joined to the documents.
+documents. A limit lies a number of spreads from the median. Each side has its own spread, the
+distance to the quartile on that side: where many documents hold tables or prices, the upper limit
+rises with them though the median has none, and junk in less than a quarter of a group does not
+move it. The limits, one row per language and source, are then joined to the documents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tidewell.llm.storage import documents
 from tidewell.llm.text_measures import with_repeated_words, with_word_measures
 
-#: Each adaptive measure, and the least spread that it is taken to have.
+#: Each adaptive measure, and the least spread that it is taken to have: where three quarters of a
+#: group have no symbol at all, the quartiles give no scale, and a single symbol is no fault.
 LEAST_SPREAD = {"symbols_per_word": 0.02, "dup_lines_per_word": 0.01, "word_length": 0.16}
 #: A limit lies so many spreads from the median.
 SPREADS = 8
@@ -73,8 +75,9 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     limits = []
     for name, least in LEAST_SPREAD.items():
         middle = quantile(name, 0.5)
-        reach = SPREADS * F.greatest(middle - quantile(name, 0.25), F.lit(least))
-        limits += [(middle - reach).alias(f"least_{name}"), (middle + reach).alias(f"most_{name}")]
+        below = SPREADS * F.greatest(middle - quantile(name, 0.25), F.lit(least))
+        above = SPREADS * F.greatest(quantile(name, 0.75) - middle, F.lit(least))
+        limits += [(middle - below).alias(f"least_{name}"), (middle + above).alias(f"most_{name}")]
     return wider.select("lang", "source", *limits)
 
 
