@@ -24,6 +24,13 @@ def test_measures_equal_plain_python(spark):
         assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
 
 
+def test_different_words_are_not_repeated_in_a_very_long_text(spark):
+    # The hashes of these two windows are equal in their lower 43 bits.
+    alike = " y z ".join(f"a{i} b{i} c{i}" for i in (174210, 379122))
+    df = spark.createDataFrame([("x " * 2**20 + alike,)], "text string")
+    assert with_repeated_words(with_word_measures(df)).first().n_repeat_words == 2**20
+
+
 def test_quality_limits_follow_the_group(spark):
     plain = " ".join(f"word{i}" for i in range(80))
     marked = " ".join(f"word{i}#" for i in range(80))

@@ -30,20 +30,19 @@ def with_word_measures(docs: DataFrame) -> DataFrame:
 def with_repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in three-word windows that the text holds twice or more.
 
-    Needs ``words``. Each window becomes one number, its hash above and its position below, so
-    that a plain sort brings equal windows together. Steps are bound as lambda arguments over
-    one-element arrays: a later filter on the result then can't make Spark repeat them per word.
+    Needs ``words``. A sort by the windows' 64-bit hashes brings equal windows together. Steps are
+    bound as lambda arguments over one-element arrays: a later filter on the result then can't
+    make Spark repeat them per word.
     """
-    windows = """if(size(t.words) < 3, array(), transform(sequence(0, size(t.words) - 3), i ->
-        shiftleft(xxhash64(t.words[i], t.words[i + 1], t.words[i + 2]), t.bits) | i))"""
+    starts = "if(size(all_words) < 3, cast(array() AS array<int>), sequence(0, size(all_words) - 3))"
+    windows = f"""transform({starts}, i ->
+        struct(xxhash64(all_words[i], all_words[i + 1], all_words[i + 2]) AS hash, i AS place))"""
     repeated = """filter(windows, (x, i) ->
-        shiftrightunsigned(x, t.bits) = shiftrightunsigned(get(windows, i - 1), t.bits)
-        or shiftrightunsigned(x, t.bits) = shiftrightunsigned(get(windows, i + 1), t.bits))"""
-    places = f"sort_array(transform({repeated}, x -> x & (shiftleft(1L, t.bits) - 1)))"
+        x.hash = get(windows, i - 1).hash or x.hash = get(windows, i + 1).hash)"""
+    places = f"sort_array(transform({repeated}, x -> x.place))"
     covered = """aggregate(transform(places, (p, i) ->
         least(3L, coalesce(get(places, i + 1) - p, 3L))), 0L, (n, x) -> n + x)"""
     return docs.withColumn("n_repeat_words", F.expr(f"""
         transform(array(words), all_words ->
-        transform(array(struct(all_words AS words, length(bin(size(all_words))) AS bits)), t ->
-        transform(array(sort_array(cast({windows} AS array<bigint>))), windows ->
-        transform(array({places}), places -> {covered})[0])[0])[0])[0]"""))
+        transform(array(sort_array({windows})), windows ->
+        transform(array({places}), places -> {covered})[0])[0])[0]"""))
