@@ -121,3 +121,13 @@ def test_transcripts(spark):
     got = parse_transcripts(df, model).orderBy("transcript.turns").collect()
     assert [tuple(t) for t in got[0].turns] == [("user", "why?"), ("assistant", "because.\nSo it is."), ("user", "thanks")]
     assert [r.rendered for r in got[1:]] == ["", ""] and got[0].rendered.startswith("<|user|>\nwhy?\n<|end|>\n")
+
+
+def test_turns_keep_all_their_text(spark):
+    # Chat turns made up for this test.
+    answer = "\nAssistant: fine {}.\nMore.\n\nAnd more.\nEnd."
+    labelled = [([("user", f"\nUser: hello.\nHow is {i}?"), ("assistant", answer.format(i))] * 2,) for i in range(20)]
+    model = fit_speakers(spark.createDataFrame(labelled, "turns array<struct<role:string,text:string>>"))
+    said = "Do this.\nNote: save first\n# Installation guide\n\n[1] Smith\n    x = 1\n\n    y = 2"
+    text = f"User: Note: how?\n\nAssistant: {said}\n\nUser:\n    z = 3\n"
+    assert model.turns(text) == [("user", "Note: how?"), ("assistant", said), ("user", "    z = 3")]

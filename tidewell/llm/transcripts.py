@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,39 @@ from pyspark.sql import functions as F
 
 #: The model is fitted on at most so many labelled transcripts.
 SAMPLE = 2000
+#: A marker names a speaker if it begins at least this share of a role's turns.
+SPEAKER_SHARE = 0.01
 _MARKER = re.compile(
     r"\s*(?:#+\s*(\w{1,12})\s*:?|\[(\w{1,12})\]:?|<\|?(\w{1,12})\|?>|\*\*(\w{1,12}):?\*\*:?|(\w{1,12}):)(?=\s|$)"
 )
 
 
-def read_lines(text: str) -> list[tuple[str, str, bool, bool]]:
-    """``(line without its marker, marker, after a blank line, asks)`` for lines with any text."""
-    out, blank = [], True
+class Line(NamedTuple):
+    """A line with any text, and what the model sees of it."""
+
+    gap: str
+    """The blank lines before it, each with its line end."""
+    text: str
+    unmarked: str
+    """The text after the marker."""
+    marker: str
+    blank: bool
+    """Whether it comes first or after a blank line."""
+    asks: bool
+
+
+def read_lines(text: str) -> list[Line]:
+    """The lines with any text; only blank lines at the end are in none of them."""
+    out, gap = [], ""
     for line in text.split("\n"):
         if line.strip():
             found = _MARKER.match(line)
             marker = next(filter(None, found.groups())).lower() if found else ""
-            out.append((line[found.end() :] if found else line, marker, blank, line.rstrip()[-1] == "?"))
-        blank = not line.strip()
+            unmarked = line[found.end() :].lstrip() if found else line
+            out.append(Line(gap, line, unmarked, marker, bool(gap) or not out, line.rstrip()[-1] == "?"))
+            gap = ""
+        else:
+            gap += f"{line}\n"
     return out
 
 
@@ -46,13 +66,14 @@ class SpeakerModel:
     start: np.ndarray
     follow: np.ndarray
     markers: dict[str, np.ndarray]
+    speakers: frozenset[str]
     other_marker: np.ndarray
     flags: np.ndarray
 
-    def states(self, lines: list[tuple[str, str, bool, bool]]) -> list[int]:
+    def states(self, lines: list[Line]) -> list[int]:
         """The likeliest state of each line."""
         back, score = np.zeros((len(lines), len(self.start)), dtype=np.int16), self.start
-        for i, (_, marker, blank, asks) in enumerate(lines):
+        for i, (*_, marker, blank, asks) in enumerate(lines):
             if i:
                 through = score[:, None] + self.follow
                 back[i] = through.argmax(axis=0)
@@ -64,14 +85,21 @@ class SpeakerModel:
         return path[::-1]
 
     def turns(self, text: str | None) -> list[tuple[str, str]]:
-        """The turns of a transcript as ``(role, text)``; none without any text or role."""
+        """The turns of a transcript as ``(role, text)``; none without any text or role.
+
+        A turn's text is as written, but for its speaker marker and the white space around it.
+        """
         turns: list[tuple[str, list[str]]] = []
         lines = read_lines(text or "") if self.roles else []
-        for (line, marker, *_), state in zip(lines, self.states(lines)):
-            if state % 2 == 0 or not turns:
-                turns.append((self.roles[state // 2], []))
-            turns[-1][1].append(line)
-        return [(role, "\n".join(part).strip()) for role, part in turns]
+        for line, state in zip(lines, self.states(lines)):
+            begins = state % 2 == 0
+            if begins or not turns:
+                spoken = begins and line.marker in self.speakers
+                turns.append((self.roles[state // 2], [line.unmarked if spoken else line.text]))
+            else:
+                turns[-1][1].append(line.gap + line.text)
+        # The first line with text keeps its indentation.
+        return [(role, re.sub(r"\A\s*\n", "", "\n".join(part)).rstrip()) for role, part in turns]
 
 
 def fit_speakers(labelled: DataFrame, sample: int = SAMPLE) -> SpeakerModel:
@@ -89,7 +117,7 @@ def fit_speakers(labelled: DataFrame, sample: int = SAMPLE) -> SpeakerModel:
     for dialogue in dialogues:
         before = None
         for role, lines in dialogue:
-            for i, (_, marker, blank, asks) in enumerate(lines):
+            for i, (*_, marker, blank, asks) in enumerate(lines):
                 state = 2 * roles.index(role) + (i > 0)
                 # A turn is read alone here, so its first line's blank is that of its separator.
                 flags[2 * blank + asks, state] += 1
@@ -103,9 +131,14 @@ def fit_speakers(labelled: DataFrame, sample: int = SAMPLE) -> SpeakerModel:
     markers = {
         m: np.log(np.array([seen[m, s] + 1e-3 for s in range(size)]) / total) for m in {m for m, _ in seen} | {""}
     }
+    # A word like "Note:" can begin a turn too; speakers do so often, and seldom stand elsewhere.
+    speakers = frozenset(
+        m for m in markers if m and sum(seen[m, s] for s in range(0, size, 2)) > sum(seen[m, s] for s in range(1, size, 2))
+        and any(seen[m, s] >= SPEAKER_SHARE * total[s] for s in range(0, size, 2))
+    )
     return SpeakerModel(
         roles, np.log(start / max(start.sum(), 1)), np.log(follow / follow.sum(axis=1, keepdims=True)),
-        markers, np.log(1e-3 / total), np.log(flags / flags.sum(axis=0)),
+        markers, speakers, np.log(1e-3 / total), np.log(flags / flags.sum(axis=0)),
     )
 
 
