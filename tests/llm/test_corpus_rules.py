@@ -7,7 +7,7 @@ from tidewell.llm.quality_rules import judge_quality, quality_verdicts
 from tidewell.llm.shards import document_shards
 from tidewell.llm.text_measures import with_repeated_words, with_word_measures
 from tidewell.llm.transcripts import fit_speakers, parse_transcripts
-from tidewell.llm.url_filter import RULES, filter_urls
+from tidewell.llm.url_filter import RULES, filter_urls, page_verdicts
 
 
 def test_measures_equal_plain_python(spark):
@@ -102,6 +102,14 @@ def test_urls(spark):
     assert (got[2].host, got[2].path) == ("a.example.org", "/es/1")
 
 
+def test_unwanted_words_are_whole_words_of_the_host(spark, tmp_path):
+    hosts = {"downloads.a.net": "allow", "threads.net": "allow", "alphabets.net": "allow", "ads.a.net": "block",
+             "best-casino.net": "block", "m.poker.net:80": "block"}
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(hosts)], "page_id int, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r.host: r.verdict for r in page_verdicts(spark, str(tmp_path)).collect()} == hosts
+
+
 def test_shards_are_even_and_numbered(spark, tables_dir):
     rows = document_shards(spark, tables_dir).collect()
     sizes = Counter()

@@ -20,7 +20,7 @@ from tidewell.session import job_folder
 
 #: Error rate of every filter after the first.
 RATE = 1 / 32
-#: Words in a host's own name that put the host on the list of unwanted hosts.
+#: Whole words of a host's name, split at dots and hyphens, that put it on the list of unwanted hosts.
 UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "spam", "viagra")
 
 #: The rules of the registered job: hosts with their subdomains, and the start of the path.
@@ -148,5 +148,6 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...], hosts: Dat
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge all pages by the fixed rules, then by the corpus's hosts with unwanted names."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    hosts = pages.select(url_parts("url")[0].alias("host")).where(F.col("host").rlike("|".join(UNWANTED_WORDS)))
+    unwanted = rf"(^|[.@-])({'|'.join(UNWANTED_WORDS)})($|[.:-])"
+    hosts = pages.select(url_parts("url")[0].alias("host")).where(F.col("host").rlike(unwanted))
     return filter_urls(pages, RULES, hosts.distinct()).select("page.page_id", "host", "path", "rule", "verdict")
