@@ -89,6 +89,12 @@ def test_languages(spark):
     assert predict_languages(df, fit_languages(df.limit(0))).first().lang_pred == "und"
 
 
+def test_copies_do_not_outweigh_their_language(spark):
+    rows = [(f"the house and the garden number {i}", "en") for i in range(20)]
+    once, copied = (spark.createDataFrame(r, "text string, lang string") for r in (rows, rows + rows[:1] * 500))
+    assert (fit_languages(once).trigrams == fit_languages(copied).trigrams).all()
+
+
 def test_urls(spark):
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x=/de/", "http://example.org/en/12", "http://example.org/en/2",
             "http://x.com/fr/", "http://x.com/de/a#b", "http://notorg/", "http://org", "https://bad.net", "https://m.bad.net/x"]

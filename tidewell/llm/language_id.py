@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewell.llm.storage import documents
 
 CLASSES = 4096
-#: The model is fitted on about this many labelled documents of each language.
+#: The model is fitted on about this many different labelled texts of each language.
 SAMPLE = 1500
 STEPS = 12
 #: Overlapping trigrams repeat each other's evidence, so their log-likelihood counts this much.
@@ -98,12 +98,14 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit on rows with ``text`` and ``lang``; rows where either is null are passed over.
 
-    About ``sample`` documents of each language are read, chosen by a hash of their text. What
-    reaches the driver is one row per language and trigram class. Without any labelled row the
-    model knows no language and predicts ``und``.
+    About ``sample`` different texts of each language are read, chosen by a hash; copies of a text
+    count once, or one with many copies would outweigh its language. What reaches the driver is one
+    row per language and trigram class. Without any labelled row the model knows no language and
+    predicts ``und``.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = F.count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(different).collect()}
     if not sizes:
         return LanguageModel((), np.empty((0, CLASSES)))
     share = F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, sample / v)])
@@ -122,7 +124,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             )
 
     counts = (
-        rows.where(draw < share[F.col("lang")])
+        rows.where(draw < share[F.col("lang")]).distinct()
         .mapInArrow(run, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .toPandas()
