@@ -9,7 +9,6 @@ language is not split among similar ones.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ UNKNOWN = "und"
 
 _ROWS = 128
 _PIECE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 _BYTES = np.full(256, 32, dtype=np.uint32)
 _BYTES[128:] = np.arange(128, 256)
 _BYTES[ord("a") : ord("z") + 1] = _BYTES[ord("A") : ord("Z") + 1] = np.arange(97, 123)
@@ -90,7 +88,7 @@ class LanguageModel:
         top = share.argmax(axis=1)
         return [
             (self.languages[top[i]], float(min(1.0, share[i, top[i]])))
-            if _LETTER.search(texts[i] or "") else (UNKNOWN, 0.0)
+            if any(map(str.isalpha, texts[i] or "")) else (UNKNOWN, 0.0)
             for i in range(n)
         ]
 
