@@ -71,7 +71,7 @@ class LongestMatch:
         for stretch in stretches(text):
             found = stretch.split()
             known = self._known
-            new = set(found) - known.keys()
+            new = set(found).difference(known)
             for word in new:
                 known[word] = self.count(b" " + word.encode())
             words += len(found)
