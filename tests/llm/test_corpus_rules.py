@@ -56,6 +56,14 @@ def test_upper_quality_limit_follows_a_source_with_many_tables(spark):
     assert found == {("shop", plain): 200, ("shop", table): 100, ("prose", plain): 200}
 
 
+def test_quality_of_short_texts_and_of_runs(spark, tables_dir):
+    short = spark.createDataFrame([(i, "few words", "en", "") for i in range(300)], "doc_id long, text string, lang string, source string")
+    assert {(r.base_failed, r.kept) for r in judge_quality(short).collect()} == {(True, False)}
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    once, again = (judge_quality(d, ["doc_id"]).collect() for d in (docs, docs.repartition(7)))
+    assert Counter(once) == Counter(again)
+
+
 def test_quality_keeps_good_documents(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     rows = quality_verdicts(spark, tables_dir).where("not base_failed").join(labels, "doc_id").collect()

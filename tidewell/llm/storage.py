@@ -21,6 +21,6 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized(ids: DataFrame) -> DataFrame:
-    """Mark a stored list of ids for broadcast when it is short; Spark joins a longer one."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def sized(table: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """Mark a stored table for broadcast when it has few rows; Spark joins a longer one."""
+    return F.broadcast(table) if table.count() <= most else table
