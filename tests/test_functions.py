@@ -211,3 +211,23 @@ def test_birth_dates_have_one_form(spark):
 
     df = spark.createDataFrame([("2001-02-03T04:05:06.789+0000",), ("+12001-02-03T04:05:06.789+0000",)], "v string")
     assert [r[0] is None for r in df.select(parse_birth_date("v")).collect()] == [False, True]
+
+
+def test_parse_person_keeps_numbers_as_written(spark):
+    # Made-up payloads.
+    long = "9" * 30
+    cases = {
+        '{"firstName": 1.50, "lastName": -1e2}': ("1.50", "-1e2"),
+        '{"firstName": %s, "lastName": {"a": 1.50, "b": ["2", 3E+5, true, null]}}' % long: (
+            long, '{"a":1.50,"b":["2",3E+5,true,null]}'),
+        '{"firstName": "1.50", "lastName": "a \\"7\\" b"}': ("1.50", 'a "7" b'),
+        '{"firstName": "\uf8a9", "lastName": "x"}': ("\uf8a9", "x"),
+        '{"firstName": "A", "lastName": "%s", "n": [%s]}' % ("\\n" * 50_000, '"a", 1, ' * 50_000 + "2"): ("A", "\n" * 50_000),
+        '{"firstName": 1.2.3}': (None, None),
+        '{"firstName": 012}': (None, None),
+        '{"firstName":"A"},"~"] junk': (None, None),
+        '{"firstName":"A"} junk': (None, None),
+    }
+    df = one_col(spark, [c.encode() for c in cases], "v binary")
+    got = [(r[0]["firstName"], r[0]["lastName"]) for r in df.select(parse_person("v")).collect()]
+    assert got == list(cases.values())

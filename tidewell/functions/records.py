@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,24 @@ _CORRUPT = "_corrupt_record"
 # Only standard JSON is well-formed: no single quotes, no NaN.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A JSON number outside strings, with everything since the number before it.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+# What stands before a number inside an object or array.
+_BEFORE_NUMBER = r"[:,\[]\s*[-0-9]"
+
+# A private-use character that marks numbers while a text is parsed.
+_MARK = "\uf8a9"
+
 # The one accepted form of a birth date, as written.
 BIRTH_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}$"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_crime_line(line: Column | str) -> Column:
     """Parse one extract line into the seven declared string fields.
 
@@ -41,31 +57,44 @@ def csv_field_count(line: Column | str) -> Column:
 def parse_json(
     text: Column | str, schema: str, corrupt_column: str | None = None
 ) -> Column:
-    """Parse JSON text into a struct with a declared schema.
+    """Parse JSON text into a struct with a declared schema of string fields.
 
     Missing keys give NULL, other keys are ignored and keys match exactly. A number,
-    boolean, object or array in a string field gives its compact JSON text. Malformed
-    text never fails the row: its fields are NULL, and ``corrupt_column`` (when given,
-    as an extra string field) holds the text, which tells it apart from a valid
-    object with missing keys. NULL or empty text gives a NULL struct.
+    boolean, object or array in a field gives its compact JSON text, numbers as they are
+    written. Malformed text never fails the row: its fields are NULL, and
+    ``corrupt_column`` (when given, as an extra string field) holds a text, which tells
+    it apart from a valid object with missing keys. NULL or empty text gives a NULL
+    struct.
     """
-    if corrupt_column is None:
-        return F.from_json(_col(text), schema, _STRICT_JSON)
-    return F.from_json(
-        _col(text),
-        f"{schema}, {corrupt_column} string",
-        {"columnNameOfCorruptRecord": corrupt_column, "mode": "PERMISSIVE"} | _STRICT_JSON,
-    )
+    original = _col(text)
+    # Spark's parser rewrites numbers but leaves strings alone, so numbers are parsed as marked
+    # strings. A text that holds the mark itself is parsed as it is.
+    marked = original.rlike(_BEFORE_NUMBER) & ~original.contains(_MARK)
+    read = F.when(marked, F.regexp_replace(original, _NUMBER, f'$1"{_MARK}$2{_MARK}"')).otherwise(original)
+    options = dict(_STRICT_JSON)
+    if corrupt_column is not None:
+        schema = f"{schema}, {corrupt_column} string"
+        options |= {"columnNameOfCorruptRecord": corrupt_column, "mode": "PERMISSIVE"}
+    names = [field.split()[0] for field in schema.split(",")]
+
+    def as_written(parsed: Column) -> Column:
+        fields = (F.regexp_replace(parsed["of"][name], f'"?{_MARK}"?', "").alias(name) for name in names)
+        return F.when(parsed["marked"] & parsed["of"].isNotNull(), F.struct(*fields)).otherwise(parsed["of"])
+
+    return once(F.struct(F.from_json(read, schema, options).alias("of"), marked.alias("marked")), as_written)
 
 
 def is_one_json_value(text: Column | str) -> Column:
     """True when the text is a single well-formed JSON value with nothing after it.
 
     The parser stops after the first value, so the text is read as the first of two
-    array elements: anything more than one value breaks the array or adds an element.
+    array elements: anything more than one value breaks the array or adds an element. The
+    second element is a hash of the text, which the text can't hold itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"~"]')), "array<string>", _STRICT_JSON)
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "~"), F.lit(False))
+    value = _col(text)
+    end = F.hex(F.xxhash64(value))
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == end), F.lit(False))
 
 
 def parse_timestamp(c: Column | str, fmt: str) -> Column:
@@ -84,17 +113,18 @@ def parse_person(value: Column | str) -> Column:
     compact JSON text.
     """
     text = decode_utf8(value)
-    parsed = parse_json(text, PERSON_DDL, _CORRUPT)
-    is_object = F.coalesce(
-        parsed.isNotNull() & parsed[_CORRUPT].isNull() & is_one_json_value(text),
-        F.lit(False),
-    )
-    return F.struct(
-        F.when(is_object, parsed["firstName"]).alias("firstName"),
-        F.when(is_object, parsed["lastName"]).alias("lastName"),
-        parse_birth_date(F.when(is_object, parsed["birthDate"])).alias("birthDate"),
-        is_object.alias("is_object"),
-    )
+
+    def person(p: Column) -> Column:
+        is_object = F.coalesce(p["of"].isNotNull() & p["of"][_CORRUPT].isNull() & p["whole"], F.lit(False))
+        return F.struct(
+            F.when(is_object, p["of"]["firstName"]).alias("firstName"),
+            F.when(is_object, p["of"]["lastName"]).alias("lastName"),
+            parse_birth_date(F.when(is_object, p["of"]["birthDate"])).alias("birthDate"),
+            is_object.alias("is_object"),
+        )
+
+    parsed = parse_json(text, PERSON_DDL, _CORRUPT).alias("of")
+    return once(F.struct(parsed, is_one_json_value(text).alias("whole")), person)
 
 
 def parse_birth_date(c: Column | str) -> Column:
