@@ -80,3 +80,21 @@ def high_marks(recs):
 def is_late(r, marks):
     m = marks[(r["partition"], r["offset"])]
     return m is not None and r["timestamp"] < m - dt.timedelta(days=1)
+
+
+def terminal_sessions(recs, gap=dt.timedelta(minutes=10)):
+    """(terminal, start, end, messages, words) of every session, record by record."""
+    terminals = {}
+    for r in {(r["partition"], r["key"], r["value"], r["timestamp"]) for r in recs if r["key"] is not None}:
+        text = None if r[2] is None else utf8(r[2])
+        words = len([w for w in re.split(r"[ \t\n\r\f\v]+", text or "") if w])
+        terminals.setdefault(r[1].decode("utf-8", "replace"), []).append((r[3], words))
+    out = []
+    for terminal, found in terminals.items():
+        found.sort()
+        start = 0
+        for i in range(1, len(found) + 1):
+            if i == len(found) or found[i][0] - found[i - 1][0] > gap:
+                out.append((terminal, found[start][0], found[i - 1][0], i - start, sum(w for _, w in found[start:i])))
+                start = i
+    return out

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("drop_files", "crime_lines", "text_records", "person_records")
+TABLES = ("drop_files", "crime_lines", "restated_files", "restated_lines", "text_records", "person_records")
 
 
 def duck(folder):

@@ -46,12 +46,3 @@ def test_scans_read_only_the_columns_they_need(spark, data_root, column):
     plan = plan_text(people.late_rows(persons))
     assert "ReadSchema: struct<partition:int,offset:bigint,timestamp:timestamp>" in plan
     assert f"{column}:binary" not in plan
-
-
-def test_word_counts_by_batch_are_running_counts(spark):
-    from tidewell.plans.messages import word_counts_by_batch
-
-    rows = [(0, 10, b"a b"), (0, 11, b"a"), (0, 13, None), (1, 5, b"b")]
-    df = spark.createDataFrame(rows, "partition int, offset long, value binary")
-    got = sorted(tuple(r) for r in word_counts_by_batch(df, 2).select("batch_id", "word", "word_count").collect())
-    assert got == [(0, "a", 2), (0, "b", 2), (1, "a", 2), (1, "b", 2)]

@@ -154,6 +154,9 @@ def test_kafka_stream_sets_the_subscription_options():
     got = kafka_stream(RecordingReader(), ",".join(servers), "notes.lines", "latest", 1000, 16, failOnDataLoss="false")
     assert got == plain | {"startingOffsets": "latest", "maxOffsetsPerTrigger": 1000, "minPartitions": 16,
                            "failOnDataLoss": "false"}
+    instant = dt.datetime(2026, 3, 15, 1, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    since = kafka_stream(RecordingReader(), servers, "notes.lines", instant)
+    assert since["startingTimestamp"] == "1773532800000" and "startingOffsets" not in since
 
 
 def test_restarted_feed_reads_each_file_once(spark):

@@ -4,8 +4,10 @@ from collections import Counter
 import pytest
 
 import brute
-from helpers import norm
+from helpers import duck, norm, rows, same_multiset, sql_rows
 from tidewell.plans import messages, people
+from tidewell.sources.topics import envelope_stream
+from tidewell.streaming import wait_until_done
 
 
 def person_tuple(row, *keep):
@@ -252,3 +254,25 @@ def test_person_jobs_do_not_depend_on_ansi_mode(spark, tables_dir):
         finally:
             spark.conf.unset("spark.sql.ansi.enabled")
     assert results[0] == results[1]
+
+
+def test_feed_from_a_start_keeps_later_offsets_whatever_their_time(spark, tables_dir):
+    new = rows(messages.message_feed_new(spark, tables_dir))
+    text = {(r["partition"], r["offset"]): r["value"] for r in brute.records(tables_dir, "text_records")}
+    assert new and same_multiset([r[:2] for r in new], sql_rows(duck(tables_dir), messages.MESSAGE_FEED_NEW_SQL))
+    assert all(v == (None if text[p, o] is None else text[p, o].decode("utf-8", "replace")) for p, o, v in new)
+    assert messages.message_feed_new(spark, tables_dir, "earliest").count() == len(text)
+    assert messages.message_feed_new(spark, tables_dir, "latest").count() == 0
+    future = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    assert messages.message_feed_new(spark, tables_dir, future).count() == 0
+
+
+def test_stored_word_counts_are_running_counts(spark, tmp_path, capfd):
+    for part in ([(0, 10, b"a b"), (1, 5, b"b")], [(0, 11, b"a"), (0, 13, None)], []):
+        df = spark.createDataFrame(part, "partition int, offset long, value binary")
+        df.write.mode("append").parquet(str(tmp_path / "in"))
+        stream = envelope_stream(spark, str(tmp_path / "in"))
+        wait_until_done(messages.start_word_count_tables(stream, str(tmp_path / "out"), str(tmp_path / "ck"), "available_now"))
+    got = spark.read.parquet(str(tmp_path / "out")).select("batch_id", "word", "word_count").collect()
+    assert sorted(map(tuple, got)) == [(0, "a", 1), (0, "b", 2), (1, "a", 2), (1, "b", 2), (2, "a", 2), (2, "b", 2)]
+    assert "Batch: 2" in capfd.readouterr().out

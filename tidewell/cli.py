@@ -7,11 +7,12 @@ Streaming jobs run until stopped, or with ``--once`` process what is there and s
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans import clean, crime, ingest, messages, people
-from tidewell.sources import envelope_stream, kafka_stream, tables
+from tidewell.sources import EARLIEST, LATEST, envelope_stream, envelope_table, kafka_stream, records_since, tables
 from tidewell.streaming import APPEND, COMPLETE, UPDATE, change_log, snapshots, start_stream
 
 TOTALS = {
@@ -28,8 +29,17 @@ CONSOLE_TOTALS = {"category": lambda year: (lambda r: crime.category_totals(r, y
 
 def _topic(spark: SparkSession, args) -> DataFrame:
     if args.archive:
-        return envelope_stream(spark, args.archive, file_glob=args.glob, max_files_per_trigger=args.max_files)
-    return kafka_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_offsets)
+        records = envelope_stream(spark, args.archive, file_glob=args.glob, max_files_per_trigger=args.max_files)
+        return records_since(records, envelope_table(spark, args.archive), args.start)
+    return kafka_stream(spark, args.brokers, args.topic, args.start, max_offsets_per_trigger=args.max_offsets)
+
+
+def _start(text: str) -> str | dt.datetime:
+    """``earliest``, ``latest`` or an instant such as ``2026-03-15T00:00:00Z`` (UTC unless it names an offset)."""
+    if text in (EARLIEST, LATEST):
+        return text
+    instant = dt.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
 
 
 def _trigger(args):
@@ -63,6 +73,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
             src.add_argument("--brokers", help="Kafka bootstrap servers, host:port[,host:port]")
             p.add_argument("--glob", help="with --archive: only files whose name matches, e.g. notes-*.parquet")
             p.add_argument("--topic", help="Kafka topic name")
+            p.add_argument("--start", type=_start, default=EARLIEST,
+                           help="earliest (default), latest for new records only, or an instant, on the first start")
             p.add_argument("--max-offsets", type=int, help="records per micro-batch (Kafka)")
         else:
             p.add_argument("drop_dir", help="drop directory of CSV extracts (path or URI)")

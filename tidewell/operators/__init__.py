@@ -4,6 +4,7 @@ from tidewell.operators.aggregates import (
     order_columns,
     running_sum,
     sort_result,
+    top_per_group,
     top_rows,
 )
 from tidewell.operators.keyed import content_fingerprints, first_delivery, latest_by_key
@@ -29,6 +30,7 @@ __all__ = [
     "running_sum",
     "sort_result",
     "sql_over_stream",
+    "top_per_group",
     "top_rows",
     "watermark",
     "where_present",

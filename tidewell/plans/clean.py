@@ -1,5 +1,5 @@
-"""Clean category totals as a stream: re-sent files skipped, rejected lines quarantined,
-the ranked table kept after every micro-batch.
+"""Streams over dropped files that skip re-sent files and quarantine rejected lines: category
+totals, ranked after every micro-batch, and the typed conviction table.
 
 Input is landed line files: Parquet files of ``file_id, file_name, modified_at,
 line_no, line`` in which every drop file's lines sit in one landed file, so a
@@ -11,10 +11,10 @@ micro-batch always holds whole drop files. Each batch, run through ``foreachBatc
    first landed elsewhere (earlier ``modified_at``, then smaller ``file_name``) is a
    candidate copy;
 2. confirms candidates line by line against the first file's lines, read again from
-   the first files' own landed files (their paths are in the registry; a semi-join with
-   the whole landed folder when there are very many);
-3. appends its rejected lines to the quarantine table;
-4. adds the totals of its accepted lines of new files to the previous batch's table.
+   the landed folder;
+3. writes its rejected lines to the quarantine table;
+4. hands its accepted lines of new files on: to the conviction table as typed rows, or to
+   the category totals, which are added to the previous batch's table.
 
 Every output is written under ``batch_id=<n>`` and reads only earlier batches, so a
 batch replayed after a failure rewrites exactly what it wrote before. Files must land
@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewell.functions import parse_crime_line
 from tidewell.operators import content_fingerprints
 from tidewell.plans.crime import DEFAULT_YEAR, category_order, conviction_totals, with_reject_reason
+from tidewell.plans.conviction_rows import CONVICTIONS_DDL, typed_records
 from tidewell.schemas import CRIME_FIELDS
 from tidewell.streaming import APPEND, read_written, start_stream, wait_until_done
 
@@ -68,20 +69,23 @@ def _add_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-class CleanTotalsBatch:
-    """The ``foreachBatch`` step of the clean totals stream (see the module notes)."""
+class CleanLinesBatch:
+    """A ``foreachBatch`` step that works on accepted lines alone (see the module notes).
 
-    def __init__(
-        self, landed_dir: str, work_dir: str, year: str = DEFAULT_YEAR, compact_every: int = DEFAULT_COMPACT_EVERY
-    ):
+    Subclasses say in ``keep`` what becomes of them.
+    """
+
+    def __init__(self, landed_dir: str, work_dir: str, compact_every: int = DEFAULT_COMPACT_EVERY):
         self.landed_dir = landed_dir
         self.registry = f"{work_dir}/registry"
         self.registry_base = f"{work_dir}/registry_base"
         self.quarantine = f"{work_dir}/quarantine"
-        self.tables = f"{work_dir}/tables"
-        self.year = year
         self.compact_every = max(1, int(compact_every))
 
+    def keep(self, records: DataFrame, batch_id: int) -> None:
+        """Store the batch's accepted records: ``file_name, line_no`` and the seven string fields."""
+        raise NotImplementedError
+
     def _deltas(self, spark: SparkSession, first: int, last: int) -> DataFrame:
         paths = [f"{self.registry}/batch_id={i}" for i in range(first, last + 1)]
         if not paths:
@@ -165,19 +169,69 @@ class CleanTotalsBatch:
         ).parquet(f"{self.quarantine}/batch_id={batch_id}")
 
         accepted = lines.where(F.col("reason").isNull()).join(resent, on="file_id", how="left_anti")
-        parsed = accepted.select(parse_crime_line("line").alias("r")).select(
-            *[F.col("r")[f].alias(f) for f in CRIME_FIELDS]
-        )
-        added = conviction_totals(parsed, ["major_category"], self.year)
+        parsed = accepted.select("file_name", "line_no", parse_crime_line("line").alias("r"))
+        self.keep(parsed.select("file_name", "line_no", *[F.col("r")[f].alias(f) for f in CRIME_FIELDS]), batch_id)
+        prints.write.mode("overwrite").parquet(f"{self.registry}/batch_id={batch_id}")
+        self._compact(spark, prints, batch_id)
+        candidates.unpersist()
+
+
+class CleanTotalsBatch(CleanLinesBatch):
+    """Adds each batch's totals to the table of the batch before."""
+
+    def __init__(
+        self, landed_dir: str, work_dir: str, year: str = DEFAULT_YEAR, compact_every: int = DEFAULT_COMPACT_EVERY
+    ):
+        super().__init__(landed_dir, work_dir, compact_every)
+        self.tables, self.year = f"{work_dir}/tables", year
+
+    def keep(self, records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        added = conviction_totals(records, ["major_category"], self.year)
         previous = (
             spark.createDataFrame([], TOTALS_DDL)
             if batch_id == 0
             else spark.read.schema(TOTALS_DDL).parquet(f"{self.tables}/batch_id={batch_id - 1}")
         )
         _add_totals(previous, added).write.mode("overwrite").parquet(f"{self.tables}/batch_id={batch_id}")
-        prints.write.mode("overwrite").parquet(f"{self.registry}/batch_id={batch_id}")
-        self._compact(spark, prints, batch_id)
-        candidates.unpersist()
+
+
+class ConvictionTableBatch(CleanLinesBatch):
+    """Writes each batch's typed rows to a folder of its own in the conviction table.
+
+    A batch that fails between its writes is run again and replaces whatever it left behind, in the
+    table as in the quarantine, so neither loses or repeats a row.
+    """
+
+    def __init__(self, landed_dir: str, table: str, work_dir: str, compact_every: int = DEFAULT_COMPACT_EVERY):
+        super().__init__(landed_dir, work_dir, compact_every)
+        self.table = table
+
+    def keep(self, records: DataFrame, batch_id: int) -> None:
+        typed_records(records).write.mode("overwrite").parquet(f"{self.table}/batch_id={batch_id}")
+
+
+def start_conviction_table(
+    lines: DataFrame,
+    landed_dir: str,
+    table: str,
+    work_dir: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
+) -> StreamingQuery:
+    """Land the records of ``lines`` (a ``landed_line_stream`` of ``landed_dir``) in ``table``.
+
+    Rejected lines go to ``work_dir/quarantine`` with their reason.
+    """
+    step = ConvictionTableBatch(landed_dir, table, work_dir, compact_every)
+    return start_stream(lines, APPEND, step, checkpoint, trigger)
+
+
+def read_conviction_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of the conviction table; none before anything has landed."""
+    written = read_written(spark, table, None)
+    return spark.createDataFrame([], CONVICTIONS_DDL) if written is None else written.drop("batch_id")
 
 
 def start_clean_totals(

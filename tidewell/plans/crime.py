@@ -417,6 +417,19 @@ def start_feed(
     return start_stream(feed, APPEND, "parquet", checkpoint, trigger, path=out_path)
 
 
+def start_feed_tables(
+    spark: SparkSession,
+    drop_dir: str,
+    tables_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 2,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Store the conviction feed batch by batch, and show 10 rows of each batch, untruncated."""
+    feed = conviction_feed(csv_stream(spark, drop_dir, max_files_per_trigger=max_files_per_trigger))
+    return start_stream(feed, APPEND, snapshots(tables_dir, show=10), checkpoint, trigger)
+
+
 def start_totals(
     spark: SparkSession,
     drop_dir: str,
@@ -464,7 +477,7 @@ def run_totals(
 ) -> DataFrame:
     """Run a running-total job over everything in ``drop_dir`` and return its last table.
 
-    ``order`` re-applies a ranking to the table read back from storage.
+    With ``order`` every stored table is ranked, and so is the one returned.
     """
     query = start_totals(
         spark,
@@ -474,6 +487,7 @@ def run_totals(
         f"{work_dir}/checkpoint",
         max_files_per_trigger,
         trigger="available_now",
+        transform=(lambda table: table.orderBy(*order)) if order else None,
         shuffle_partitions=shuffle_partitions,
     )
     wait_until_done(query)

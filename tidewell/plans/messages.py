@@ -6,6 +6,8 @@ byte sequences become U+FFFD, so a bad producer never stops a stream.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from tidewell.functions import decode_utf8, is_utf8, split_on_space, whitespace_
 from tidewell.operators import explode_rows, project_expr, top_rows
 from tidewell.session import job_folder
 from tidewell.sources import tables
-from tidewell.sources.topics import envelope_stream
+from tidewell.sources.topics import envelope_stream, records_since
 from tidewell.streaming import (
     APPEND,
     COMPLETE,
@@ -22,6 +24,7 @@ from tidewell.streaming import (
     change_log,
     run_append,
     run_complete,
+    snapshots,
     start_stream,
     wait_until_done,
 )
@@ -59,23 +62,6 @@ def word_counts(records: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.col("word")).alias("word_count"))
 
 
-def word_counts_by_batch(records: DataFrame, batches: int = 6) -> DataFrame:
-    """The running word count as it stands after each of ``batches`` equal cuts of the topic.
-
-    A partition's offsets are cut into equal ranges, and range ``k`` of every partition
-    arrives in batch ``k``. Each batch counts its own words once; a word's count is then
-    added to that batch and all later ones.
-    """
-    span = records.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-    batch = F.expr(f"{int(batches)} * (offset - first) div (last - first + 1)")
-    tokens = records.join(span, "partition").select(
-        batch.alias("batch"), split_on_space(decode_utf8("value")).alias("word")
-    )
-    counts = explode_rows(tokens, "word").groupBy("batch", "word").agg(F.count("word").alias("n"))
-    later = F.explode(F.sequence("batch", F.lit(int(batches) - 1).cast("bigint"))).alias("batch_id")
-    return counts.select(later, "word", "n").groupBy("batch_id", "word").agg(F.sum("n").alias("word_count"))
-
-
 def normalized_word_counts(records: DataFrame) -> DataFrame:
     """Word counts with case folded and white-space runs as separators.
 
@@ -129,6 +115,13 @@ def start_word_count(
     return start_stream(word_counts(records), COMPLETE, "console", checkpoint, trigger, num_rows=20)
 
 
+def start_word_count_tables(
+    records: DataFrame, tables_dir: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Store the whole running word count after every batch, and show 20 of its rows."""
+    return start_stream(word_counts(records), COMPLETE, snapshots(tables_dir, show=20), checkpoint, trigger)
+
+
 def start_top_words(
     records: DataFrame, k: int = 100, checkpoint: str | None = None, trigger: str | None = None
 ) -> StreamingQuery:
@@ -170,16 +163,20 @@ def message_feed(spark: SparkSession, folder: str) -> DataFrame:
     return run_append(message_values(values), job_folder(spark, "message_feed"))
 
 
+def message_feed_new(
+    spark: SparkSession, folder: str, start: str | dt.datetime = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Stream the text topic archived under ``folder`` from ``start`` on: ``partition, offset, value``."""
+    new = records_since(text_stream(spark, folder), tables.text_records(spark, folder), start)
+    values = new.select("partition", "offset", decode_utf8("value").alias("value"))
+    return run_append(values, job_folder(spark, "message_feed_new"))
+
+
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count over the text topic archived under ``folder``."""
     return run_complete(word_counts(text_stream(spark, folder)), job_folder(spark, "word_count"))
 
 
-def word_count_by_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The running word count after each of six cuts of the text topic."""
-    return word_counts_by_batch(spark.read.parquet(f"{folder}/{TEXT_TOPIC_FILE}"))
-
-
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens of the text topic under ``folder``."""
     return ranked_words(tables.text_records(spark, folder), k)
@@ -209,11 +206,6 @@ def undecodable_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine").select("topic", "partition", "offset", "byte_length")
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Append listed records to a quarantine table."""
-    rows.write.mode("append").parquet(path)
-
-
 # Reference SQL (DuckDB dialect): records of both topics whose payload is present but is
 # not well-formed UTF-8 (DuckDB's decode validates strictly, so TRY gives NULL for them).
 UNDECODABLE_RECORDS_SQL = """
@@ -221,3 +213,11 @@ SELECT topic, partition, "offset", CAST(octet_length(value) AS INTEGER) AS byte_
 FROM (SELECT * FROM text_records UNION ALL SELECT * FROM person_records)
 WHERE value IS NOT NULL AND TRY(decode(value)) IS NULL
 """
+
+# Reference SQL (DuckDB dialect): records from the first one of their partition at or after an instant.
+MESSAGE_FEED_NEW_SQL = """
+SELECT partition, "offset" FROM text_records JOIN (
+  SELECT partition, min("offset") AS first FROM text_records
+  WHERE "timestamp" >= TIMESTAMPTZ '2026-03-15 00:00:00+00' GROUP BY partition
+) USING (partition) WHERE "offset" >= first
+"""

@@ -1,14 +1,17 @@
 """Sources: drop directories, topics and landed raw tables."""
 
 from tidewell.sources.files import csv_stream, csv_table, object_store_csv_stream, storage_uri
-from tidewell.sources.topics import envelope_stream, envelope_table, kafka_stream
+from tidewell.sources.topics import EARLIEST, LATEST, envelope_stream, envelope_table, kafka_stream, records_since
 
 __all__ = [
+    "EARLIEST",
+    "LATEST",
     "csv_stream",
     "csv_table",
     "envelope_stream",
     "envelope_table",
     "kafka_stream",
     "object_store_csv_stream",
+    "records_since",
     "storage_uri",
 ]

@@ -9,7 +9,6 @@ from tidewell.streaming.sinks import (
     last_batch_id,
     progress_summary,
     read_changes,
-    read_latest,
     read_snapshot,
     read_written,
     run_append,
@@ -28,7 +27,6 @@ __all__ = [
     "last_batch_id",
     "progress_summary",
     "read_changes",
-    "read_latest",
     "read_snapshot",
     "read_written",
     "run_append",

@@ -48,10 +48,13 @@ def console_sink(
     )
 
 
-def snapshots(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFunction:
+def snapshots(
+    folder: str, transform: Callable[[DataFrame], DataFrame] | None = None, show: int | None = None
+) -> BatchFunction:
     """``foreachBatch`` function writing each batch's output to ``folder/batch_id=<n>``.
 
-    ``transform`` (optional) reshapes the batch first, for example to rank a table. A
+    ``transform`` (optional) reshapes the batch first, for example to rank a table, and
+    ``show`` prints that many rows of it, untruncated, under the batch's number. A
     batch replayed after a failure replaces only the ``batch_id=<n>`` folder that the
     same query wrote for that batch (including any uncommitted leftovers of the failed
     attempt), so the stored output stays exact; nothing else under ``folder`` is touched.
@@ -59,7 +62,11 @@ def snapshots(folder: str, transform: Callable[[DataFrame], DataFrame] | None =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = transform(batch) if transform else batch
-        table.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        path = f"{folder}/batch_id={batch_id}"
+        table.write.mode("overwrite").parquet(path)
+        if show is not None:
+            print(f"Batch: {batch_id}")
+            batch.sparkSession.read.schema(table.schema).parquet(path).show(show, truncate=False)
 
     return write
 
@@ -148,20 +155,6 @@ def last_batch_id(query: StreamingQuery) -> int | None:
     return None
 
 
-def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The current table from update-mode batch outputs: per key, its newest row.
-
-    One partial aggregate over all stored change rows; a replayed batch has rewritten
-    its own folder, so every key's newest row is exact.
-    """
-    changes = spark.read.parquet(folder)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_tw_row")
-    )
-    return latest.select(*keys, *[F.col("_tw_row")[c].alias(c) for c in values])
-
-
 def read_written(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame | None:
     """Parquet data under ``path``, or ``None`` when nothing was ever written there."""
     reader = spark.read if schema is None else spark.read.schema(schema)
