@@ -32,13 +32,11 @@ def brute_force(rows):
     return out
 
 
-def test_divergence_equals_a_count_of_every_term(spark, tables_dir, monkeypatch):
+def test_divergence_equals_a_count_of_every_term(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     want = brute_force(docs.collect())
     rows = audit.document_divergence(spark, tables_dir).collect()
     assert {tuple(r) for r in rows} == want and len(rows) == len(want)
-    monkeypatch.setattr(audit, "DICTIONARY", 20_000)  # several turns
-    assert {tuple(r) for r in audit.source_divergence(docs).collect()} == want
 
 
 def test_odd_rows(spark):

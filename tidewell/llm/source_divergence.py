@@ -1,20 +1,22 @@
 """How the word use of each source departs from that of its language and of its other sources.
 
-Documents become exact sparse count vectors over the terms that enough documents of their language
-hold. The vectors are summed for each source, and the sums compared. A term that two sources both
-lack, or that only one has, is never looked up for the pair: its share in the comparison follows from
-how many terms of a source have each count, so the work follows the terms that sources have in common.
+A document is an exact sparse vector of term counts. Tasks sum the vectors of each source as they
+read them, and the sums are merged by term; terms that too few documents of a language hold are left
+out. The vocabulary stays a table and may have any size.
+
+Sums are then compared in pairs. A term that two sources both lack, or that only one has, is never
+looked up for the pair: its part in the comparison follows from how many terms of a source have each
+count, so the work follows the terms that sources have in common.
 
 Counts are turned into whole parts of a billion (``_share``), and all sums are of whole numbers.
 """
 
 from __future__ import annotations
 
-import math
-import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +27,67 @@ from tidewell.session import job_folder
 MIN_DOCUMENTS = 3
 #: Terms listed for each source.
 LISTED_TERMS = 200
-#: Different terms counted at once; their dictionary passes through the Spark driver (under 500 MB).
-DICTIONARY = 4_000_000
+#: Terms that a task sums up before it hands them on (about 200 MB).
+HELD_TERMS = 1_000_000
 
 _WHOLE = 1_000_000_000
-_BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_VECTORS = "lang string, source string, vector struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+#: A-Z as a-z; other characters that are no letters, of ASCII, as spaces.
+_LETTERS = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
+_COUNTS = "lang string, source string, term string, n long, documents long"
+
+
+class GroupSums:
+    """Sums of documents' count vectors, and of the documents that hold each term, for each group."""
+
+    def __init__(self) -> None:
+        self._counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        self._documents: dict[tuple[str, str], Counter] = defaultdict(Counter)
+
+    def add(self, text: str, group: tuple[str, str]) -> None:
+        """Add one document."""
+        terms = text.encode().translate(_LETTERS).split()
+        self._counts[group].update(terms)
+        self._documents[group].update(set(terms))
 
+    def size(self) -> int:
+        return sum(map(len, self._counts.values()))
 
-def _terms(text: Column) -> Column:
-    """Runs of ASCII letters and characters beyond ASCII, with A-Z as a-z."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, _BREAKS), "")
+    def take(self) -> Iterator[pa.RecordBatch]:
+        """Hand out the sums and begin anew."""
+        for (lang, source), counts in self._counts.items():
+            terms = pa.array(list(counts), pa.binary()).cast(pa.string())
+            holding = map(self._documents[lang, source].__getitem__, counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(counts)), pa.repeat(source, len(counts)), terms,
+                 pa.array(list(counts.values()), pa.int64()), pa.array(list(holding), pa.int64())],
+                ["lang", "source", "term", "n", "documents"],
+            )
+        self.__init__()
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``lang, source, term, n`` of all terms that enough documents of their language hold.
+
+    Takes ``text, lang, source`` without nulls. Terms are runs of ASCII letters and characters beyond
+    ASCII, with A-Z as a-z.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = GroupSums()
+        for batch in batches:
+            for text, *group in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "source"))):
+                sums.add(text, tuple(group))
+            if sums.size() > HELD_TERMS:
+                yield from sums.take()
+        yield from sums.take()
+
+    by_lang = Window.partitionBy("lang", "term")
+    return (
+        docs.select("text", "lang", "source").mapInArrow(run, _COUNTS)
+        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        .withColumn("documents", F.sum("documents").over(by_lang))
+        .where(F.col("documents") >= MIN_DOCUMENTS).drop("documents")
+    )
 
 
 def _share(count: str, total: str, terms: str) -> Column:
@@ -49,44 +100,6 @@ def _gap(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q}) div {q})"
 
 
-def term_counts(docs: DataFrame, folder: str) -> DataFrame:
-    """``lang, source, term, n`` of all terms that enough documents of their language hold.
-
-    Takes ``text, lang, source`` without nulls. One vectorizer serves all languages, as a term is
-    counted together with the name of its language. Where the documents have more different terms than
-    a dictionary should hold, they are counted in several turns, each for a part of the terms.
-    """
-    spark = docs.sparkSession
-    tagged = F.transform(_terms(F.col("text")), lambda term: F.concat("lang", F.lit(" "), term))
-    terms = docs.select("lang", "source", tagged.alias("terms"))
-    different = terms.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    turns = max(1, math.ceil(different / DICTIONARY))
-    # A dictionary must not be empty: these rows put the empty term into each.
-    filling = spark.range(MIN_DOCUMENTS).select(*(F.lit("").alias(c) for c in ("lang", "source")), F.array(F.lit("")).alias("terms"))
-    counts = None
-    for turn in range(turns):
-        some = terms if turns == 1 else terms.withColumn(
-            "terms", F.filter("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(turns)) == turn))
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=MIN_DOCUMENTS, vocabSize=2**31 - 1)
-        model = vectorizer.fit(some.unionByName(filling))
-        names = pa.array(model.vocabulary, pa.string())
-        dictionary = stored(
-            spark.createDataFrame(pa.table({"index": pa.array(range(len(names)), pa.int32()), "tagged": names})),
-            folder, f"dictionary{turn}",
-        )
-        path = f"{folder}/vectors{turn}"
-        model.transform(some).select("lang", "source", "vector").write.parquet(path)
-        vectors = spark.read.schema(_VECTORS).parquet(path)
-        sums = (
-            vectors.select("lang", "source", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-            .groupBy("lang", "source", F.col("indices").alias("index")).agg(F.sum(F.col("values").cast("long")).alias("n"))
-        )
-        named = sums.join(dictionary, "index").where("tagged != ''").select(
-            "lang", "source", F.substring_index("tagged", " ", -1).alias("term"), "n")
-        counts = named if counts is None else counts.unionByName(named)
-    return stored(counts, folder, "counts")
-
-
 def source_divergence(docs: DataFrame) -> DataFrame:
     """Compare every source of a language with the language and with its other sources.
 
@@ -99,7 +112,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     """
     folder = job_folder(docs.sparkSession, "divergence")
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    counts = term_counts(docs, folder)
+    counts = stored(term_counts(docs), folder, "counts")
     by_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"))
     langs = by_lang.groupBy("lang").agg(F.sum("n_lang").alias("total_lang"), F.count("*").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own"))
