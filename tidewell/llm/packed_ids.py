@@ -125,13 +125,13 @@ class _Vocabulary:
         begins = np.zeros(self.size, dtype=bool)
         begins[[i for t, i in self.tokenizer.get_vocab().items() if t[:1] == "Ġ"]] = True
         self._begins = begins
-        self.encoder = WordEncoder(self._encode)
+        self.encoder = WordEncoder(self._encode, remembered=1_200_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        """Words of the form " word" are joined: each one's first token alone begins with a space."""
+        """Words that hold one space, the first character, are joined: each one's first token alone
+        begins with a space. Other white space does not matter unless it touches that space."""
         out: list[bytes] = [b""] * len(words)
-        plain = [i for i, w in enumerate(words) if w[:1] == " " and not any(map(str.isspace, w[1:]))]
-        plain = [i for i in plain if len(words[i]) > 1]
+        plain = [i for i, w in enumerate(words) if w[:1] == " " != w and w.count(" ") == 1 and not w[1].isspace()]
         for at in range(0, len(plain), 10_000):
             some = plain[at : at + 10_000]
             text = "".join(words[i] for i in some)

@@ -28,56 +28,55 @@ def stretches(text: str) -> Iterator[str]:
         at = end
 
 
-def spaced_words(stretch: str) -> tuple[str, list[str]]:
-    """Split into a first word and the words that follow one space each.
-
-    White space next to a space belongs to the word it touches, so such words hold spaces.
-    The first word is empty if the stretch begins with a space and a word.
-    """
-    words = stretch.split(" ")
-    if any(not w or w[0].isspace() or w[-1].isspace() for w in set(words)):
-        words = _CUT.split(stretch)
-        if words[0][:1] == " " and not words[0][1:2].isspace() and len(words[0]) > 1:
-            words.insert(0, "")
-        return words[0], [w[1:] for w in words[1:]]
-    return words[0], words[1:]
+def _parts(text: str) -> tuple[str, list[str]]:
+    """A first part, and the parts that follow one space each, cut only where that is safe."""
+    first, *rest = _CUT.split(text)
+    if len(first) > 1 and first[0] == " " and not first[1].isspace():
+        return "", [first[1:], *(part[1:] for part in rest)]
+    return first, [part[1:] for part in rest]
 
 
 class WordEncoder:
     """Turns texts into bytes with a function that encodes many distinct strings at once."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED) -> None:
+        self._encode, self._remembered = encode, remembered
         self._known: dict[str, bytes] = {}
 
     def texts(self, texts: list[str | None]) -> Iterator[bytes]:
         """The encoded form of each text, in order; a null counts as an empty text."""
-        group: list[list[tuple[str, list[str]]]] = []
+        group: list[str] = []
         size = 0
         for text in texts:
             if text and len(text) > STRETCH:
                 yield from self._group(group)
                 group, size = [], 0
-                yield b"".join(
-                    b"".join(self._group([[spaced_words(part)]])) for part in stretches(text)
-                )
+                yield b"".join(b"".join(self._group([part])) for part in stretches(text))
                 continue
-            group.append([spaced_words(text)] if text else [])
+            group.append(text or "")
             size += len(text or "")
             if size > STRETCH:
                 yield from self._group(group)
                 group, size = [], 0
         yield from self._group(group)
 
-    def _group(self, group: list[list[tuple[str, list[str]]]]) -> Iterator[bytes]:
+    def _group(self, group: list[str]) -> Iterator[bytes]:
         known = self._known
-        new = list(set().union(*(words for text in group for _, words in text)) - known.keys())
-        first = [word for text in group for word, _ in text]
-        found = self._encode([" " + w for w in new] + first)
-        known.update(zip(new, found))
-        heads = iter(found[len(new) :])
-        out = [b"".join(next(heads) + b"".join(map(known.__getitem__, w)) for _, w in text) for text in group]
-        if len(known) > REMEMBERED:
-            for word in new:
+        split = [(first, rest) for first, *rest in (text.split(" ") for text in group)]
+        new = set().union(*(rest for _, rest in split)).difference(known)
+        # Two white-space characters in a row belong together if the first of them is a space.
+        odd = {word for word in new if not word or word[0].isspace()}
+        if odd:
+            split = [(first, rest) if odd.isdisjoint(rest) else _parts(text) for text, (first, rest) in zip(group, split)]
+            new = set().union(*(rest for _, rest in split)).difference(known)
+        words = list(new)
+        found = self._encode([" " + word for word in words] + [first for first, _ in split])
+        known.update(zip(words, found))
+        out = [
+            first + b"".join(map(known.__getitem__, rest))
+            for first, (_, rest) in zip(found[len(words) :], split)
+        ]
+        if len(known) > self._remembered:
+            for word in words:
                 del known[word]
         yield from out
