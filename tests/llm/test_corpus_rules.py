@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -80,6 +81,8 @@ def test_passages_are_found_whatever_surrounds_them(spark):
             (7, f"{noise} {passage[:100]} {noise}")]
     df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, start int")
     items = spark.createDataFrame([(9, passage), (9, passage), (8, "too short"), (7, None)], "item_id long, text string")
+    unnamed = spark.createDataFrame([(None, passage)], items.schema)
+    assert {r.doc_id for r in find_passages(df, unnamed).collect()} == {1, 5, 6}
     got = {(r.doc_id, r.item_id): (r.start, r.similarity) for r in find_passages(df, items).collect()}
     assert got[1, 9] == (50, 1.0) and got[5, 9] == (0, 1.0) and set(got) == {(1, 9), (5, 9), (6, 9)}
     assert find_passages(df, items.limit(0)).collect() == [] == find_passages(df.limit(0), items).collect()
@@ -153,3 +156,29 @@ def test_turns_keep_all_their_text(spark):
     said = "Do this.\nNote: save first\n# Installation guide\n\n[1] Smith\n    x = 1\n\n    y = 2"
     text = f"User: Note: how?\n\nAssistant: {said}\n\nUser:\n    z = 3\n"
     assert model.turns(text) == [("user", "Note: how?"), ("assistant", said), ("user", "    z = 3")]
+
+
+def test_passages_changed_to_the_least_similarity_are_found(spark):
+    draw = random.Random(8)
+    items = [[f"w{draw.randrange(5000)}" for _ in range(draw.randint(15, 60))] for _ in range(150)]
+
+    def shingles(words):
+        return Counter(zip(*(words[i:] for i in range(5))))
+
+    docs, want = [], set()
+    for i, words in enumerate(items):
+        for side in range(2):
+            changed = list(words)
+            for n in range(1, 8):  # words at one edge, until the similarity is just 0.8 or more
+                again = list(changed)
+                again[n - 1 if side else -n] = f"new{n}"
+                a, b = shingles(words), shingles(again)
+                if (a & b).total() < 0.8 * (a | b).total():
+                    break
+                changed = again
+            docs.append((len(docs), " ".join(["x", "y", *changed, "z"])))
+            want.add((docs[-1][0], i))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    passages = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_passages(df, passages).collect()}
+    assert len(got & want) >= 0.99 * len(want) and got <= want

@@ -1,11 +1,10 @@
 """Documents that hold benchmark passages.
 
 A passage is looked for in windows as long as itself. Windows are laid where a document shares a
-five-word shingle with a passage, at the place that lines the two up: a window of the wanted
-similarity shares at least one, so none is missed. Each window gets a SimHash of its words. The
-64 bits are cut into one block more than the allowed number of differing bits, so two
-fingerprints within that distance agree in at least one block, which is how they are joined. The
-similarity of the weighted shingles then decides.
+five-word shingle with a passage, at the place that lines the two up, and are compared with that
+passage only. Each window gets a SimHash of its words. The 64 bits are cut into one block more than the
+allowed number of differing bits, so two fingerprints within that distance agree in at least one
+block, which is how they are joined. The similarity of the weighted shingles then decides.
 """
 
 from __future__ import annotations
@@ -19,9 +18,11 @@ from tidewell.llm.storage import documents
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS = 16
+#: Passages changed to the least similarity differ in up to 18 bits where they are short.
+BLOCKS = 21
 RADIUS = BLOCKS - 1
-_WIDTH = 64 // BLOCKS
+#: The first bit of each block, and the end.
+_CUTS = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
 #: Passages are taken in groups of about this many shingles (about 50 MB), sent to every executor.
 GROUP_SHINGLES = 500_000
 
@@ -78,7 +79,8 @@ def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     texts. Empty tables give no rows; repeated passages are found once; other columns are ignored.
     """
     items = passages.select("item_id", _plain_words("text").alias("item_words")).distinct()
-    items = items.where(F.size("item_words") >= SHINGLE).withColumn("n_words", F.size("item_words"))
+    items = items.where(F.size("item_words") >= SHINGLE).select(
+        "*", F.size("item_words").alias("n_words"), F.xxhash64("item_id", "item_words").alias("item"))  # an id may be null
     total = items.agg(F.sum("n_words")).first()[0] or 0
     groups = max(1, math.ceil(total / GROUP_SHINGLES))
     found = None
@@ -90,8 +92,8 @@ def find_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
     anchors = (
-        items.select("item_words", "n_words", F.explode(F.expr(f"sequence(0, n_words - {SHINGLE})")).alias("place"))
-        .select("n_words", "place", _shingle("item_words", "place").alias("shingle"),
+        items.select("item", "item_words", "n_words", F.explode(F.expr(f"sequence(0, n_words - {SHINGLE})")).alias("place"))
+        .select("item", "n_words", "place", _shingle("item_words", "place").alias("shingle"),
                 F.when(F.col("place") > 0, _shingle("item_words", "place - 1")).alias("shingle_before"))
         .distinct()
     )
@@ -107,23 +109,25 @@ def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - F.col("n_words")))
     windows = (
         places.join(F.broadcast(anchors), "shingle").where(first)
-        .select("doc_id", "n_words", start.alias("start"), "words")
-        .select("doc_id", "n_words", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window"))
+        .select("doc_id", "item", "n_words", start.alias("start"), "words")
+        .select("doc_id", "item", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window"))
         .distinct()
         .withColumn("bits", _simhash("window"))
     )
     blocks = F.posexplode(F.array(*(
-        F.shiftrightunsigned("bits", _WIDTH * i).bitwiseAND(2**_WIDTH - 1) for i in range(BLOCKS)
+        F.shiftrightunsigned("bits", first).bitwiseAND(2 ** (end - first) - 1) for first, end in zip(_CUTS, _CUTS[1:])
     ))).alias("block", "value")
-    index = items.withColumn("bits", _simhash("item_words")).select("item_id", "n_words", "item_words", F.col("bits").alias("item_bits"), blocks)
+    index = items.withColumn("bits", _simhash("item_words")).select("item", F.col("bits").alias("item_bits"), blocks)
     differ = F.col("bits").bitwiseXOR(F.col("item_bits"))
     # Fingerprints that agree in several blocks are met once, in the first of them.
+    cuts = f"array({', '.join(map(str, _CUTS))})"
     met_before = F.expr(f"""exists(sequence(0, {BLOCKS - 1}), i -> i < block and
-        (shiftrightunsigned(bits ^ item_bits, i * {_WIDTH}) & {2**_WIDTH - 1}) = 0)""")
+        (shiftrightunsigned(bits ^ item_bits, {cuts}[i]) & (shiftleft(1L, {cuts}[i + 1] - {cuts}[i]) - 1)) = 0)""")
     return (
         windows.select("*", blocks)
-        .join(F.broadcast(index), ["n_words", "block", "value"])
+        .join(F.broadcast(index), ["item", "block", "value"])
         .where((F.bit_count(differ) <= RADIUS) & ~met_before)
+        .join(F.broadcast(items), "item")
         .select("doc_id", "item_id", "start",
                 weighted_similarity(_shingles("window"), _shingles("item_words")).alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
