@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.byte_bpe import decode_ids, encode_texts, vocabulary
+from tidewell.llm.byte_bpe import encode_texts, vocabulary
 from tidewell.llm.decontamination import find_passages
 from tidewell.llm.language_id import UNKNOWN, fit_languages, predict_languages
 from tidewell.llm.near_duplicates import near_duplicates
@@ -52,8 +52,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents that are left: ``doc_id, n_tokens, ids`` and the text decoded again."""
-    ranks = vocabulary()
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, vocabulary(), decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.col("decoded").cast("string").alias("text"),
     )

@@ -34,6 +34,9 @@ def test_encoding_equals_the_public_library_and_decodes_to_the_text(spark, ranks
         text = texts[row.doc_id] or ""
         assert bytes(row.ids) == np.array(library.encode_ordinary(text), "<u4").tobytes(), text
         assert bytes(row.decoded).decode() == text
+    at_once = encode_texts(df, vocabulary(), decode=True)
+    assert at_once.exceptAll(decode_ids(encode_texts(df, vocabulary()), vocabulary())).count() == 0
+    assert encode_texts(df.limit(0), vocabulary(), decode=True).collect() == []
 
 
 def test_joining_halves_gives_the_merge_of_the_whole(ranks):

@@ -47,9 +47,10 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self._matches = regex.compile(PATTERN).findall
-        self._words = WordEncoder(lambda words: [self._id_bytes(w) for w in words])
+        # Most words are one match, so matches need little memory of their own.
+        self._words = WordEncoder(lambda words: [self._id_bytes(w) for w in words], remembered=400_000)
         self._stays = functools.lru_cache(50_000)(self._stays)
-        self._match_ids = functools.lru_cache(300_000)(self._match_ids)
+        self._match_ids = functools.lru_cache(20_000)(self._match_ids)
 
     def _merge(self, run: bytes) -> list[int]:
         """Join the neighbouring pair of lowest rank, leftmost first, until none is a token."""
@@ -150,8 +151,8 @@ def vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Encode every ``text``, giving ``doc_id, ids``.
+def encode_texts(docs: DataFrame, ranks: bytes, decode: bool = False) -> DataFrame:
+    """Encode every ``text``, giving ``doc_id, ids``; with ``decode`` also ``decoded``, the ids' bytes.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text has no ids, an
     empty table gives no rows, repeated rows are encoded each, and other columns are ignored.
@@ -164,11 +165,13 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
             for at in range(0, len(batch), _ROWS):
                 part = batch.slice(at, _ROWS)
                 ids = list(codec.encode(part.column("text").to_pylist()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"]
-                )
+                columns = [part.column("doc_id"), pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(pa.array([codec.decode(memoryview(x)) for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + ", decoded binary" * decode
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -194,8 +197,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode all documents: token counts and digests of the ids and decoded bytes."""
-    ranks = vocabulary()
-    return decode_ids(encode_texts(documents(spark, sf_dir), ranks), ranks).select(
+    return encode_texts(documents(spark, sf_dir), vocabulary(), decode=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
