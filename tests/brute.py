@@ -98,3 +98,23 @@ def terminal_sessions(recs, gap=dt.timedelta(minutes=10)):
                 out.append((terminal, found[start][0], found[i - 1][0], i - start, sum(w for _, w in found[start:i])))
                 start = i
     return out
+
+
+def hourly_words(recs, delay=dt.timedelta(days=1)):
+    """(hour start, word) to [occurrences, messages] of every closed hour, record by record."""
+    marks, last = high_marks(recs), {}
+    for r in recs:
+        last[r["partition"]] = max(r["timestamp"], last.get(r["partition"], r["timestamp"]))
+    on_time = {(r["partition"], r["key"], r["value"], r["timestamp"]) for r in recs
+               if (m := marks[r["partition"], r["offset"]]) is None or r["timestamp"] >= m - delay}
+    out = {}
+    for _, _, value, when in on_time:
+        hour = when.replace(minute=0, second=0, microsecond=0)
+        if min(last.values()) < hour + dt.timedelta(hours=1) + delay:
+            continue
+        words = Counter(w.lower() for w in re.split(r"[ \t\n\r\f\v]+", (value and utf8(value)) or "") if w)
+        for word, n in words.items():
+            count = out.setdefault((hour, word), [0, 0])
+            count[0] += n
+            count[1] += 1
+    return out
