@@ -128,7 +128,7 @@ def test_undecodable_records_lists_invalid_payloads(spark, tables_dir):
 
 
 def test_word_count_golden_batches_and_restart(spark, tmp_path):
-    # Made-up messages for the test, as typed into a console producer; one file per micro-batch.
+    # Messages as typed into a console producer; one file per micro-batch.
     batches = [
         ["test", "test 2", "test 3", "test 4", "test 5"],
         ["hello"],
