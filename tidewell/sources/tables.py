@@ -18,6 +18,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """Pattern by which a file stream reads the Parquet table ``name`` under ``folder``.
+
+    It takes the table as one file or as a folder of files. A stream can't read the plain path of
+    a single file, which Spark takes for the folder that its partitions lie in.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def drop_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed file list: ``file_id, file_name, modified_at``."""
     return spark.read.parquet(table_path(folder, "drop_files"))
