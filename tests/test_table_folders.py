@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import rows, same_multiset
-from tidewell.plans import crime
+from tidewell.plans import crime, people
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,8 @@ def same_rows(spark, landed, job, count):
 
 def test_rejected_lines(spark, landed):
     same_rows(spark, landed, crime.crime_lines_rejected, 2)
+
+
+def test_person_topic(spark, landed):
+    same_rows(spark, landed, people.latest_person_profiles, 3)
+    same_rows(spark, landed, people.person_feed, 3)

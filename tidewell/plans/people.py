@@ -36,7 +36,6 @@ from tidewell.streaming import (
     wait_until_done,
 )
 
-PERSON_TOPIC_FILE = "person_records.parquet"
 PERSON_COLUMNS = ("firstName", "lastName", "birthDate")
 LATE_SECONDS = 86_400
 
@@ -121,7 +120,7 @@ def profiles_from_changes(changes: DataFrame) -> DataFrame:
 
 def person_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The person topic archived under ``folder``, read as a stream from its first record."""
-    return envelope_stream(spark, folder, file_glob=PERSON_TOPIC_FILE)
+    return envelope_stream(spark, tables.table_pattern(folder, "person_records"))
 
 
 def start_person_feed(
