@@ -59,3 +59,12 @@ def test_rejected_lines(spark, landed):
 def test_person_topic(spark, landed):
     same_rows(spark, landed, people.latest_person_profiles, 3)
     same_rows(spark, landed, people.person_feed, 3)
+
+
+def test_rejected_person_records(spark, landed):
+    same_rows(spark, landed, people.person_records_rejected, 2)
+
+
+def test_a_topic_without_records_has_no_rejected_ones(spark, tmp_path):
+    (tmp_path / "person_records.parquet").mkdir()
+    assert people.person_records_rejected(spark, str(tmp_path)).count() == 0

@@ -30,6 +30,7 @@ from tidewell.streaming import (
     UPDATE,
     change_log,
     last_batch_id,
+    read_appended,
     read_changes,
     run_append,
     start_stream,
@@ -38,6 +39,7 @@ from tidewell.streaming import (
 
 PERSON_COLUMNS = ("firstName", "lastName", "birthDate")
 LATE_SECONDS = 86_400
+REJECTED_DDL = "partition int, offset bigint, reason string"
 
 
 def person_rows(records: DataFrame, *keep: str) -> DataFrame:
@@ -179,7 +181,7 @@ def person_records_rejected(spark: SparkSession, folder: str) -> DataFrame:
         person_stream(spark, folder), f"{work}/quarantine", f"{work}/checkpoint", "available_now"
     )
     wait_until_done(query)
-    return spark.read.parquet(f"{work}/quarantine").select("partition", "offset", "reason")
+    return read_appended(spark, f"{work}/quarantine", REJECTED_DDL)
 
 
 def latest_person_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tidewell.streaming.sinks import (
     console_sink,
     last_batch_id,
     progress_summary,
+    read_appended,
     read_changes,
     read_snapshot,
     read_written,
@@ -26,6 +27,7 @@ __all__ = [
     "console_sink",
     "last_batch_id",
     "progress_summary",
+    "read_appended",
     "read_changes",
     "read_snapshot",
     "read_written",
