@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import rows, same_multiset
-from tidewell.plans import crime, people
+from tidewell.plans import crime, messages, people
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +68,9 @@ def test_rejected_person_records(spark, landed):
 def test_a_topic_without_records_has_no_rejected_ones(spark, tmp_path):
     (tmp_path / "person_records.parquet").mkdir()
     assert people.person_records_rejected(spark, str(tmp_path)).count() == 0
+
+
+def test_text_topic(spark, landed):
+    same_rows(spark, landed, messages.undecodable_records, 2)
+    same_rows(spark, landed, messages.message_feed, 3)
+    same_rows(spark, landed, messages.word_count, 3)

@@ -22,6 +22,7 @@ from tidewell.streaming import (
     COMPLETE,
     UPDATE,
     change_log,
+    read_appended,
     run_append,
     run_complete,
     snapshots,
@@ -29,8 +30,7 @@ from tidewell.streaming import (
     wait_until_done,
 )
 
-TEXT_TOPIC_FILE = "text_records.parquet"
-PERSON_TOPIC_FILE = "person_records.parquet"
+UNDECODABLE_DDL = "topic string, partition int, offset bigint, byte_length int"
 
 
 def message_values(records: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def undecodable(records: DataFrame) -> DataFrame:
 
 def text_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The text topic archived under ``folder``, read as a stream from its first record."""
-    return envelope_stream(spark, folder, file_glob=TEXT_TOPIC_FILE)
+    return envelope_stream(spark, tables.table_pattern(folder, "text_records"))
 
 
 def start_message_feed(
@@ -199,11 +199,11 @@ def undecodable_records(spark: SparkSession, folder: str) -> DataFrame:
 
     Both topic streams are read as one (a union of streams); returns the quarantine table.
     """
-    both = text_stream(spark, folder).unionByName(envelope_stream(spark, folder, file_glob=PERSON_TOPIC_FILE))
+    both = text_stream(spark, folder).unionByName(envelope_stream(spark, tables.table_pattern(folder, "person_records")))
     work = job_folder(spark, "undecodable_records")
     query = start_undecodable_quarantine(both, f"{work}/quarantine", f"{work}/checkpoint", "available_now")
     wait_until_done(query)
-    return spark.read.parquet(f"{work}/quarantine").select("topic", "partition", "offset", "byte_length")
+    return read_appended(spark, f"{work}/quarantine", UNDECODABLE_DDL)
 
 
 # Reference SQL (DuckDB dialect): records of both topics whose payload is present but is
