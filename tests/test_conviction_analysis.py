@@ -51,3 +51,19 @@ def test_analyses_of_empty_tables(spark):
     for table in (analysis.hotspots(none), analysis.total_revisions(none, files), analysis.trends(none), analysis.forecast(none),
                   analysis.restated_counts(none, none, files)):
         assert table.collect() == []
+
+
+def test_trends_and_forecast_read_their_rows_once(spark):
+    schema = "city string, major_category string, convictions double, year int, month int"
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame([("Ashmere", "Arson", 1.0, 2014, m) for m in range(1, 13)], schema)
+    for job, count in ((analysis.trends, 12), (analysis.forecast, 12)):
+        before = seen.value
+        assert len(job(table.mapInArrow(counted, schema)).collect()) == count
+        assert seen.value - before == 12

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import top_per_group
 from tidewell.plans.conviction_rows import conviction_rows, convictions
 from tidewell.plans.crime import CRIME_LINES_REJECTED_SQL, CRIME_RECORDS_SQL, REPEATED_DROP_FILES_SQL, VALUE_AS_DOUBLE_SQL
+from tidewell.session import job_folder
 from tidewell.sources import tables
 
 CELL = ("city_code", "major_category", "minor_category", "year", "month")
@@ -75,6 +76,14 @@ def total_revisions(rows: DataFrame, files: DataFrame) -> DataFrame:
 # Trends and forecasts
 
 
+def _stored_sums(sums: DataFrame) -> DataFrame:
+    """Write monthly sums to a table and read it back. They are few, are used several times, and each
+    use would otherwise read and check all lines again."""
+    path = f"{job_folder(sums.sparkSession, 'monthly_sums')}/sums"
+    sums.write.parquet(path)
+    return sums.sparkSession.read.schema(sums.schema).parquet(path)
+
+
 def _month_number(year: Column, month: Column) -> Column:
     return year * 12 + month - 1
 
@@ -88,7 +97,7 @@ def trends(rows: DataFrame) -> DataFrame:
     """
     known = rows.where("city is not null and major_category is not null and year between 1900 and 2100 and month between 1 and 12")
     number = _month_number(F.col("year"), F.col("month")).alias("number")
-    sums = known.groupBy(_district(), "major_category", number).agg(F.sum("convictions").alias("convictions"))
+    sums = _stored_sums(known.groupBy(_district(), "major_category", number).agg(F.sum("convictions").alias("convictions")))
     calendar = sums.select(F.sequence(F.min("number"), F.max("number"))).scalar()
     pair = ["district", "major_category"]
     months = sums.select(*pair).distinct().select(*pair, F.explode(calendar).alias("number"))
@@ -113,7 +122,7 @@ def forecast(rows: DataFrame, year: int = 2016) -> DataFrame:
     that month of the year over all districts. Only rows of earlier years are used.
     """
     known = rows.where("city is not null and major_category is not null and month between 1 and 12").where(F.col("year") < year)
-    sums = known.groupBy(_district(), "major_category", "year", "month").agg(F.sum("convictions").alias("n"))
+    sums = _stored_sums(known.groupBy(_district(), "major_category", "year", "month").agg(F.sum("convictions").alias("n")))
     pairs = sums.groupBy("district", "major_category").agg(F.sum("n").alias("total"))
     years = sums.select(F.lit(year) - F.min("year")).scalar()
     by_month = sums.groupBy("major_category", "month").agg(F.sum("n").alias("of_month"))
