@@ -307,3 +307,14 @@ def test_an_idle_restart_reports_no_batch_and_reads_still_work(spark, tmp_path):
     assert last_batch_id(idle) is None
     assert [r.key for r in people.read_profiles(spark, changes, last_batch_id(idle)).collect()] == ["person-1"]
     assert [r.key for r in people.read_profiles(spark, changes, 1).collect()] == ["person-1"]
+
+
+def test_logs_on_a_local_disk_are_renamed_by_plain_calls(spark):
+    from tidewell.streaming.sinks import FILE_MANAGER, _log_settings
+
+    assert FILE_MANAGER in _log_settings(spark, "/tmp/ck") and FILE_MANAGER in _log_settings(spark, "file:///tmp/ck")
+    assert _log_settings(spark, "s3a://bucket/ck") == _log_settings(spark, "hdfs://host/ck") == _log_settings(spark, None) == {}
+    folder, work = f"{scratch()}/drop", scratch()
+    land(folder, "a.csv", ["K,C,Cat,m,4,2016,1"], 0)
+    wait_until_done(crime.start_feed(spark, folder, f"{work}/rows", f"{work}/ck", 2, "available_now"))
+    assert spark.conf.get(FILE_MANAGER, None) is None
