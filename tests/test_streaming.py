@@ -318,3 +318,11 @@ def test_logs_on_a_local_disk_are_renamed_by_plain_calls(spark):
     land(folder, "a.csv", ["K,C,Cat,m,4,2016,1"], 0)
     wait_until_done(crime.start_feed(spark, folder, f"{work}/rows", f"{work}/ck", 2, "available_now"))
     assert spark.conf.get(FILE_MANAGER, None) is None
+
+
+def test_a_query_has_opened_its_sources_when_it_is_returned(spark):
+    folder, work = f"{scratch()}/drop", scratch()
+    land(folder, "a.csv", ["K,C,Cat,m,4,2016,1"], 0)
+    query = crime.start_feed(spark, folder, f"{work}/rows", f"{work}/ck", 2, "available_now")
+    assert not query.status["message"].startswith("Initializing")
+    wait_until_done(query)
