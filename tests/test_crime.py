@@ -147,3 +147,18 @@ def test_filter_reaches_the_scan(spark):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     static = crime.conviction_totals(csv_table(spark, folder), ["city"], "2016")
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2016)]" in plan_text(static)
+
+
+def test_ranking_small_totals_computes_each_batch_once(spark, tmp_path, monkeypatch):
+    drop, started = tmp_path / "drop", []
+    drop.mkdir()
+    (drop / "a.csv").write_text("".join(f"K,C,Cat{n},m,{n % 7},2016,1\n" for n in range(40)))
+    start = crime.start_stream
+    monkeypatch.setattr(crime, "start_stream", lambda *a, **b: started.append(start(*a, **b)) or started[-1])
+    crime.run_totals(
+        spark, str(drop), lambda r: crime.category_totals(r, ranked=False), str(tmp_path / "work"), 2,
+        crime.category_order(), crime.SMALL_TABLE_PARTITIONS,
+    )
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(started[0].runId))) == 1
+    stored = spark.read.parquet(str(tmp_path / "work/tables/batch_id=0")).collect()
+    assert [tuple(r) for r in stored] == sorted(map(tuple, stored), key=lambda r: (-r[1], r[0])) and len(stored) == 40
