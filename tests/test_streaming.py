@@ -326,3 +326,41 @@ def test_a_query_has_opened_its_sources_when_it_is_returned(spark):
     query = crime.start_feed(spark, folder, f"{work}/rows", f"{work}/ck", 2, "available_now")
     assert not query.status["message"].startswith("Initializing")
     wait_until_done(query)
+
+
+def test_a_batch_is_shown_while_it_is_written():
+    import threading
+
+    from tidewell.streaming import shown
+
+    calls, printing = [], threading.Event()
+
+    class Batch:
+        """Stands in for a batch; notes that it is being printed."""
+
+        def show(self, rows, truncate):
+            calls.append((rows, truncate))
+            printing.set()
+
+    store = shown(lambda batch, batch_id: calls.append(printing.wait(20)), 10)
+    for batch_id in range(2):
+        printing.clear()
+        store(Batch(), batch_id)
+    assert calls == [(10, False), True] * 2
+
+    def lose(batch, batch_id):
+        raise RuntimeError("lost the batch write")  # made-up failure for the test
+
+    with pytest.raises(RuntimeError, match="lost the batch write"):
+        shown(lose, 10)(Batch(), 0)
+
+
+def test_the_feed_tables_hold_every_record_and_are_shown(spark, capsys):
+    folder, work = f"{scratch()}/drop", scratch()
+    for i in range(3):
+        land(folder, f"f{i}.csv", [f"K,C{i},Cat,m,{j},2016,1" for j in range(12)], i)
+    wait_until_done(crime.start_feed_tables(spark, folder, f"{work}/rows", f"{work}/ck", 2, "available_now"))
+    got = spark.read.parquet(f"{work}/rows").groupBy("batch_id", "city").count().collect()
+    assert sorted(tuple(r) for r in got) == [(0, "C0", 12), (0, "C1", 12), (1, "C2", 12)]
+    printed = capsys.readouterr().out
+    assert printed.index("Batch: 0") < printed.index("Batch: 1") and printed.count("only showing top 10 rows") == 2

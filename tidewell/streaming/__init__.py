@@ -14,6 +14,7 @@ from tidewell.streaming.sinks import (
     read_written,
     run_append,
     run_complete,
+    shown,
     snapshots,
     start_stream,
     wait_until_done,
@@ -33,6 +34,7 @@ __all__ = [
     "read_written",
     "run_append",
     "run_complete",
+    "shown",
     "snapshots",
     "start_stream",
     "wait_until_done",
