@@ -364,3 +364,18 @@ def test_the_feed_tables_hold_every_record_and_are_shown(spark, capsys):
     assert sorted(tuple(r) for r in got) == [(0, "C0", 12), (0, "C1", 12), (1, "C2", 12)]
     printed = capsys.readouterr().out
     assert printed.index("Batch: 0") < printed.index("Batch: 1") and printed.count("only showing top 10 rows") == 2
+
+
+def test_listing_file_batches_takes_one_job_a_batch(spark, monkeypatch):
+    folder, queries = f"{scratch()}/drop", []
+    for i, name in enumerate(["a+b.csv", "c d%20.csv", "empty.csv", "é.csv"]):
+        land(folder, name, ["K,C,Cat,m,1,2016,1"] * i if name != "empty.csv" else [], i)
+
+    def wait(query):
+        queries.append(query)
+        return wait_until_done(query)
+
+    monkeypatch.setattr(crime, "wait_until_done", wait)
+    got = sorted(tuple(r) for r in crime.run_file_batches(spark, folder, scratch(), 2).collect())
+    assert got == [("a+b.csv", 0, 0), ("c d%20.csv", 0, 1), ("empty.csv", 1, 0), ("é.csv", 1, 3)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(queries[0].runId))) == 2
