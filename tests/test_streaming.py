@@ -379,3 +379,14 @@ def test_listing_file_batches_takes_one_job_a_batch(spark, monkeypatch):
     got = sorted(tuple(r) for r in crime.run_file_batches(spark, folder, scratch(), 2).collect())
     assert got == [("a+b.csv", 0, 0), ("c d%20.csv", 0, 1), ("empty.csv", 1, 0), ("é.csv", 1, 3)]
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(queries[0].runId))) == 2
+
+
+def test_state_on_a_local_disk_has_one_checksum_a_file(spark):
+    from tidewell.streaming.sinks import STATE_CHECKSUMS
+
+    folder, work = f"{scratch()}/drop", scratch()
+    land(folder, "a.csv", ["K,C,Cat,m,4,2016,1"], 0)
+    crime.run_totals(spark, folder, crime.category_year_totals, work, shuffle_partitions=1)
+    names = {name for _, _, files in os.walk(f"{work}/checkpoint/state") for name in files}
+    assert "1.delta" in names and ".1.delta.crc" in names and "1.delta.crc" not in names
+    assert spark.conf.get(STATE_CHECKSUMS, None) is None
